@@ -280,7 +280,8 @@ def cumulative_running_hours(states: DataFrame) -> DataFrame:
     State periods grow with the number of lines only, so the per-line window is bounded.
     """
     df = states.where(F.col("_is_valid") & (F.col("machine_state") == config.RUNNING) & F.col("line_id").isNotNull())
-    w = Window.partitionBy("line_id").orderBy("event_timestamp", "ingest_seq").rowsBetween(Window.unboundedPreceding, 0)
+    order = [F.col("event_timestamp").asc_nulls_last(), F.col("ingest_seq")]
+    w = Window.partitionBy("line_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return df.select(
         "ingest_seq",
         "event_id",
