@@ -399,3 +399,189 @@ def all_statements() -> dict[str, str]:
         if name.isupper() and isinstance(value, str) and not name.startswith("_")
         and name != "STATES" and not name.endswith("_CTES")
     }
+
+
+# Data-quality scores -----------------------------------------------------------------------------
+
+_SCORE_SPECS = {
+    # domain: (source, [(column, is_double)], validity, consistency, key, freshness or None)
+    "sensor": (
+        "sensor_silver",
+        [("timestamp", False), ("line_id", False), ("machine_state", False)] + [(m, True) for m in MEASURES],
+        " AND ".join(f"coalesce({m} BETWEEN {lo} AND {hi} AND NOT isnan({m}), false)" for m, (lo, hi) in MEASURE_RANGES.items()),
+        f"coalesce(machine_state IN {STATES}, false)",
+        '"timestamp", line_id',
+        None,
+    ),
+    "machine_state": (
+        "machine_states",
+        [("event_id", False), ("line_id", False), ("machine_state", False), ("event_timestamp", False), ("duration_min", True)],
+        f"coalesce(machine_state IN {STATES}, false)",
+        "coalesce(duration_min > 0 AND NOT isnan(duration_min), false)",
+        "event_id",
+        "coalesce(end_timestamp > event_timestamp, false)",
+    ),
+    "quality": (
+        "quality_inspections",
+        [("inspection_id", False), ("line_id", False), ("timestamp", False), ("total_inspected", False), ("passed", False), ("failed", False)],
+        "coalesce(passed + failed = total_inspected, false)",
+        "coalesce(first_pass_yield BETWEEN 0 AND 1 AND NOT isnan(first_pass_yield), false)",
+        "inspection_id",
+        '"timestamp" IS NOT NULL',
+    ),
+    "maintenance": (
+        "maint_silver",
+        [("work_order_id", False), ("line_id", False), ("maintenance_type", False), ("start_timestamp", False), ("duration_hr", True)],
+        "coalesce(maintenance_type IN ('Corrective', 'Preventive', 'Emergency'), false)",
+        "coalesce(duration_hr > 0 AND NOT isnan(duration_hr), false)",
+        "work_order_id",
+        "start_timestamp IS NOT NULL",
+    ),
+    "erp": (
+        "erp_silver",
+        [("order_id", False), ("line_id", False), ("order_date", False), ("planned_units", False), ("actual_units", False)],
+        "coalesce(planned_units > 0, false)",
+        "coalesce(attainment_pct BETWEEN 0 AND 150 AND NOT isnan(attainment_pct), false)",
+        "order_id",
+        "order_date IS NOT NULL",
+    ),
+}
+_SOURCE_CTES = {
+    "sensor": SENSOR_SILVER_CTES,
+    "machine_state": None,
+    "quality": None,
+    "maintenance": MAINT_SILVER_CTES,
+    "erp": ERP_SILVER_CTES,
+}
+
+
+def _score_select(domain: str, *, group: str = "", source: str | None = None) -> str:
+    table, cols, validity, consistency, key, fresh = _SCORE_SPECS[domain]
+    table = source or table
+    cells = " + ".join(
+        f"count(CASE WHEN NOT isnan({c}) THEN {c} END)" if dbl else f"count({c})" for c, dbl in cols
+    )
+    k = len(cols)
+    pct = "CASE WHEN count(*) = 0 THEN 0.0 ELSE {e} * 100.0 / count(*) END"
+    fresh_sql = pct.format(e=f"count_if({fresh})") if fresh else "CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 END"
+    key_tuple = f"struct_pack({', '.join(f'k{i} := {c}' for i, c in enumerate(key.split(', ')))})"
+    distinct = f"count(DISTINCT {key_tuple}) + max(CASE WHEN {key_tuple} IS NULL THEN 1 ELSE 0 END)"
+    uniq = f"CASE WHEN count(*) = 0 THEN 0.0 ELSE greatest(0.0, (1 - (count(*) - ({distinct})) / count(*)) * 100.0) END"
+    scores = {
+        "completeness": f"CASE WHEN count(*) = 0 THEN 0.0 ELSE ({cells}) * 100.0 / (count(*) * {k}) END",
+        "validity": pct.format(e=f"count_if({validity})"),
+        "consistency": pct.format(e=f"count_if({consistency})"),
+        "uniqueness": uniq,
+        "freshness": fresh_sql,
+    }
+    group_cols = f"{group}, " if group else ""
+    inner = (
+        f"SELECT {group_cols}count(*) AS row_count, "
+        + ", ".join(f"{_r(v, 2)} AS score_{d}" for d, v in scores.items())
+        + f" FROM {table}"
+        + (f" GROUP BY {group}" if group else "")
+    )
+    weights = {"completeness": 0.25, "validity": 0.25, "consistency": 0.20, "uniqueness": 0.15, "freshness": 0.15}
+    total = sum(weights.values())
+    comp = " + ".join(f"score_{d} * {w}" for d, w in weights.items())
+    label = "" if group else f"'{domain}' AS domain, "
+    return (
+        f"SELECT {label}{group_cols}CAST(row_count AS BIGINT) AS row_count, "
+        + ", ".join(f"score_{d}" for d in weights)
+        + f", CASE WHEN row_count > 0 THEN {_r(f'({comp}) / {total!r}', 2)} ELSE 0.0 END AS composite_score FROM ({inner})"
+    )
+
+
+def _check_sql(domain: str) -> str:
+    cte = _SOURCE_CTES[domain]
+    return (_with(cte) + " " if cte else "") + _score_select(domain)
+
+
+CHECK_SENSOR = _check_sql("sensor")
+CHECK_MACHINE_STATES = _check_sql("machine_state")
+CHECK_QUALITY = _check_sql("quality")
+CHECK_MAINTENANCE = _check_sql("maintenance")
+CHECK_ERP = _check_sql("erp")
+
+SCORES_CTES = (
+    "scores AS ("
+    + " UNION ALL ".join(f"({_score_select(d)})" for d in _SCORE_SPECS)
+    + ")"
+)
+_SCORE_BASE = (SENSOR_SILVER_CTES, MAINT_SILVER_CTES, ERP_SILVER_CTES, SCORES_CTES)
+
+_LONG_SCORES = """
+long_scores AS (
+    SELECT domain, composite_score, d.dimension,
+        CASE d.dimension WHEN 'completeness' THEN score_completeness WHEN 'validity' THEN score_validity
+             WHEN 'consistency' THEN score_consistency WHEN 'uniqueness' THEN score_uniqueness
+             ELSE score_freshness END AS score
+    FROM scores CROSS JOIN (VALUES ('completeness'), ('validity'), ('consistency'), ('uniqueness'), ('freshness')) d(dimension)
+)"""
+
+QUALITY_ISSUES = _with(*_SCORE_BASE, _LONG_SCORES) + f"""
+, thresholds(dimension, threshold) AS (VALUES ('completeness', 95.0), ('validity', 95.0), ('consistency', 97.0),
+                                          ('uniqueness', 99.0), ('freshness', 98.0))
+SELECT domain, dimension, score, threshold, gap,
+    printf('%s below threshold (%.1f%% < %.1f%%; gap: %s%%)', upper(dimension[1]) || dimension[2:],
+           {_r("score", 1)}, threshold, CAST(gap AS VARCHAR)) AS message
+FROM (SELECT l.domain, l.dimension, l.score, t.threshold, {_r("t.threshold - l.score", 2)} AS gap
+      FROM long_scores l JOIN thresholds t USING (dimension) WHERE l.score < t.threshold)"""
+
+QUALITY_PROFILE = _with(*_SCORE_BASE, _LONG_SCORES) + """
+SELECT l.domain, l.dimension, coalesce(l.score, 0.0) AS score, l.composite_score, r.composite_rank
+FROM long_scores l JOIN (SELECT domain, CAST(rank() OVER (ORDER BY composite_score) AS INTEGER) AS composite_rank FROM scores) r
+  USING (domain)"""
+
+PLATFORM_QUALITY = _with(*_SCORE_BASE) + """
+SELECT coalesce(avg(composite_score), 0.0) AS avg_composite, coalesce(avg(composite_score), 0.0) >= 90 AS reliable,
+    count(*) AS domains, CAST(count_if(composite_score >= 90) AS BIGINT) AS domains_at_target
+FROM scores"""
+
+IQR_CTES = """
+iqr_long AS (
+    SELECT measure, value FROM sensor_silver UNPIVOT (value FOR measure IN (
+        temperature_c, pressure_bar, vibration_mm_s, power_kw, throughput_units_hr))
+    WHERE value IS NOT NULL AND NOT isnan(value)
+),
+iqr_fences AS (
+    SELECT measure, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+    FROM (SELECT measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM iqr_long GROUP BY 1)
+)"""
+
+IQR_ANOMALY_COUNTS = _with(SENSOR_SILVER_CTES, IQR_CTES) + """
+SELECT f.measure, f.q1, f.q3, f.lower_fence, f.upper_fence,
+    CAST(count_if(l.value < f.lower_fence OR l.value > f.upper_fence) AS BIGINT) AS outlier_count
+FROM iqr_fences f JOIN iqr_long l USING (measure) GROUP BY ALL"""
+
+OUTLIER_ALERTS = _with(SENSOR_SILVER_CTES, IQR_CTES) + """
+SELECT s.ingest_seq, s.line_id, s.timestamp, s.measure, s.value, f.lower_fence, f.upper_fence
+FROM (SELECT ingest_seq, line_id, "timestamp", measure, value FROM sensor_silver UNPIVOT (value FOR measure IN (
+        temperature_c, pressure_bar, vibration_mm_s, power_kw, throughput_units_hr))) s
+JOIN iqr_fences f USING (measure)
+WHERE NOT isnan(s.value) AND (s.value < f.lower_fence OR s.value > f.upper_fence)"""
+
+
+def _rule_rows(domain: str, table: str, rules: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{domain}' AS domain, '{rule}' AS rule, CAST(count_if({fail}) AS BIGINT) AS failing_rows, "
+        f"count(*) AS total_rows FROM {table}"
+        for rule, fail in rules
+    )
+
+
+INVALID_ROW_REPORT = _with(SENSOR_SILVER_CTES, STATES_SILVER_CTES, QUALITY_SILVER_CTES, MAINT_SILVER_CTES, ERP_SILVER_CTES) + " " + " UNION ALL ".join(
+    [
+        _rule_rows("sensor", "sensor_silver", [("_state_valid", "NOT _state_valid")] + [(f"_{m}_valid", f"NOT _{m}_valid") for m in MEASURES] + [("_is_valid", "NOT _is_valid")]),
+        _rule_rows("machine_state", "states_silver", [("_state_valid", "NOT _state_valid"), ("_overlap", "_overlap"), ("_is_valid", "NOT _is_valid")]),
+        _rule_rows("quality", "quality_silver", [("_totals_consistent", "NOT _totals_consistent"), ("_fpy_valid", "NOT _fpy_valid"), ("_is_valid", "NOT _is_valid")]),
+        _rule_rows("maintenance", "maint_silver", [("_duration_valid", "NOT _duration_valid"), ("_is_valid", "NOT _is_valid")]),
+        _rule_rows("erp", "erp_silver", [("_attainment_valid", "NOT _attainment_valid"), ("_is_valid", "NOT _is_valid")]),
+    ]
+)
+
+DAILY_QUALITY_SCORES = (
+    'WITH raw_days AS (SELECT *, CAST("timestamp" AS DATE) AS date FROM sensor_readings '
+    'WHERE "timestamp" IS NOT NULL AND line_id IS NOT NULL) '
+    + _score_select("sensor", group="line_id, date", source="raw_days")
+)
