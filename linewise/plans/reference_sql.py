@@ -585,3 +585,185 @@ DAILY_QUALITY_SCORES = (
     'WHERE "timestamp" IS NOT NULL AND line_id IS NOT NULL) '
     + _score_select("sensor", group="line_id, date", source="raw_days")
 )
+
+
+# Time alignment and sequences ---------------------------------------------------------------------
+
+FIRST_ARRIVING_CTES = """
+first_arriving AS (
+    SELECT * FROM sensor_readings WHERE "timestamp" IS NOT NULL AND line_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY "timestamp", line_id ORDER BY ingest_seq) = 1
+)"""
+
+# One state per (line, start): among equal starts the latest arrival wins.
+STATE_STARTS_CTES = """
+state_starts AS (
+    SELECT line_id, event_timestamp, event_id, machine_state FROM machine_states
+    WHERE line_id IS NOT NULL AND event_timestamp IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY line_id, event_timestamp ORDER BY ingest_seq DESC) = 1
+)"""
+
+ASOF_STATE_JOIN = _with(STATE_STARTS_CTES) + """
+SELECT s.ingest_seq, s.line_id, s.timestamp, m.event_id AS asof_event_id, coalesce(m.machine_state, 'Idle') AS asof_state
+FROM sensor_readings s ASOF LEFT JOIN state_starts m ON s.line_id = m.line_id AND s.timestamp >= m.event_timestamp"""
+
+SENSOR_STATE_MISMATCH = _with(FIRST_ARRIVING_CTES, STATE_STARTS_CTES) + f"""
+SELECT line_id, count(*) AS readings, CAST(count_if(mismatch) AS BIGINT) AS mismatches,
+    {_r("count_if(mismatch) / count(*) * 100", 2)} AS mismatch_pct
+FROM (SELECT s.line_id, NOT coalesce(s.machine_state = coalesce(m.machine_state, 'Idle'), false) AS mismatch
+      FROM first_arriving s ASOF LEFT JOIN state_starts m ON s.line_id = m.line_id AND s.timestamp >= m.event_timestamp)
+GROUP BY line_id"""
+
+MINUTE_GRID = """
+WITH minutes AS (
+    SELECT DISTINCT line_id, date_trunc('minute', "timestamp") AS minute FROM sensor_readings
+    WHERE line_id IS NOT NULL AND "timestamp" IS NOT NULL
+),
+spans AS (SELECT line_id, min(minute) AS lo, max(minute) AS hi FROM minutes GROUP BY line_id),
+grid AS (SELECT line_id, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM spans)
+SELECT g.line_id, g.minute, m.minute IS NOT NULL AS has_reading
+FROM grid g LEFT JOIN minutes m USING (line_id, minute)"""
+
+STATE_INTERVALS = _with(FIRST_ARRIVING_CTES) + f"""
+, marked AS (
+    SELECT line_id, "timestamp", machine_state,
+        CASE WHEN lag(machine_state) OVER (PARTITION BY line_id ORDER BY "timestamp") IS DISTINCT FROM machine_state
+             THEN 1 ELSE 0 END AS is_start
+    FROM first_arriving WHERE machine_state IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(is_start) OVER (PARTITION BY line_id ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS period
+    FROM marked
+),
+periods AS (
+    SELECT line_id, period, any_value(machine_state) AS machine_state, min("timestamp") AS start_time,
+        max("timestamp") AS last_ts, count(*) AS readings
+    FROM numbered GROUP BY line_id, period
+)
+SELECT line_id, machine_state, start_time,
+    coalesce(lead(start_time) OVER (PARTITION BY line_id ORDER BY start_time), last_ts) AS end_time,
+    readings,
+    {_r("epoch_us(coalesce(lead(start_time) OVER (PARTITION BY line_id ORDER BY start_time), last_ts) - start_time) / 1e6 / 60", 2)} AS duration_min
+FROM periods"""
+
+ROLLING_VIBRATION_STATS = _with(FIRST_ARRIVING_CTES) + """
+, v AS (SELECT line_id, "timestamp", epoch_us("timestamp") AS us,
+               CASE WHEN isnan(vibration_mm_s) THEN NULL ELSE vibration_mm_s END AS vib FROM first_arriving)
+SELECT line_id, "timestamp",
+    avg(vib) OVER w1 AS vib_mean_1h, stddev_samp(vib) OVER w1 AS vib_std_1h,
+    avg(vib) OVER w4 AS vib_mean_4h, stddev_samp(vib) OVER w4 AS vib_std_4h,
+    avg(vib) OVER w24 AS vib_mean_24h, stddev_samp(vib) OVER w24 AS vib_std_24h
+FROM v
+WINDOW w1 AS (PARTITION BY line_id ORDER BY us RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW),
+       w4 AS (PARTITION BY line_id ORDER BY us RANGE BETWEEN 14399999999 PRECEDING AND CURRENT ROW),
+       w24 AS (PARTITION BY line_id ORDER BY us RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)"""
+
+TIME_SINCE_FAILURE = _with(FIRST_ARRIVING_CTES, MAINT_SILVER_CTES) + """
+, stops AS (SELECT DISTINCT line_id, event_timestamp AS t FROM machine_states
+            WHERE machine_state = 'Unplanned Downtime' AND line_id IS NOT NULL AND event_timestamp IS NOT NULL),
+orders AS (SELECT DISTINCT line_id, start_timestamp AS t FROM maint_silver
+           WHERE maintenance_type = 'Corrective' AND line_id IS NOT NULL AND start_timestamp IS NOT NULL),
+a AS (SELECT r.line_id, r.timestamp, s.t AS stop_t
+      FROM first_arriving r ASOF LEFT JOIN stops s ON r.line_id = s.line_id AND r.timestamp >= s.t),
+b AS (SELECT a.*, o.t AS order_t FROM a ASOF LEFT JOIN orders o ON a.line_id = o.line_id AND a.timestamp >= o.t)
+SELECT line_id, "timestamp", epoch_us("timestamp" - stop_t) / 1e6 / 3600 AS hours_since_failure,
+    epoch_us("timestamp" - order_t) / 1e6 / 86400 AS days_since_corrective
+FROM b"""
+
+READING_GAPS = """
+WITH g AS (
+    SELECT line_id,
+        epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY line_id ORDER BY ingest_seq) AS gap_us
+    FROM sensor_readings WHERE "timestamp" IS NOT NULL AND line_id IS NOT NULL
+)
+SELECT line_id, count(*) AS readings, max(gap_us) / 1e6 AS max_gap_sec,
+    CAST(coalesce(sum(CASE WHEN gap_us < 0 THEN 1 ELSE 0 END), 0) AS BIGINT) AS negative_gaps,
+    CAST(coalesce(sum(CASE WHEN gap_us = 0 THEN 1 ELSE 0 END), 0) AS BIGINT) AS zero_gaps
+FROM g GROUP BY line_id"""
+
+WATERMARK_CTES = """
+watermarked AS (
+    SELECT *, max("timestamp") OVER (ORDER BY ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 2 HOURS AS watermark
+    FROM sensor_readings WHERE "timestamp" IS NOT NULL
+)"""
+
+LATE_SENSOR_ROWS = _with(WATERMARK_CTES) + """
+SELECT ingest_seq, line_id, "timestamp", received_at, watermark, epoch_us(watermark - "timestamp") / 1e6 AS lateness_sec
+FROM watermarked WHERE "timestamp" < watermark"""
+
+DAILY_PERFORMANCE_STREAM = _with(WATERMARK_CTES) + f"""
+, kept AS (
+    SELECT * FROM sensor_readings
+    QUALIFY row_number() OVER (PARTITION BY "timestamp", line_id ORDER BY ingest_seq) = 1
+)
+SELECT k.line_id, CAST(k.timestamp AS DATE) AS date, count(*) AS readings, avg(k.throughput_units_hr) AS mean_throughput,
+    CASE WHEN {_r("avg(k.throughput_units_hr) / 95.0", 4)} > 1 THEN 1.0 ELSE {_r("avg(k.throughput_units_hr) / 95.0", 4)} END AS performance
+FROM kept k JOIN watermarked w USING (ingest_seq)
+WHERE k.line_id IS NOT NULL AND k.timestamp IS NOT NULL AND (w.watermark IS NULL OR k.timestamp >= w.watermark)
+  AND k.machine_state = 'Running' AND k.throughput_units_hr IS NOT NULL AND NOT isnan(k.throughput_units_hr)
+GROUP BY ALL"""
+
+INSPECTION_STREAM_KPIS = QUALITY_KPIS_DAILY
+
+SENSOR_STREAM_SILVER = _with(SENSOR_SILVER_CTES) + f"""
+SELECT ingest_seq, "timestamp", line_id, machine_state, {", ".join(MEASURES)}, is_anomaly_flag, received_at,
+    _state_valid, {", ".join(f"_{m}_valid" for m in MEASURES)},
+    ("timestamp" IS NOT NULL AND line_id IS NOT NULL AND _state_valid AND {" AND ".join(f"_{m}_valid" for m in MEASURES)}) AS _is_valid
+FROM sensor_flagged"""
+
+_BUSINESS = ['"timestamp"', "line_id", "machine_state", *MEASURES, "is_anomaly_flag"]
+
+LOAD_CHANGE_DETECTION = f"""
+WITH earlier AS (SELECT * FROM sensor_readings WHERE received_at < TIMESTAMP '2026-01-01 00:00:00'),
+later AS (
+    SELECT * FROM sensor_readings WHERE received_at >= TIMESTAMP '2026-01-01 00:00:00'
+    QUALIFY row_number() OVER (PARTITION BY {", ".join(_BUSINESS)} ORDER BY ingest_seq) = 1
+)
+SELECT l.ingest_seq, l.timestamp, l.line_id,
+    CASE WHEN EXISTS (SELECT 1 FROM earlier e WHERE e.timestamp IS NOT DISTINCT FROM l.timestamp
+                      AND e.line_id IS NOT DISTINCT FROM l.line_id) THEN 'changed' ELSE 'new' END AS change_kind
+FROM later l
+WHERE NOT EXISTS (SELECT 1 FROM earlier e WHERE {" AND ".join(f"e.{c} IS NOT DISTINCT FROM l.{c}" for c in _BUSINESS)})"""
+
+WORK_ORDER_CURRENT = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, count(*) OVER (PARTITION BY work_order_id) AS versions,
+        row_number() OVER (PARTITION BY work_order_id ORDER BY ingest_seq DESC) AS rn
+    FROM maintenance_records WHERE work_order_id IS NOT NULL)
+WHERE rn = 1"""
+
+BRONZE_APPEND_BATCHES = """
+SELECT ingest_seq, CAST(received_at AS DATE) AS batch_date, * EXCLUDE (ingest_seq) FROM sensor_readings"""
+
+SILVER_BUILD = _with(SENSOR_SILVER_CTES, STATES_SILVER_CTES, QUALITY_SILVER_CTES, MAINT_SILVER_CTES, ERP_SILVER_CTES) + " " + " UNION ALL ".join(
+    f"SELECT '{d}' AS domain, count(*) AS row_count, CAST(count_if(_is_valid) AS BIGINT) AS valid_count, "
+    f"CAST(count_if(NOT _is_valid) AS BIGINT) AS invalid_count FROM {t}"
+    for d, t in [("sensor", "sensor_silver"), ("machine_state", "states_silver"), ("quality", "quality_silver"),
+                 ("maintenance", "maint_silver"), ("erp", "erp_silver")]
+)
+
+_GOLD_TABLES = [("oee_daily", "oee"), ("reliability_kpis", "reliability"), ("quality_kpis_daily", "quality_daily"),
+                ("maintenance_summary", "maint_summary"), ("production_attainment", "attainment_weekly")]
+_GOLD_ALL = (*_OEE_ALL, _reliability(True), QUALITY_SILVER_CTES, QUALITY_DAILY_CTES, MAINT_SILVER_CTES, MAINT_SUMMARY_CTES,
+             ERP_SILVER_CTES, ATTAINMENT_CTES)
+
+GOLD_BUILD = _with(*_GOLD_ALL) + " " + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {t}" for name, t in _GOLD_TABLES
+)
+EXPORT_GOLD_CSV = GOLD_BUILD
+
+MEDALLION_REFRESH = _with(*_GOLD_ALL) + " " + " UNION ALL ".join(
+    [
+        f"SELECT 'bronze' AS layer, '{d}' AS table_name, count(*) AS row_count, count(*) AS valid_count FROM {t}"
+        for d, t in [("sensor", "sensor_readings"), ("machine_state", "machine_states"), ("quality", "quality_inspections"),
+                     ("maintenance", "maintenance_records"), ("erp", "erp_production_orders")]
+    ]
+    + [
+        f"SELECT 'silver', '{d}', count(*), CAST(count_if(_is_valid) AS BIGINT) FROM {t}"
+        for d, t in [("sensor", "sensor_silver"), ("machine_state", "states_silver"), ("quality", "quality_silver"),
+                     ("maintenance", "maint_silver"), ("erp", "erp_silver")]
+    ]
+    + [f"SELECT 'gold', '{name}', count(*), count(*) FROM {t}" for name, t in _GOLD_TABLES]
+)
+LAYER_MANIFEST = MEDALLION_REFRESH
