@@ -198,10 +198,14 @@ ROLLING_WINDOWS = {"1h": 3600, "4h": 4 * 3600, "24h": 24 * 3600}
 def rolling_vibration_stats(readings: DataFrame, windows: dict[str, int] = ROLLING_WINDOWS) -> DataFrame:
     """Per first-arriving reading: trailing mean and sample std of vibration over each window.
 
-    A window at time t holds the line's readings in (t - W, t] with a present value.
-    Readings are partitioned by (line, day); each day's partition also receives
-    the previous days' readings that can fall inside its longest window (a halo),
-    so every partition is self-contained and bounded by a few days of one line.
+    A window at time t holds the line's readings in (t - W, t] with a present
+    value. Readings are partitioned by (line, day); each day's partition also
+    receives the previous days' readings that can fall inside its longest window
+    (a halo), so every partition is self-contained and bounded by a few days of
+    one line. Inside a partition the statistics come from running count, sum and
+    sum of squares (frames that start at the partition's beginning, which Spark
+    evaluates in one pass) at t minus those at t - W. Values are centred on the
+    partition mean first, so the subtraction does not lose precision.
     """
     first = first_arriving(readings).select(
         "line_id", "timestamp", F.when(present("vibration_mm_s"), F.col("vibration_mm_s")).alias("_v")
@@ -209,21 +213,37 @@ def rolling_vibration_stats(readings: DataFrame, windows: dict[str, int] = ROLLI
     longest = max(windows.values())
     halo_days = -(-longest // 86400)
     own = first.withColumns({"_bucket": F.to_date("timestamp"), "_own": F.lit(True)})
-    copies = [own]
+    data = own
     for k in range(1, halo_days + 1):
-        copies.append(
+        data = data.unionByName(
             first.withColumns({"_bucket": F.date_add(F.to_date("timestamp"), k), "_own": F.lit(False)})
         )
-    data = copies[0]
-    for c in copies[1:]:
-        data = data.unionByName(c)
-    data = data.withColumn("_us", epoch_micros("timestamp"))
-    cols = []
+    part = Window.partitionBy("line_id", "_bucket")
+    data = data.withColumns({"_us": epoch_micros("timestamp"), "_c": F.avg("_v").over(part)})
+    data = data.withColumn("_x", F.col("_v") - F.col("_c"))
+    ordered = part.orderBy("_us")
+
+    def running(upto: int):
+        frame = ordered.rangeBetween(Window.unboundedPreceding, upto)
+        return (
+            F.count("_x").over(frame),
+            F.coalesce(F.sum("_x").over(frame), F.lit(0.0)),
+            F.coalesce(F.sum(F.col("_x") * F.col("_x")).over(frame), F.lit(0.0)),
+        )
+
+    n0, s0, q0 = running(0)
+    data = data.withColumns({"_n0": n0, "_s0": s0, "_q0": q0})
+    out_cols = []
     for name, secs in windows.items():
-        w = Window.partitionBy("line_id", "_bucket").orderBy("_us").rangeBetween(-secs * 1_000_000 + 1, 0)
-        cols += [F.avg("_v").over(w).alias(f"vib_mean_{name}"), F.stddev_samp("_v").over(w).alias(f"vib_std_{name}")]
-    out = data.select("line_id", "timestamp", "_own", *cols).where("_own").drop("_own")
-    return out
+        n_w, s_w, q_w = running(-secs * 1_000_000)
+        data = data.withColumns({f"_n_{name}": F.col("_n0") - n_w, f"_s_{name}": F.col("_s0") - s_w, f"_q_{name}": F.col("_q0") - q_w})
+        n, sm, sq = F.col(f"_n_{name}"), F.col(f"_s_{name}"), F.col(f"_q_{name}")
+        var = F.greatest(F.lit(0.0), (sq - sm * sm / n) / (n - 1))
+        out_cols += [
+            F.when(n > 0, F.col("_c") + sm / n).alias(f"vib_mean_{name}"),
+            F.when(n > 1, F.sqrt(var)).alias(f"vib_std_{name}"),
+        ]
+    return data.where("_own").select("line_id", "timestamp", *out_cols)
 
 
 def reading_gaps(readings: DataFrame, *, block_rows: int = 1 << 20) -> DataFrame:
