@@ -28,15 +28,13 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str, *, count_col:
     out with a semi join on the unique ``order`` column.
     If ``count_col`` is given, the table-wide number of removed rows is added.
     """
-    winners = df.groupBy(*keys).agg(F.min(order).alias("_first"))
+    winners = df.groupBy(*keys).agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n"))
     kept = df.join(winners.select(F.col("_first").alias(order)), on=order, how="left_semi")
     if count_col is None:
         return kept
-    removed = (
-        df.agg(F.count(F.lit(1)).alias("_n"))
-        .crossJoin(winners.agg(F.count(F.lit(1)).alias("_k")))
-        .select((F.col("_n") - F.col("_k")).alias(count_col))
-    )
+    # Removed rows = all rows minus one per key, from the per-key counts (no second scan).
+    removed = winners.agg((F.sum("_n") - F.count(F.lit(1))).alias(count_col))
+    removed = removed.select(F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col))
     return kept.crossJoin(F.broadcast(removed))
 
 
@@ -55,13 +53,17 @@ def forward_fill(
     cols: Sequence[str],
     *,
     suffix: str = "_ffill",
+    fallback: DataFrame | None = None,
 ) -> DataFrame:
     """Per ``keys`` in ``order``, add ``<col><suffix>``: the last non-null value at or before each row.
 
     Rows are windowed inside ``(keys, bucket)``; the value carried into a bucket
     is the last non-null value of all earlier buckets of the entity, taken from
     a per-bucket summary. ``bucket`` must be non-decreasing along ``order``.
-    Rows with a NULL key get NULL fills.
+    Rows with a NULL key get NULL fills. ``fallback`` (``keys`` plus
+    ``_fallback_<col>`` columns, one row per entity) supplies a value where
+    nothing precedes; it is attached to the small per-bucket table, so the big
+    side is joined once, on the partitioning its window already has.
     """
     order = list(order)
     data = df.withColumn(BUCKET, bucket)
@@ -74,6 +76,12 @@ def forward_fill(
     carry = summary.select(
         *keys, BUCKET, *[F.last(f"_last_{c}", ignorenulls=True).over(carry_w).alias(f"_carry_{c}") for c in cols]
     )
+    if fallback is not None:
+        carry = carry.join(fallback, list(keys), "left").select(
+            *keys,
+            BUCKET,
+            *[F.coalesce(F.col(f"_carry_{c}"), F.col(f"_fallback_{c}")).alias(f"_carry_{c}") for c in cols],
+        )
     in_w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     windowed = data.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(in_w) for c in cols})
     joined = windowed.join(carry, on=[*keys, BUCKET], how="left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linewise import config
 from linewise.functions import add_calendar, flag, in_labels, in_range, positive, shift_of, without_nan
 from linewise.operators.sequence import first_per_key, forward_fill
+from linewise.session import materialize
 
 SENSOR_KEY = ["timestamp", "line_id"]
 
@@ -71,7 +72,6 @@ def impute_measures(
     left as they are.
     """
     bucket = F.to_date("timestamp") if bucket is None else bucket
-    filled = forward_fill(df, ["line_id"], ["timestamp"], bucket, measures)
     # A line needs a median when some measure has no present value at its first reading.
     keyed_rows = df.where(F.col("line_id").isNotNull() & F.col("timestamp").isNotNull())
     stats = keyed_rows.groupBy("line_id").agg(
@@ -82,15 +82,14 @@ def impute_measures(
     for m in measures:
         leading_gap = leading_gap | F.col(f"_p_{m}").isNull() | (F.col(f"_p_{m}") > F.col("_t0"))
     needy = stats.where(leading_gap).select("line_id")
-    medians = line_medians(df.join(needy, "line_id", "left_semi"), measures)
-    out = filled.join(medians, "line_id", "left")
+    medians = line_medians(df.join(needy, "line_id", "left_semi"), measures).select(
+        "line_id", *[F.col(f"_median_{m}").alias(f"_fallback_{m}") for m in measures]
+    )
+    filled = forward_fill(df, ["line_id"], ["timestamp"], bucket, measures, fallback=medians)
     keyed = F.col("line_id").isNotNull() & F.col("timestamp").isNotNull()
-    return out.withColumns(
-        {
-            m: F.when(keyed, F.coalesce(F.col(m), F.col(f"{m}_ffill"), F.col(f"_median_{m}"))).otherwise(F.col(m))
-            for m in measures
-        }
-    ).drop(*[f"{m}_ffill" for m in measures], *[f"_median_{m}" for m in measures])
+    return filled.withColumns(
+        {m: F.when(keyed, F.coalesce(F.col(m), F.col(f"{m}_ffill"))).otherwise(F.col(m)) for m in measures}
+    ).drop(*[f"{m}_ffill" for m in measures])
 
 
 SENSOR_SILVER_COLUMNS = [
@@ -104,7 +103,8 @@ def clean_sensor(raw: DataFrame) -> DataFrame:
     """Silver sensor table: dedup, flag (before filling), impute per line, add calendar columns."""
     kept = dedup_keep_first(raw, count_col="_duplicate_dropped")
     kept = kept.withColumns({m: without_nan(m) for m in config.MEASURES})
-    flagged = sensor_flags(kept)
+    # The flagged rows feed the fill window, its carry summary and the median check.
+    flagged = materialize(sensor_flags(kept))
     filled = impute_measures(flagged)
     out = filled.withColumns(
         {

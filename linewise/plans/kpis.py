@@ -48,9 +48,10 @@ def impute_ffill_median(spark: SparkSession, root: str) -> DataFrame:
 
     from linewise import config
     from linewise.functions import without_nan
+    from linewise.session import materialize
 
     kept = silver.dedup_keep_first(inputs.raw(spark, root, "sensor"))
-    kept = kept.withColumns({m: without_nan(m) for m in config.MEASURES})
+    kept = materialize(kept.withColumns({m: without_nan(m) for m in config.MEASURES}))
     filled = silver.impute_measures(kept)
     return filled.where(F.col("timestamp").isNotNull() & F.col("line_id").isNotNull()).select(
         "ingest_seq", "line_id", "timestamp", *config.MEASURES

@@ -27,3 +27,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/linewise/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+
+    Use where one intermediate feeds several branches of a plan (a window, its
+    carry summary, per-line statistics): they then read the checkpoint instead
+    of recomputing the shuffles that produced it, and a lost executor does not
+    force recomputation from the raw scan. Without a checkpoint folder the frame
+    is returned unchanged.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
