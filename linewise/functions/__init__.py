@@ -8,6 +8,7 @@ from linewise.functions.exprs import (
     in_labels,
     in_range,
     minute_floor,
+    ntz_literal,
     positive,
     present,
     r,
@@ -25,6 +26,7 @@ __all__ = [
     "in_labels",
     "in_range",
     "minute_floor",
+    "ntz_literal",
     "positive",
     "present",
     "r",

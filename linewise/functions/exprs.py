@@ -98,6 +98,14 @@ def minute_floor(col: ColumnOrName) -> Column:
     )
 
 
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal from a naive ``datetime`` or ISO text, independent of any time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def shift_of(ts: ColumnOrName) -> Column:
     """Shift label of a timestamp: Day [06, 14), Evening [14, 22), otherwise Night."""
     h = F.hour(_c(ts))

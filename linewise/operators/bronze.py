@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linewise.functions import ntz_literal
 from linewise.sources.schemas import ARRIVAL_COLUMNS
 
 
@@ -36,7 +37,7 @@ def to_bronze(raw: DataFrame, source: str, loaded_at) -> DataFrame:
     """Raw rows unchanged plus ``_loaded_at``, ``_source_file`` and ``_row_hash``; no row is dropped."""
     return raw.withColumns(
         {
-            "_loaded_at": F.lit(loaded_at).cast("timestamp_ntz"),
+            "_loaded_at": ntz_literal(loaded_at),
             "_source_file": F.lit(source),
             "_row_hash": row_hash(raw),
         }

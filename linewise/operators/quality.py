@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linewise import config
-from linewise.functions import in_labels, in_range, positive, present, r
+from linewise.functions import in_labels, in_range, ntz_literal, positive, present, r
 
 SCORE_COLUMNS = [f"score_{d}" for d in config.DIMENSIONS]
 SCORES_SCHEMA = T.StructType(
@@ -204,7 +204,7 @@ def quality_scores(silver: Mapping[str, DataFrame], assessed_at) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.withColumn("assessed_at", F.lit(assessed_at).cast("timestamp_ntz"))
+    return out.withColumn("assessed_at", ntz_literal(assessed_at))
 
 
 def long_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

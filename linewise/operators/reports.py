@@ -359,3 +359,17 @@ def derive_rates(quality_raw: DataFrame, erp_raw: DataFrame) -> DataFrame:
     return out.withColumn(
         "matches", F.col("rate_1").eqNullSafe(F.col("stored_1")) & F.col("rate_2").eqNullSafe(F.col("stored_2"))
     )
+
+
+def sort_output(df: DataFrame, keys) -> DataFrame:
+    """Ascending by ``keys`` with missing values last; for presentation only (a global sort)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def union_tables(frames) -> DataFrame:
+    """Append same-shaped tables by column name, keeping duplicates."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

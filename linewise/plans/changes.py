@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.functions import ntz_literal
 from linewise.operators.changes import changed_rows, merge_latest
 from linewise.plans import inputs
 from linewise.session import new_run_dir
@@ -85,5 +86,5 @@ def work_order_current(spark: SparkSession, root: str, *, batches: int = 3) -> D
 def load_change_detection(spark: SparkSession, root: str) -> DataFrame:
     """Sensor rows received from the load boundary on that are new or changed."""
     raw = inputs.raw(spark, root, "sensor")
-    boundary = F.lit(LOAD_BOUNDARY).cast("timestamp_ntz")
+    boundary = ntz_literal(LOAD_BOUNDARY)
     return changed_rows(raw.where(F.col("received_at") < boundary), raw.where(F.col("received_at") >= boundary))

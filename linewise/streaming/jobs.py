@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from linewise import config
-from linewise.functions import present, without_nan
+from linewise.functions import ntz_literal, present, without_nan
 from linewise.operators.gold import capped_performance, inspection_totals
 from linewise.operators.sequence import first_per_key, running_max_before
 from linewise.operators.silver import SENSOR_KEY, clean_quality, sensor_flags
@@ -109,7 +109,7 @@ def _with_row_watermark(spark: SparkSession, batch: DataFrame, state_dir: str, b
     keyed = batch.where(F.col("timestamp").isNotNull())
     seen = running_max_before(keyed, "ingest_seq", "timestamp", out="_before")
     if carried is not None:
-        seen = seen.withColumn("_before", F.greatest(F.col("_before"), F.lit(carried).cast("timestamp_ntz")))
+        seen = seen.withColumn("_before", F.greatest(F.col("_before"), ntz_literal(carried)))
     new_max = keyed.agg(F.max("timestamp").alias("max_ts")).first()["max_ts"]
     best = max([t for t in (carried, new_max) if t is not None], default=None)
     state = spark.createDataFrame([(best,)], "max_ts timestamp_ntz")
@@ -228,7 +228,7 @@ def stream_daily_performance(
         done = read_batches(spark, emitted_dir, before=batch_id)
         totals = day_totals(all_parts)
         if high is not None:
-            passed = F.lit(high).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(delay_s))
+            passed = ntz_literal(high) - F.make_dt_interval(secs=F.lit(delay_s))
             final = totals.where(F.date_add("date", 1).cast("timestamp_ntz") <= passed)
         else:
             final = totals.limit(0)

@@ -49,3 +49,13 @@ def test_csv_round_trip_keeps_nulls(spark, scratch):
     write_csv(df, f"{scratch}/t")
     back = read_csv(spark, f"{scratch}/t", df.schema)
     assert not diff_frames(back.toPandas(), df.toPandas())
+
+
+def test_kpi_bundle_views(spark, data_dir, scratch):
+    from linewise.plans.bundle import kpi_bundle
+
+    batch.run_medallion(spark, read_feeds(spark, f"{data_dir}/sf0.001"), scratch, "2026-01-20 00:00:00")
+    tables = kpi_bundle(spark, scratch)
+    assert {"reliability", "oee_daily", "quality_daily", "maintenance", "production", "downtime"} <= set(tables)
+    n = spark.sql("SELECT count(*) FROM linewise_oee_daily").first()[0]
+    assert n == tables["oee_daily"].count() > 0
