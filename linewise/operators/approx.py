@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linewise import config
 from linewise.functions import present
+from linewise.session import materialize
 from linewise.operators.quality import count_outside
 from linewise.operators.timeseries import first_arriving
 
@@ -25,6 +26,7 @@ def approx_iqr_fences(
     df: DataFrame, measures: Sequence[str] = config.MEASURES, k: float = config.IQR_MULTIPLIER, accuracy: int = ACCURACY
 ) -> DataFrame:
     """Per measure: approximate q1 and q3, their fences and the exact count outside those fences."""
+    df = materialize(df)
     agg = df.agg(
         *[F.percentile_approx(F.when(present(m), F.col(m)), [0.25, 0.75], accuracy).alias(m) for m in measures]
     )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from linewise import config
 from linewise.functions import in_labels, in_range, ntz_literal, positive, present, r
+from linewise.session import materialize
 
 SCORE_COLUMNS = [f"score_{d}" for d in config.DIMENSIONS]
 SCORES_SCHEMA = T.StructType(
@@ -216,17 +217,15 @@ def long_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] =
 def iqr_fences(df: DataFrame, measures: Sequence[str] = config.MEASURES, k: float = config.IQR_MULTIPLIER) -> DataFrame:
     """Per measure: exact interpolated q1 and q3 of the whole column, and the ``k * IQR`` fences.
 
-    Spark's exact ``percentile`` keeps a counter per distinct value and merges
-    partial aggregates, so its memory follows the number of distinct values.
+    Quartiles are found by distributed selection (:mod:`linewise.operators.quantiles`);
+    a measure without values gives NULL quartiles.
     """
-    agg = df.agg(*[F.percentile(F.when(present(m), F.col(m)), [0.25, 0.75]).alias(m) for m in measures])
-    rows = agg.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(m).alias("measure"), F.col(m)[0].alias("q1"), F.col(m)[1].alias("q3")) for m in measures]
-            )
-        ).alias("s")
-    ).select("s.*")
+    from linewise.operators.quantiles import exact_quantiles
+
+    long = df.select(*measures).unpivot([], list(measures), "measure", "value")
+    quartiles = exact_quantiles(long, ["measure"], "value", {"q1": 0.25, "q3": 0.75})
+    names = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    rows = names.join(quartiles, "measure", "left")
     iqr = F.col("q3") - F.col("q1")
     return rows.withColumns({"lower_fence": F.col("q1") - iqr * k, "upper_fence": F.col("q3") + iqr * k})
 
@@ -247,7 +246,12 @@ def count_outside(df: DataFrame, fences: DataFrame, measures: Sequence[str] = co
 
 
 def iqr_anomaly_counts(df: DataFrame, measures: Sequence[str] = config.MEASURES, k: float = config.IQR_MULTIPLIER) -> DataFrame:
-    """Per measure: q1, q3, fences and the number of values strictly outside them."""
+    """Per measure: q1, q3, fences and the number of values strictly outside them.
+
+    The input feeds the quartile selection and the counting pass, so it is
+    checkpointed once instead of being recomputed for each.
+    """
+    df = materialize(df)
     fences = iqr_fences(df, measures, k)
     return count_outside(df, fences, measures).select(
         "measure", "q1", "q3", "lower_fence", "upper_fence", "outlier_count"

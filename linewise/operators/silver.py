@@ -48,12 +48,17 @@ def sensor_flags(df: DataFrame, ranges: Mapping[str, tuple[float, float]] = conf
 def line_medians(df: DataFrame, measures=config.MEASURES) -> DataFrame:
     """Exact median of each measure's present values per line (NULL when none).
 
-    Only lines that start with a gap need it; callers semi-join first. Spark's
-    exact ``median`` keeps one counter per distinct value and merges partial
-    aggregates, so its memory follows the number of distinct readings of a line.
+    Only lines that start with a gap need it; callers semi-join first. The
+    median is found by distributed selection (:mod:`linewise.operators.quantiles`),
+    so a line's values are never gathered in one task.
     """
-    return df.where(F.col("line_id").isNotNull()).groupBy("line_id").agg(
-        *[F.median(F.col(m)).alias(f"_median_{m}") for m in measures]
+    from linewise.operators.quantiles import exact_quantile
+
+    keyed = df.where(F.col("line_id").isNotNull())
+    long = keyed.select("line_id", *measures).unpivot(["line_id"], list(measures), "measure", "value")
+    med = exact_quantile(long, ["line_id", "measure"], "value", 0.5, out="median")
+    return med.groupBy("line_id").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"_median_{m}") for m in measures]
     )
 
 

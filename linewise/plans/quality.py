@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linewise.operators import quality, reports, silver
 from linewise.plans import inputs
 from linewise.plans.publish import publish
-from linewise.session import new_run_dir
+from linewise.session import materialize, new_run_dir
 from linewise.sources.layers import read_table, write_table
 from linewise.sources.raw import read_feeds
 
@@ -78,7 +78,8 @@ def iqr_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlier_alerts(spark: SparkSession, root: str) -> DataFrame:
-    sensor = inputs.silver_of(spark, root, "sensor")
+    # The silver rows feed both the fences and the alert scan.
+    sensor = materialize(inputs.silver_of(spark, root, "sensor"))
     return quality.outlier_alerts(sensor, quality.iqr_fences(sensor))
 
 

@@ -90,3 +90,30 @@ def test_profile_ranks_lowest_first(spark):
     assert [r.score for r in prof if r.domain == "b" and r.dimension == "freshness"] == [0.0]
     plat = quality.platform_quality(scores).first()
     assert (plat.domains, plat.domains_at_target, plat.reliable) == (3, 1, False)
+
+
+def test_exact_quantile_selection_matches_percentile(spark):
+    import random
+
+    from linewise.operators.quantiles import exact_quantile
+
+    rnd = random.Random(5)
+    rows = [(g, rnd.choice([None, float("nan"), rnd.random() * 10, float(rnd.randint(0, 3))])) for g in "abc" for _ in range(3000)]
+    rows += [("d", 1.0), ("e", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for p in (0.0, 0.25, 0.5, 0.75, 1.0):
+        # A tiny accuracy forces wide brackets; the answer must stay exact.
+        got = {r.g: r.quantile for r in exact_quantile(df, ["g"], "v", p, accuracy=50).collect()}
+        want = {r.g: r.q for r in df.where(~F.isnan("v")).groupBy("g").agg(F.percentile("v", p).alias("q")).collect()}
+        want = {k: v for k, v in want.items() if v is not None}
+        assert set(got) == set(want)
+        for key in want:
+            assert abs(got[key] - want[key]) < 1e-9, (p, key)
+
+
+def test_exact_quantiles_together(spark):
+    from linewise.operators.quantiles import exact_quantiles
+
+    rows = [("a", float(v)) for v in [5, 1, 4, 2, 3, 3, 9]] + [("b", 7.0)]
+    got = {r.g: (r.q1, r.q3) for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", {"q1": 0.25, "q3": 0.75}, accuracy=4).collect()}
+    assert got == {"a": (2.5, 4.5), "b": (7.0, 7.0)}
