@@ -28,6 +28,7 @@ from linewise.sources.schemas import QUALITY, SENSOR
 from linewise.sources.snapshots import latest_version, read_version, write_version
 
 BATCH = "batch_id"
+DAY = "_day"
 WATERMARK_DELAY_S = 2 * 3600
 
 
@@ -60,13 +61,21 @@ def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], che
         raise query.exception()
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write a micro-batch's rows as its own partition; a replay replaces it."""
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, *, by_day: str | None = None) -> None:
+    """Write a micro-batch's rows as its own partition; a replay replaces it.
+
+    With ``by_day`` the rows are also partitioned by the date of that timestamp
+    column (``_day``), so later lookups can read only the days they need.
+    """
+    df = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    parts = [BATCH]
+    if by_day:
+        df = df.withColumn(DAY, F.to_date(by_day))
+        parts.append(DAY)
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*parts)
         .parquet(table_dir)
     )
 
@@ -85,9 +94,19 @@ def read_batches(spark: SparkSession, table_dir: str, *, before: int | None = No
 
 
 def _unseen(batch_first: DataFrame, seen: DataFrame | None, key=SENSOR_KEY) -> DataFrame:
-    """Rows of ``batch_first`` whose key (NULL equal) is not in ``seen``."""
+    """Rows of ``batch_first`` whose key (NULL equal) is not in ``seen``.
+
+    ``seen`` is partitioned by day of ``timestamp``; a reading can only repeat
+    a key of its own day, so only the days present in the batch are read (a
+    handful of partitions, whatever the history).
+    """
     if seen is None:
         return batch_first
+    days = [r[0] for r in batch_first.select(F.to_date("timestamp")).distinct().collect()]
+    wanted = F.col(DAY).isin([d for d in days if d is not None])
+    if any(d is None for d in days):
+        wanted = wanted | F.col(DAY).isNull()
+    seen = seen.where(wanted)
     cond = [batch_first[k].eqNullSafe(seen[k]) for k in key]
     return batch_first.join(seen.select(*key), cond, "left_anti")
 
@@ -133,7 +152,7 @@ def stream_sensor_silver(spark: SparkSession, source: str, out_dir: str, *, file
         first = first_per_key(batch, SENSOR_KEY, "ingest_seq")
         fresh = _unseen(first, read_batches(spark, sink, before=batch_id))
         fresh = fresh.withColumns({m: without_nan(m) for m in config.MEASURES})
-        write_batch(sensor_flags(fresh), sink, batch_id)
+        write_batch(sensor_flags(fresh), sink, batch_id, by_day="timestamp")
 
     run_to_end(file_stream(spark, source, SENSOR, files_per_batch=files_per_batch), process, f"{out_dir}/_checkpoint")
     out = read_batches(spark, sink)
@@ -210,7 +229,7 @@ def stream_daily_performance(
         marked = _with_row_watermark(spark, batch, state, batch_id, delay_s)
         first = first_per_key(batch, SENSOR_KEY, "ingest_seq")
         new_keys = _unseen(first, read_batches(spark, keys_dir, before=batch_id))
-        write_batch(new_keys.select(*SENSOR_KEY), keys_dir, batch_id)
+        write_batch(new_keys.select(*SENSOR_KEY), keys_dir, batch_id, by_day="timestamp")
         on_time = marked.select("ingest_seq", "watermark")
         kept = (
             new_keys.join(on_time, "ingest_seq")
