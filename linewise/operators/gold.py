@@ -81,15 +81,17 @@ def oee_daily(
     ).withColumn("oee", r(F.col("availability") * F.col("performance") * F.col("quality"), 4))
 
 
-def reliability_kpis(states: DataFrame, *, valid_only: bool = True) -> DataFrame:
+def reliability_kpis(states: DataFrame, *, valid_only: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """Per line: failures, running and repair hours, MTBF, MTTR and availability.
 
     Failures are ``Unplanned Downtime`` periods; repair time is ``Maintenance Mode``
     time. MTBF = run / n (run when n = 0); MTTR = repair / n (0 when n = 0);
     availability = MTBF / (MTBF + MTTR) from unrounded values, 1.0 unless positive.
+    ``by`` adds period columns (already on ``states``) to the grouping.
     """
     df = states.where("_is_valid") if valid_only else states
-    agg = _keys_not_null(df, ["line_id"]).groupBy("line_id").agg(
+    keys = ["line_id", *by]
+    agg = _keys_not_null(df, keys).groupBy(*keys).agg(
         F.count_if(F.col("machine_state") == config.UNPLANNED).cast("long").alias("n_failure_events"),
         (_state_minutes(config.RUNNING) / 60.0).alias("_run_hr"),
         (_state_minutes(config.MAINTENANCE_MODE) / 60.0).alias("_repair_hr"),
@@ -100,7 +102,7 @@ def reliability_kpis(states: DataFrame, *, valid_only: bool = True) -> DataFrame
     agg = agg.withColumns({"_mtbf": mtbf, "_mttr": mttr})
     denom = F.col("_mtbf") + F.col("_mttr")
     return agg.select(
-        "line_id",
+        *keys,
         "n_failure_events",
         r("_run_hr", 2).alias("total_running_hr"),
         r("_repair_hr", 2).alias("total_repair_hr"),
@@ -110,6 +112,15 @@ def reliability_kpis(states: DataFrame, *, valid_only: bool = True) -> DataFrame
     )
 
 
+def weekly_reliability(states: DataFrame) -> DataFrame:
+    """Reliability per line and ISO week (ISO week-numbering year) of each valid period's start."""
+    start = F.col("event_timestamp")
+    df = states.withColumns(
+        {"year": F.extract(F.lit("YEAROFWEEK"), start).cast("int"), "week": F.weekofyear(start)}
+    )
+    return reliability_kpis(df, by=("year", "week"))
+
+
 def inspection_totals(df: DataFrame, keys) -> DataFrame:
     """Sums of inspection counts per ``keys`` with yield and scrap rate as ratios of sums."""
     agg = _keys_not_null(df, keys).groupBy(*keys).agg(

@@ -102,6 +102,11 @@ def daily_attainment(spark: SparkSession, root: str) -> DataFrame:
     return gold.daily_attainment(inputs.silver_of(spark, root, "erp"))
 
 
+def weekly_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """MTBF, MTTR and availability per line and ISO week, to show reliability trends."""
+    return gold.weekly_reliability(inputs.silver_of(spark, root, "machine_state"))
+
+
 def reliability_from_silver(spark: SparkSession, root: str) -> DataFrame:
     return gold.reliability_kpis(inputs.silver_of(spark, root, "machine_state"), valid_only=False)
 

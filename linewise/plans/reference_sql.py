@@ -152,19 +152,24 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-def _reliability(valid_only: bool) -> str:
+def _reliability(valid_only: bool, weekly: bool = False) -> str:
     where = "_is_valid AND line_id IS NOT NULL" if valid_only else "line_id IS NOT NULL"
+    period = ", CAST(yearweek(event_timestamp) // 100 AS INTEGER) AS year, CAST(week(event_timestamp) AS INTEGER) AS week" if weekly else ""
+    group = "line_id, year, week" if weekly else "line_id"
+    keys = "line_id, year, week" if weekly else "line_id"
+    if weekly:
+        where += " AND event_timestamp IS NOT NULL"
     mtbf = "CASE WHEN n > 0 THEN run_hr / n ELSE run_hr END"
     mttr = "CASE WHEN n > 0 THEN repair_hr / n ELSE 0.0 END"
     return f"""
 reliability_base AS (
-    SELECT line_id, CAST(count_if(machine_state = 'Unplanned Downtime') AS BIGINT) AS n,
+    SELECT line_id{period}, CAST(count_if(machine_state = 'Unplanned Downtime') AS BIGINT) AS n,
         coalesce(sum(CASE WHEN machine_state = 'Running' THEN duration_min END), 0.0) / 60.0 AS run_hr,
         coalesce(sum(CASE WHEN machine_state = 'Maintenance Mode' THEN duration_min END), 0.0) / 60.0 AS repair_hr
-    FROM states_silver WHERE {where} GROUP BY line_id
+    FROM states_silver WHERE {where} GROUP BY {group}
 ),
 reliability AS (
-    SELECT line_id, n AS n_failure_events, {_r("run_hr", 2)} AS total_running_hr, {_r("repair_hr", 2)} AS total_repair_hr,
+    SELECT {keys}, n AS n_failure_events, {_r("run_hr", 2)} AS total_running_hr, {_r("repair_hr", 2)} AS total_repair_hr,
         {_r(mtbf, 2)} AS mtbf_hr, {_r(mttr, 2)} AS mttr_hr,
         CASE WHEN ({mtbf}) + ({mttr}) > 0 THEN {_r(f"({mtbf}) / (({mtbf}) + ({mttr}))", 4)} ELSE 1.0 END AS availability
     FROM reliability_base
@@ -238,6 +243,7 @@ DAILY_PERFORMANCE = _with(SENSOR_SILVER_CTES, PERFORMANCE_CTES) + " SELECT * FRO
 OEE_DAILY = _with(SENSOR_SILVER_CTES, STATES_SILVER_CTES, AVAILABILITY_CTES, PERFORMANCE_CTES, OEE_CTES) + " SELECT * FROM oee"
 RELIABILITY_KPIS = _with(STATES_SILVER_CTES, _reliability(True)) + " SELECT * FROM reliability"
 RELIABILITY_FROM_SILVER = _with(STATES_SILVER_CTES, _reliability(False)) + " SELECT * FROM reliability"
+WEEKLY_RELIABILITY = _with(STATES_SILVER_CTES, _reliability(True, weekly=True)) + " SELECT * FROM reliability"
 QUALITY_KPIS_DAILY = _with(QUALITY_SILVER_CTES, QUALITY_DAILY_CTES) + " SELECT * FROM quality_daily"
 MAINTENANCE_SUMMARY = _with(MAINT_SILVER_CTES, MAINT_SUMMARY_CTES) + " SELECT * FROM maint_summary"
 PRODUCTION_ATTAINMENT = _with(ERP_SILVER_CTES, ATTAINMENT_CTES) + " SELECT * FROM attainment_weekly"
