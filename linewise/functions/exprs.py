@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linewise import config
 
 ColumnOrName = Column | str
 
@@ -127,5 +126,3 @@ def add_calendar(df, ts: str, *, hour: bool = False, shift: bool = False):
     cols["week"] = F.weekofyear(F.col(ts))
     return df.withColumns(cols)
 
-
-DEFAULT_WEIGHTS = config.DIMENSION_WEIGHTS

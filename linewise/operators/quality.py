@@ -223,7 +223,8 @@ def iqr_fences(df: DataFrame, measures: Sequence[str] = config.MEASURES, k: floa
     from linewise.operators.quantiles import exact_quantiles
 
     long = df.select(*measures).unpivot([], list(measures), "measure", "value")
-    quartiles = exact_quantiles(long, ["measure"], "value", {"q1": 0.25, "q3": 0.75})
+    # One group per measure: a fixed, tiny number of groups.
+    quartiles = exact_quantiles(long, ["measure"], "value", {"q1": 0.25, "q3": 0.75}, few_groups=True)
     names = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     rows = names.join(quartiles, "measure", "left")
     iqr = F.col("q3") - F.col("q1")

@@ -28,13 +28,21 @@ ACCURACY = 100_000
 
 
 def exact_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float], *, accuracy: int = ACCURACY
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probs: dict[str, float],
+    *,
+    accuracy: int = ACCURACY,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Several exact quantiles per group, one column per entry of ``probs`` (name -> p).
 
     All quantiles share one sketch pass, one counting pass and one window: the
     rank of a value inside each bracket is a running count of that bracket's
-    rows in value order.
+    rows in value order. Pass ``few_groups`` when the number of groups is fixed
+    by construction (e.g. one per measure): the one-row-per-group bracket table
+    is then broadcast, so the values are never shuffled by group.
     """
     groups = list(groups)
     names = list(probs)
@@ -57,7 +65,7 @@ def exact_quantiles(
             F.ceil(pos).alias(f"_k1_{n}"),
         ]
     stats = stats.select(*groups, *cols)
-    tagged = vals.join(stats, groups)
+    tagged = vals.join(F.broadcast(stats) if few_groups else stats, groups)
 
     def inside(n):
         return F.col("_v").between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))
@@ -73,6 +81,7 @@ def exact_quantiles(
         )
     checked = stats.join(counts, groups).withColumn("_ok", ok)
     good = checked.where("_ok").select(*groups, *[f"_below_{n}" for n in names])
+    good = F.broadcast(good) if few_groups else good
     any_band = F.lit(False)
     for n in names:
         any_band = any_band | inside(n)
@@ -101,6 +110,7 @@ def exact_quantiles(
 
     selected = picked.select(*groups, *[interpolate(n).alias(n) for n in names])
     failed = checked.where(~F.col("_ok")).select(*groups)
+    failed = F.broadcast(failed) if few_groups else failed
     fallback = vals.join(failed, groups, "left_semi").groupBy(*groups).agg(
         *[F.percentile("_v", probs[n]).alias(n) for n in names]
     )
