@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import present
+from linewise.session import fits_broadcast, materialize
 
 ACCURACY = 100_000
 
@@ -34,15 +35,17 @@ def exact_quantiles(
     probs: dict[str, float],
     *,
     accuracy: int = ACCURACY,
-    few_groups: bool = False,
+    few_groups: bool | str = False,
 ) -> DataFrame:
     """Several exact quantiles per group, one column per entry of ``probs`` (name -> p).
 
     All quantiles share one sketch pass, one counting pass and one window: the
     rank of a value inside each bracket is a running count of that bracket's
-    rows in value order. Pass ``few_groups`` when the number of groups is fixed
-    by construction (e.g. one per measure): the one-row-per-group bracket table
-    is then broadcast, so the values are never shuffled by group.
+    rows in value order. Pass ``few_groups=True`` when the number of groups is
+    fixed by construction (e.g. one per measure): the one-row-per-group bracket
+    table is then broadcast, so the values are never shuffled by group. With
+    ``"auto"`` the bracket table is checkpointed and broadcast only if its row
+    count is within :data:`linewise.session.BROADCAST_ROW_LIMIT`.
     """
     groups = list(groups)
     names = list(probs)
@@ -65,7 +68,12 @@ def exact_quantiles(
             F.ceil(pos).alias(f"_k1_{n}"),
         ]
     stats = stats.select(*groups, *cols)
-    tagged = vals.join(F.broadcast(stats) if few_groups else stats, groups)
+    if few_groups == "auto":
+        stats = materialize(stats)
+        few_groups = fits_broadcast(stats)
+    if few_groups:
+        stats = F.broadcast(stats)
+    tagged = vals.join(stats, groups)
 
     def inside(n):
         return F.col("_v").between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))
@@ -118,10 +126,17 @@ def exact_quantiles(
 
 
 def exact_quantile(
-    df: DataFrame, groups: Sequence[str], value: str, p: float, *, out: str = "quantile", accuracy: int = ACCURACY
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    p: float,
+    *,
+    out: str = "quantile",
+    accuracy: int = ACCURACY,
+    few_groups: bool | str = False,
 ) -> DataFrame:
     """Per group of ``groups``: the exact ``p`` quantile (linear interpolation) of present ``value`` s.
 
     Groups without a present value are absent from the result.
     """
-    return exact_quantiles(df, groups, value, {out: p}, accuracy=accuracy)
+    return exact_quantiles(df, groups, value, {out: p}, accuracy=accuracy, few_groups=few_groups)

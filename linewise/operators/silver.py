@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linewise import config
 from linewise.functions import add_calendar, flag, in_labels, in_range, positive, shift_of, without_nan
 from linewise.operators.sequence import first_per_key, forward_fill
-from linewise.session import materialize
+from linewise.session import bounded_broadcast, materialize
 
 SENSOR_KEY = ["timestamp", "line_id"]
 
@@ -56,7 +56,7 @@ def line_medians(df: DataFrame, measures=config.MEASURES) -> DataFrame:
 
     keyed = df.where(F.col("line_id").isNotNull())
     long = keyed.select("line_id", *measures).unpivot(["line_id"], list(measures), "measure", "value")
-    med = exact_quantile(long, ["line_id", "measure"], "value", 0.5, out="median")
+    med = exact_quantile(long, ["line_id", "measure"], "value", 0.5, out="median", few_groups="auto")
     return med.groupBy("line_id").agg(
         *[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"_median_{m}") for m in measures]
     )
@@ -86,7 +86,8 @@ def impute_measures(
     leading_gap = F.lit(False)
     for m in measures:
         leading_gap = leading_gap | F.col(f"_p_{m}").isNull() | (F.col(f"_p_{m}") > F.col("_t0"))
-    needy = stats.where(leading_gap).select("line_id")
+    # One row per line that starts with a gap: broadcast after a size check.
+    needy = bounded_broadcast(stats.where(leading_gap).select("line_id"))
     medians = line_medians(df.join(needy, "line_id", "left_semi"), measures).select(
         "line_id", *[F.col(f"_median_{m}").alias(f"_fallback_{m}") for m in measures]
     )
