@@ -50,3 +50,43 @@ def test_anomaly_scores_rank_spikes(spark, data_dir):
     greater = (pos[:, None] > neg[None, :]).mean()
     ties = (pos[:, None] == neg[None, :]).mean()
     assert greater + 0.5 * ties >= 0.95
+
+
+def _within_rank(values, q, p, tol):
+    """``q`` is one of ``values`` and its rank is within ``tol * n`` (at least 1) of rank ``p (n - 1)``."""
+    values = np.sort(values)
+    n = len(values)
+    target = p * (n - 1)
+    lo, hi = np.searchsorted(values, q, "left"), np.searchsorted(values, q, "right") - 1
+    slack = max(tol * n, 1)
+    return q in values and (lo - slack <= target <= hi + slack)
+
+
+def test_approx_line_medians_rank_error(spark, data_dir):
+    from linewise.operators.sequence import first_per_key
+
+    raw = read_feed(spark, f"{data_dir}/odd", "sensor")
+    got = approx.approx_line_medians(raw).toPandas()
+    first = first_per_key(raw, ["timestamp", "line_id"], "ingest_seq").where("line_id IS NOT NULL").toPandas()
+    for row in got.itertuples():
+        vals = first.loc[first.line_id == row.line_id, row.measure].dropna().to_numpy()
+        assert row.present == len(vals)
+        if len(vals) == 0:
+            assert row.median is None or np.isnan(row.median)
+        else:
+            assert _within_rank(vals, row.median, 0.5, 0.01)
+
+
+def test_approx_throughput_quantiles_rank_error(spark, data_dir):
+    from linewise.operators.timeseries import first_arriving
+
+    raw = read_feed(spark, f"{data_dir}/odd", "sensor")
+    got = approx.approx_throughput_quantiles(raw).toPandas()
+    kept = first_arriving(raw).where("machine_state = 'Running'").toPandas()
+    kept = kept[kept.throughput_units_hr.notna()]
+    kept["date"] = kept["timestamp"].dt.date
+    assert len(got) == kept.groupby(["line_id", "date"]).ngroups
+    for row in got.itertuples():
+        vals = kept.loc[(kept.line_id == row.line_id) & (kept.date == row.date), "throughput_units_hr"].to_numpy()
+        assert row.readings == len(vals)
+        assert _within_rank(vals, row.p50, 0.5, 0.01) and _within_rank(vals, row.p95, 0.95, 0.01)

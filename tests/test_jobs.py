@@ -59,3 +59,39 @@ def test_kpi_bundle_views(spark, data_dir, scratch):
     assert {"reliability", "oee_daily", "quality_daily", "maintenance", "production", "downtime"} <= set(tables)
     n = spark.sql("SELECT count(*) FROM linewise_oee_daily").first()[0]
     assert n == tables["oee_daily"].count() > 0
+
+
+def test_bronze_ingest_keeps_every_row(spark, data_dir):
+    import datetime as dt
+
+    root = f"{data_dir}/odd"
+    landed = batch.bronze_ingest(spark, root).toPandas()
+    feeds = read_feeds(spark, root)
+    counts = landed.groupby("domain").size().to_dict()
+    assert counts == {d: df.count() for d, df in feeds.items()}
+    assert set(landed["_loaded_at"]) == {dt.datetime(2026, 1, 20)}
+    assert landed["_row_hash"].str.fullmatch("[0-9a-f]{32}").all()
+    # Rows equal in every business column hash alike; different rows hash differently.
+    sensor = feeds["sensor"].toPandas()
+    merged = sensor.merge(landed[landed.domain == "sensor"][["ingest_seq", "_row_hash"]], on="ingest_seq")
+    business = [c for c in sensor.columns if c not in ("ingest_seq", "received_at")]
+    key = merged[business].astype(str).agg("|".join, axis=1)
+    merged = merged.assign(_key=key)
+    assert merged.groupby("_key")["_row_hash"].nunique().max() == 1
+    assert merged.groupby("_row_hash")["_key"].nunique().max() == 1
+
+
+def test_quality_scores_table_is_the_union_of_checks(spark, data_dir):
+    from linewise.plans import quality as quality_plans
+
+    root = f"{data_dir}/sf0.001"
+    table = quality_plans.quality_scores(spark, root).toPandas()
+    checks = [quality_plans.check_sensor, quality_plans.check_machine_states, quality_plans.check_quality,
+              quality_plans.check_maintenance, quality_plans.check_erp]
+    import pandas as pd
+
+    want = pd.concat([c(spark, root).toPandas() for c in checks], ignore_index=True)
+    assert not diff_frames(table.drop(columns=["assessed_at"]), want)
+    assert table["assessed_at"].nunique() == 1
+    assessed = quality_plans.quality_assessment(spark, root).toPandas()
+    assert not diff_frames(assessed, table)
