@@ -131,6 +131,13 @@ def reliability_overview(reliability: DataFrame) -> DataFrame:
     )
 
 
+def reliability_by_line(reliability: DataFrame) -> DataFrame:
+    """Per-line reliability listing with availability as a percent rounded to two places."""
+    return reliability.select(
+        "line_id", "n_failure_events", "mtbf_hr", "mttr_hr", r(F.col("availability") * 100.0, 2).alias("availability_pct")
+    )
+
+
 def kpi_trends(oee: DataFrame, weekly: DataFrame) -> DataFrame:
     """Daily OEE and availability and weekly attainment per line, each beside its target, long form."""
     null_int = F.lit(None).cast("int")

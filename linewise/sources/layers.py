@@ -36,12 +36,15 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
 def write_csv(df: DataFrame, path: str) -> None:
     """Export ``df`` as a header CSV folder; NULL is an empty field and reads back as NULL.
 
-    An empty string is written quoted (``""``) but, since NULL is the empty
-    field, Spark's CSV reader also reads it back as NULL.
+    Text keeps its leading and trailing white space (Spark's writer trims it by
+    default). An empty string is written quoted (``""``) but, since NULL is the
+    empty field, Spark's CSV reader also reads it back as NULL.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

@@ -45,7 +45,7 @@ def test_row_hash_separates_null_from_text(spark):
 
 
 def test_csv_round_trip_keeps_nulls(spark, scratch):
-    df = spark.createDataFrame([("a", None, 1.5), (None, "b c", None), ("d,e", "f", -0.0)], "x string, y string, z double")
+    df = spark.createDataFrame([("a", None, 1.5), (None, " b c\t", None), ("d,e", "f", -0.0)], "x string, y string, z double")
     write_csv(df, f"{scratch}/t")
     back = read_csv(spark, f"{scratch}/t", df.schema)
     assert not diff_frames(back.toPandas(), df.toPandas())
@@ -95,3 +95,23 @@ def test_quality_scores_table_is_the_union_of_checks(spark, data_dir):
     assert table["assessed_at"].nunique() == 1
     assessed = quality_plans.quality_assessment(spark, root).toPandas()
     assert not diff_frames(assessed, table)
+
+
+def test_feed_csv_round_trip_and_header_check(spark, data_dir, scratch):
+    from linewise.sources.raw import read_feed_csv
+
+    raw = read_feed(spark, f"{data_dir}/odd", "maintenance")
+    write_csv(raw, f"{scratch}/maintenance")
+    back = read_feed_csv(spark, f"{scratch}/maintenance", "maintenance")
+    assert not diff_frames(back.toPandas(), raw.toPandas().replace({"": None}))
+    # A renamed column in the header fails the read instead of loading NULLs.
+    write_csv(raw.withColumnRenamed("duration_hr", "hours"), f"{scratch}/renamed")
+    with pytest.raises(Exception):
+        read_feed_csv(spark, f"{scratch}/renamed", "maintenance").collect()
+
+
+def test_reliability_listing_in_percent(spark):
+    from linewise.operators.reports import reliability_by_line
+
+    rel = spark.createDataFrame([("L1", 2, 3.0, 0.5, 0.8571)], "line_id string, n_failure_events long, mtbf_hr double, mttr_hr double, availability double")
+    assert reliability_by_line(rel).first().availability_pct == 85.71
