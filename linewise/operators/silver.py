@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linewise import config
 from linewise.functions import add_calendar, flag, in_labels, in_range, positive, shift_of, without_nan
 from linewise.operators.sequence import first_per_key, forward_fill
-from linewise.session import bounded_broadcast, materialize
+from linewise.session import BROADCAST_ROW_LIMIT, fits_broadcast, materialize
 
 SENSOR_KEY = ["timestamp", "line_id"]
 
@@ -45,18 +45,19 @@ def sensor_flags(df: DataFrame, ranges: Mapping[str, tuple[float, float]] = conf
     return df.withColumn("_is_valid", valid)
 
 
-def line_medians(df: DataFrame, measures=config.MEASURES) -> DataFrame:
+def line_medians(df: DataFrame, measures=config.MEASURES, *, few_lines: bool | str = "auto") -> DataFrame:
     """Exact median of each measure's present values per line (NULL when none).
 
     Only lines that start with a gap need it; callers semi-join first. The
     median is found by distributed selection (:mod:`linewise.operators.quantiles`),
-    so a line's values are never gathered in one task.
+    so a line's values are never gathered in one task. ``few_lines`` says
+    whether the per-line tables may be broadcast (``"auto"`` counts them).
     """
     from linewise.operators.quantiles import exact_quantile
 
     keyed = df.where(F.col("line_id").isNotNull())
     long = keyed.select("line_id", *measures).unpivot(["line_id"], list(measures), "measure", "value")
-    med = exact_quantile(long, ["line_id", "measure"], "value", 0.5, out="median", few_groups="auto")
+    med = exact_quantile(long, ["line_id", "measure"], "value", 0.5, out="median", few_groups=few_lines)
     return med.groupBy("line_id").agg(
         *[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"_median_{m}") for m in measures]
     )
@@ -86,9 +87,13 @@ def impute_measures(
     leading_gap = F.lit(False)
     for m in measures:
         leading_gap = leading_gap | F.col(f"_p_{m}").isNull() | (F.col(f"_p_{m}") > F.col("_t0"))
-    # One row per line that starts with a gap: broadcast after a size check.
-    needy = bounded_broadcast(stats.where(leading_gap).select("line_id"))
-    medians = line_medians(df.join(needy, "line_id", "left_semi"), measures).select(
+    # One row per line that starts with a gap: broadcast after a size check. The
+    # median brackets have one row per such line and measure, so the same count
+    # decides whether they are broadcast too.
+    needy = materialize(stats.where(leading_gap).select("line_id"))
+    small = fits_broadcast(needy, BROADCAST_ROW_LIMIT // max(len(measures), 1))
+    needy = F.broadcast(needy) if small else needy
+    medians = line_medians(df.join(needy, "line_id", "left_semi"), measures, few_lines=small).select(
         "line_id", *[F.col(f"_median_{m}").alias(f"_fallback_{m}") for m in measures]
     )
     filled = forward_fill(df, ["line_id"], ["timestamp"], bucket, measures, fallback=medians)
