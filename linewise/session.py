@@ -51,14 +51,3 @@ def fits_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (the count stops at ``max_rows + 1``)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
-
-def bounded_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT):
-    """Checkpoint a small derived table, count it, and mark it for broadcast if it fits.
-
-    A larger table is returned without the hint, so the join falls back to a
-    shuffle instead of a broadcast that could exhaust executor memory.
-    """
-    from pyspark.sql import functions as F
-
-    df = materialize(df)
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

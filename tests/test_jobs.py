@@ -115,3 +115,27 @@ def test_reliability_listing_in_percent(spark):
 
     rel = spark.createDataFrame([("L1", 2, 3.0, 0.5, 0.8571)], "line_id string, n_failure_events long, mtbf_hr double, mttr_hr double, availability double")
     assert reliability_by_line(rel).first().availability_pct == 85.71
+
+
+def test_output_helpers(spark, scratch):
+    from linewise.operators.reports import sort_output, union_tables
+    from linewise.sources.layers import read_table_or_empty
+
+    df = spark.createDataFrame([("b", 2), (None, 1), ("a", 3)], "k string, v long")
+    assert [r.k for r in sort_output(df, ["k"]).collect()] == ["a", "b", None]
+    assert union_tables([df, df]).count() == 6
+    empty = read_table_or_empty(spark, f"{scratch}/absent", df.schema)
+    assert empty.count() == 0 and empty.schema == df.schema
+
+
+def test_reliability_falls_back_to_silver(spark, data_dir, scratch):
+    from linewise.operators import gold
+    from linewise.operators.silver import clean_machine_states
+    from linewise.plans.bundle import reliability_or_fallback
+    from linewise.sources.layers import write_table
+
+    states = clean_machine_states(read_feed(spark, f"{data_dir}/sf0.001", "machine_state"))
+    write_table(states, f"{scratch}/silver/machine_state")
+    got = reliability_or_fallback(spark, scratch)
+    want = gold.reliability_kpis(states, valid_only=False)
+    assert not diff_frames(got.toPandas(), want.toPandas())
