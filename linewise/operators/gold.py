@@ -61,6 +61,19 @@ def daily_performance(sensor: DataFrame, ideal: float = config.IDEAL_THROUGHPUT)
     return agg.withColumn("performance", capped_performance(F.col("mean_throughput"), ideal))
 
 
+def shift_performance(sensor: DataFrame, ideal: float = config.IDEAL_THROUGHPUT) -> DataFrame:
+    """Per line, date and shift over readings in state ``Running``: readings, mean throughput, performance.
+
+    Like :func:`daily_performance` but split by the shift of each reading, so
+    shifts of the same line can be compared.
+    """
+    df = sensor.where(F.col("machine_state") == config.RUNNING)
+    agg = _keys_not_null(df, ["line_id", "date", "shift"]).groupBy("line_id", "date", "shift").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("throughput_units_hr").alias("mean_throughput")
+    )
+    return agg.withColumn("performance", capped_performance(F.col("mean_throughput"), ideal))
+
+
 def oee_daily(
     availability: DataFrame, performance: DataFrame, quality_factor: float = config.OEE_QUALITY_FACTOR
 ) -> DataFrame:

@@ -69,6 +69,11 @@ def daily_performance(spark: SparkSession, root: str) -> DataFrame:
     return gold.daily_performance(inputs.silver_of(spark, root, "sensor"))
 
 
+def shift_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Running throughput and performance per line, day and shift."""
+    return gold.shift_performance(inputs.silver_of(spark, root, "sensor"))
+
+
 def oee_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily OEE per line, published as the gold ``oee_daily`` table."""
     return publish(spark, inputs.oee(spark, root), "gold", "oee_daily")

@@ -240,6 +240,12 @@ FROM sensor_silver WHERE line_id IS NOT NULL AND "timestamp" IS NOT NULL"""
 
 DAILY_AVAILABILITY = _with(STATES_SILVER_CTES, AVAILABILITY_CTES) + " SELECT * FROM availability_daily"
 DAILY_PERFORMANCE = _with(SENSOR_SILVER_CTES, PERFORMANCE_CTES) + " SELECT * FROM performance_daily"
+SHIFT_PERFORMANCE = _with(SENSOR_SILVER_CTES) + f"""
+SELECT line_id, date, shift, count(*) AS readings, avg(throughput_units_hr) AS mean_throughput,
+    CASE WHEN {_r("avg(throughput_units_hr) / 95.0", 4)} > 1 THEN 1.0 ELSE {_r("avg(throughput_units_hr) / 95.0", 4)} END AS performance
+FROM sensor_silver
+WHERE machine_state = 'Running' AND line_id IS NOT NULL AND date IS NOT NULL AND shift IS NOT NULL
+GROUP BY ALL"""
 OEE_DAILY = _with(SENSOR_SILVER_CTES, STATES_SILVER_CTES, AVAILABILITY_CTES, PERFORMANCE_CTES, OEE_CTES) + " SELECT * FROM oee"
 RELIABILITY_KPIS = _with(STATES_SILVER_CTES, _reliability(True)) + " SELECT * FROM reliability"
 RELIABILITY_FROM_SILVER = _with(STATES_SILVER_CTES, _reliability(False)) + " SELECT * FROM reliability"
