@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise import config
-from linewise.functions import r, safe_ratio
+from linewise.functions import exact_mean, r, safe_ratio
 
 
 def _keys_not_null(df: DataFrame, keys) -> DataFrame:
@@ -53,10 +53,14 @@ def capped_performance(mean_throughput, ideal: float = config.IDEAL_THROUGHPUT):
 
 
 def daily_performance(sensor: DataFrame, ideal: float = config.IDEAL_THROUGHPUT) -> DataFrame:
-    """Per line and date over readings in state ``Running`` (valid or not): mean throughput and performance."""
+    """Per line and date over readings in state ``Running`` (valid or not): mean throughput and performance.
+
+    The mean is summed in decimal before dividing, so a mean that lies on a
+    rounding tie does not depend on the order of summation.
+    """
     df = sensor.where(F.col("machine_state") == config.RUNNING)
     agg = _keys_not_null(df, ["line_id", "date"]).groupBy("line_id", "date").agg(
-        F.avg("throughput_units_hr").alias("mean_throughput")
+        exact_mean("throughput_units_hr").alias("mean_throughput")
     )
     return agg.withColumn("performance", capped_performance(F.col("mean_throughput"), ideal))
 
@@ -69,7 +73,7 @@ def shift_performance(sensor: DataFrame, ideal: float = config.IDEAL_THROUGHPUT)
     """
     df = sensor.where(F.col("machine_state") == config.RUNNING)
     agg = _keys_not_null(df, ["line_id", "date", "shift"]).groupBy("line_id", "date", "shift").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("throughput_units_hr").alias("mean_throughput")
+        F.count(F.lit(1)).alias("readings"), exact_mean("throughput_units_hr").alias("mean_throughput")
     )
     return agg.withColumn("performance", capped_performance(F.col("mean_throughput"), ideal))
 

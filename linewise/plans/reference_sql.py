@@ -14,6 +14,10 @@ def _r(expr: str, n: int) -> str:
     return f"(round_even(({expr}) * {scale}, 0) / {scale})"
 
 
+def _exact_mean(c: str) -> str:
+    return f"(CAST(sum(CAST({c} AS DECIMAL(38,10))) AS DOUBLE) / count({c}))"
+
+
 STATES = "('Running', 'Idle', 'Planned Downtime', 'Unplanned Downtime', 'Maintenance Mode')"
 MEASURE_RANGES = {
     "temperature_c": (0, 200),
@@ -132,9 +136,9 @@ availability_daily AS (
 
 PERFORMANCE_CTES = f"""
 performance_daily AS (
-    SELECT line_id, date, avg(throughput_units_hr) AS mean_throughput,
-        CASE WHEN {_r("avg(throughput_units_hr) / 95.0", 4)} > 1 THEN 1.0
-             ELSE {_r("avg(throughput_units_hr) / 95.0", 4)} END AS performance
+    SELECT line_id, date, {_exact_mean("throughput_units_hr")} AS mean_throughput,
+        CASE WHEN {_r(_exact_mean("throughput_units_hr") + " / 95.0", 4)} > 1 THEN 1.0
+             ELSE {_r(_exact_mean("throughput_units_hr") + " / 95.0", 4)} END AS performance
     FROM sensor_silver
     WHERE machine_state = 'Running' AND line_id IS NOT NULL AND date IS NOT NULL
     GROUP BY ALL
@@ -217,10 +221,6 @@ downtime AS (
 )"""
 
 
-def _exact_mean(c: str) -> str:
-    return f"(CAST(sum(CAST({c} AS DECIMAL(38,10))) AS DOUBLE) / count({c}))"
-
-
 CLEAN_SENSOR = _with(SENSOR_SILVER_CTES) + " SELECT * FROM sensor_silver"
 CLEAN_MACHINE_STATES = _with(STATES_SILVER_CTES) + " SELECT * FROM states_silver"
 CLEAN_QUALITY = _with(QUALITY_SILVER_CTES) + " SELECT * FROM quality_silver"
@@ -241,8 +241,9 @@ FROM sensor_silver WHERE line_id IS NOT NULL AND "timestamp" IS NOT NULL"""
 DAILY_AVAILABILITY = _with(STATES_SILVER_CTES, AVAILABILITY_CTES) + " SELECT * FROM availability_daily"
 DAILY_PERFORMANCE = _with(SENSOR_SILVER_CTES, PERFORMANCE_CTES) + " SELECT * FROM performance_daily"
 SHIFT_PERFORMANCE = _with(SENSOR_SILVER_CTES) + f"""
-SELECT line_id, date, shift, count(*) AS readings, avg(throughput_units_hr) AS mean_throughput,
-    CASE WHEN {_r("avg(throughput_units_hr) / 95.0", 4)} > 1 THEN 1.0 ELSE {_r("avg(throughput_units_hr) / 95.0", 4)} END AS performance
+SELECT line_id, date, shift, count(*) AS readings, {_exact_mean("throughput_units_hr")} AS mean_throughput,
+    CASE WHEN {_r(_exact_mean("throughput_units_hr") + " / 95.0", 4)} > 1 THEN 1.0
+         ELSE {_r(_exact_mean("throughput_units_hr") + " / 95.0", 4)} END AS performance
 FROM sensor_silver
 WHERE machine_state = 'Running' AND line_id IS NOT NULL AND date IS NOT NULL AND shift IS NOT NULL
 GROUP BY ALL"""
