@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    Where neither is set, a session that runs in one process gets a temporary
+    folder; a cluster must name one that all its machines see.
+    """
     path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         try:
@@ -17,6 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
             path = None
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="linewise-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write tables need a shared folder"
@@ -35,11 +44,12 @@ def materialize(df):
     Use where one intermediate feeds several branches of a plan (a window, its
     carry summary, per-line statistics): they then read the checkpoint instead
     of recomputing the shuffles that produced it, and a lost executor does not
-    force recomputation from the raw scan. Without a checkpoint folder the frame
-    is returned unchanged.
+    force recomputation from the raw scan.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
+    context = df.sparkSession.sparkContext
+    folder = shared_dir(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
