@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.tables import chunks
+from linewise.llm.tables import chunks, map_batches
 
 WINDOW = 10
 MAX_ITEM_WORDS = 2_000_000
@@ -183,8 +183,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDO
                 names=["doc_id", "n_words", "n_hit", "longest", "spans", "items"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run,
+    return map_batches(docs.select("doc_id", "text"), run,
         f"doc_id {id_type}, n_words long, n_hit long, longest long, spans array<struct<start:int,end:int>>, items array<string>",
     )
 
@@ -211,7 +210,7 @@ def remove_benchmark(
             columns[text_at] = pa.array([None if t is _DROPPED else t for t in texts], pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(keep)
 
-    kept = docs.mapInArrow(run, docs.schema)
+    kept = map_batches(docs, run, docs.schema)
     if "n_chars" in names:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept

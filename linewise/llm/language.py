@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from linewise.llm.tables import chunks
+from linewise.llm.tables import chunks, map_batches
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -151,4 +152,4 @@ def identify_language(docs: DataFrame, model: ByteNetwork) -> DataFrame:
             added = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "lang_pred", "lang_score"])
 
-    return docs.mapInArrow(run, docs.schema.add("lang_pred", "string").add("lang_score", "double"))
+    return map_batches(docs, run, StructType(docs.schema.fields.copy()).add("lang_pred", "string").add("lang_score", "double"))

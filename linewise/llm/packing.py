@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.llm.tables import chunks, save
+from linewise.llm.tables import chunks, map_batches, save
 from linewise.llm.vocabulary import WordIds
 
 SEQUENCE_LENGTH = 2048
@@ -50,8 +50,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, *, end_id: int = END_ID) -> D
                 names=["part", "part_start", "doc_id", "doc_tokens", "ids"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"part int, part_start long, doc_id {id_type}, doc_tokens long, ids binary"
+    return map_batches(docs.select("doc_id", "text"), run, f"part int, part_start long, doc_id {id_type}, doc_tokens long, ids binary"
     )
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import shutil
+import tempfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+import linewise
 from linewise.session import new_run_dir
 
 # Text handled at once inside a task; larger Arrow batches are sliced.
@@ -42,3 +46,19 @@ def chunks(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.Reco
             held += int(size)
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, once per session."""
+    context = spark.sparkContext
+    if not getattr(context, "_linewise_shipped", False):
+        root = Path(linewise.__file__).parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='linewise-')}/linewise", "zip", root.parent, root.name)
+        context.addPyFile(archive)
+        context._linewise_shipped = True
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``df.mapInArrow`` with this package at hand in the workers."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(run, schema)

@@ -19,8 +19,9 @@ import pyarrow as pa
 import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from linewise.llm.tables import chunks
+from linewise.llm.tables import chunks, map_batches
 
 # Labelled documents the model is fitted on, at most.
 MAX_FIT_ROWS = 8000
@@ -180,4 +181,4 @@ def score_toxicity(docs: DataFrame, model: CompressionScorer) -> DataFrame:
             scores = pa.array([shared.value.score(t) for t in batch.column(text_at).to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "toxicity"])
 
-    return docs.mapInArrow(run, docs.schema.add("toxicity", "double"))
+    return map_batches(docs, run, StructType(docs.schema.fields.copy()).add("toxicity", "double"))
