@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import decontamination, language, packing, toxicity
+from linewise.llm import decontamination, language, near_duplicates, packing, toxicity
 from linewise.llm.tables import documents
 
 TOKENIZER = "word_bpe_49k.json"
@@ -64,3 +64,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 85 percent alike."""
+    groups = near_duplicates.near_duplicate_groups(documents(spark, root), words=3, similarity=0.85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
