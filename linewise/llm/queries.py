@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import decontamination, language, near_duplicates, packing, toxicity
-from linewise.llm.tables import documents
+from linewise.llm import decontamination, fingerprints, language, near_duplicates, packing, toxicity
+from linewise.llm.tables import documents, save
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -70,3 +70,22 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 85 percent alike."""
     groups = near_duplicates.near_duplicate_groups(documents(spark, root), words=3, similarity=0.85)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, compared with a half replaced copy and the next document."""
+    docs = documents(spark, root)
+    lexicon = save(fingerprints.build_lexicon(docs), "fingerprints")
+    pairs = fingerprints.with_half_replaced(docs)
+    both = fingerprints.fingerprint(pairs, lexicon, own="text", other="edited")
+    both = save(both.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "other"), "fingerprints")
+    following = both.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
+    return both.join(following, "next_id").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("other")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("other")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"),
+    )
