@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import decontamination, fingerprints, language, near_duplicates, packing, toxicity
+from linewise.llm import decontamination, fingerprints, language, near_duplicates, packing, personal_data, toxicity
 from linewise.llm.tables import documents, save
 
 TOKENIZER = "word_bpe_49k.json"
@@ -89,3 +89,15 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.likeness(F.col("own"), F.col("other")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"),
     )
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, by form and by learned contexts."""
+    found = personal_data.find_personal_data(documents(spark, root))
+
+    def count(number: int, kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(number, kind) for number, kind in enumerate(personal_data.FORMS)]
+    base = F.sha2(personal_data.spans_as_text(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, personal_data.spans_as_text(F.col("spans")).alias("spans"))
