@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import decontamination, fingerprints, language, near_duplicates, packing, personal_data, toxicity
+from linewise.llm import decontamination, fingerprints, language, language_model, near_duplicates, packing, personal_data, toxicity
 from linewise.llm.tables import documents, save
 
 TOKENIZER = "word_bpe_49k.json"
@@ -101,3 +101,11 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [count(number, kind) for number, kind in enumerate(personal_data.FORMS)]
     base = F.sha2(personal_data.spans_as_text(F.col("base")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, personal_data.spans_as_text(F.col("spans")).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model trained without fold 1."""
+    scores = language_model.score_texts(documents(spark, root), fold() != 1)
+    return scores.select(
+        "doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -62,3 +62,10 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     """``df.mapInArrow`` with this package at hand in the workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
+
+
+def map_groups(df: DataFrame, keys: list[str], run: Callable[..., pa.Table], schema: str, other: DataFrame | None = None) -> DataFrame:
+    """Apply ``run`` to each group of ``df``, together with the same group of ``other`` if given."""
+    ship_package(df.sparkSession)
+    groups = df.groupBy(*keys)
+    return groups.applyInArrow(run, schema) if other is None else groups.cogroup(other.groupBy(*keys)).applyInArrow(run, schema)
