@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import decontamination, fingerprints, language, language_model, near_duplicates, packing, personal_data, toxicity
+from linewise.llm import decontamination, fingerprints, language, language_model, near_duplicates, packing, page_text, personal_data, toxicity
 from linewise.llm.tables import documents, save
 
 TOKENIZER = "word_bpe_49k.json"
@@ -109,3 +109,9 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return scores.select(
         "doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    found = page_text.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
