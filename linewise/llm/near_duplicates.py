@@ -127,7 +127,8 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, similarity: fl
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = families.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     members = members.select(F.col("node").alias("doc_id"), "component", "block", "blocks")
-    texts = docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"])
+    # Sorted on both sides at any size, since the members grow with the documents.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     # A block meets every other block of its family once, and itself where it is alone.
     meets = F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, block) as low, greatest(b, block) as high))")
     tasks = texts.withColumn("pair", F.explode(meets)).select(
