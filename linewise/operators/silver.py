@@ -128,6 +128,14 @@ def clean_sensor(raw: DataFrame) -> DataFrame:
     return out.select(*SENSOR_SILVER_COLUMNS)
 
 
+def clean_throughput(raw: DataFrame) -> DataFrame:
+    """What performance KPIs need of the silver sensor table: states and filled throughput by day and shift."""
+    measure = "throughput_units_hr"
+    kept = dedup_keep_first(raw.select("ingest_seq", "timestamp", "line_id", "machine_state", measure))
+    filled = impute_measures(materialize(kept.withColumn(measure, without_nan(measure))), [measure])
+    return filled.withColumns({"date": F.to_date("timestamp"), "shift": shift_of("timestamp")})
+
+
 def flag_overlaps(df: DataFrame, *, nested: bool = False) -> DataFrame:
     """Add ``_overlap``: the period starts strictly before the previous period of its line ends.
 

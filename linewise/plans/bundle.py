@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewise.operators import gold, reports
-from linewise.sources.layers import read_table
+from pyspark.sql import functions as F
+
+from linewise.operators import gold, quality, reports, silver
+from linewise.plans import inputs
+from linewise.session import new_run_dir
+from linewise.sources.layers import count_rows, read_table, write_table
+from linewise.sources.raw import read_feeds
+from linewise.sources.schemas import RAW_SCHEMAS
 
 
 def kpi_bundle(spark: SparkSession, run_dir: str, *, register_views: bool = True) -> dict[str, DataFrame]:
@@ -42,3 +48,34 @@ def reliability_or_fallback(spark: SparkSession, run_dir: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return gold.reliability_kpis(read_table(spark, f"{run_dir}/silver/machine_state"), valid_only=False)
+
+
+def kpi_views(spark: SparkSession, root: str) -> DataFrame:
+    """Compute the KPI tables from the feeds under ``root`` and register each as a temporary view.
+
+    The views are ``reliability``, ``oee_daily``, ``quality_daily``, ``maintenance``,
+    ``production``, ``downtime`` and ``quality_scores``. They read written tables, so they
+    stay usable after the run; a later run replaces them. An absent feed leaves its KPI
+    tables empty, while the quality scores cover the domains present. Returns each view's
+    name and number of rows.
+    """
+    feeds = read_feeds(spark, root)
+    tables = {d: silver.CLEANERS[d](feeds.get(d, spark.createDataFrame([], schema))) for d, schema in RAW_SCHEMAS.items()}
+    views = {
+        "reliability": gold.reliability_kpis(tables["machine_state"]),
+        "oee_daily": gold.oee_daily(gold.daily_availability(tables["machine_state"]), gold.daily_performance(tables["sensor"])),
+        "quality_daily": gold.quality_kpis_daily(tables["quality"]),
+        "maintenance": gold.maintenance_summary(tables["maintenance"]),
+        "production": gold.production_attainment(tables["erp"]),
+        "downtime": reports.downtime_breakdown(tables["machine_state"]),
+        "quality_scores": quality.quality_scores({d: tables[d] for d in feeds}, inputs.clock(spark)),
+    }
+    run = new_run_dir(spark, "kpi_views")
+    counts = None
+    for name, df in views.items():
+        write_table(df, f"{run}/{name}")
+        table = read_table(spark, f"{run}/{name}")
+        table.createOrReplaceTempView(name)
+        own = count_rows(table, view_name=name).select("view_name", F.col("row_count").cast("long").alias("row_count"))
+        counts = own if counts is None else counts.unionByName(own)
+    return counts

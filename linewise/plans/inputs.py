@@ -28,10 +28,14 @@ def silver_of(spark: SparkSession, root: str, domain: str) -> DataFrame:
     return silver.CLEANERS[domain](raw(spark, root, domain))
 
 
+def throughput(spark: SparkSession, root: str) -> DataFrame:
+    return silver.clean_throughput(raw(spark, root, "sensor"))
+
+
 def oee(spark: SparkSession, root: str) -> DataFrame:
     return gold.oee_daily(
         gold.daily_availability(silver_of(spark, root, "machine_state")),
-        gold.daily_performance(silver_of(spark, root, "sensor")),
+        gold.daily_performance(throughput(spark, root)),
     )
 
 

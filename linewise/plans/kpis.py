@@ -66,12 +66,12 @@ def daily_availability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_performance(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_performance(inputs.silver_of(spark, root, "sensor"))
+    return gold.daily_performance(inputs.throughput(spark, root))
 
 
 def shift_performance(spark: SparkSession, root: str) -> DataFrame:
     """Running throughput and performance per line, day and shift."""
-    return gold.shift_performance(inputs.silver_of(spark, root, "sensor"))
+    return gold.shift_performance(inputs.throughput(spark, root))
 
 
 def oee_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +173,7 @@ def line_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def throughput_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.throughput_trend(gold.daily_performance(inputs.silver_of(spark, root, "sensor")))
+    return reports.throughput_trend(gold.daily_performance(inputs.throughput(spark, root)))
 
 
 def rolling_fpy_7d(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -15,6 +16,14 @@ def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), m
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by:
+        try:
+            df.sparkSession.read.parquet(path)
+        except AnalysisException as exc:
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            # An empty partitioned table has no file that tells its columns.
+            df.limit(0).write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs over the sensor and inspection feeds.
 
-Each job reads a feed as a file stream (files are taken in arrival order, a
-bounded number per micro-batch) and processes micro-batches with
+Each job reads a feed as a file stream (all files present in one micro-batch,
+unless told otherwise) and processes micro-batches with
 ``foreachBatch``. Output for micro-batch ``n`` is written as partition
 ``batch_id=n`` with dynamic partition overwrite, and state carried between
 batches (the event-time high-water mark, keys already seen) is read only from
@@ -30,22 +30,43 @@ from linewise.sources.snapshots import latest_version, read_version, write_versi
 BATCH = "batch_id"
 DAY = "_day"
 WATERMARK_DELAY_S = 2 * 3600
+LATE_SCHEMA = (
+    "ingest_seq long, line_id string, timestamp timestamp_ntz, received_at timestamp_ntz, "
+    "watermark timestamp_ntz, lateness_sec double"
+)
 
 
 # Stream plumbing ---------------------------------------------------------------------------------
 
 
-def file_stream(spark: SparkSession, source: str, schema, *, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream with a declared schema, ``files_per_batch`` files per micro-batch.
+def file_stream(spark: SparkSession, source: str, schema, *, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream with a declared schema over ``source``, a folder or a single file.
 
-    ``source`` is a folder, or ``folder/pattern`` where the last part holds a
-    wildcard or ends in ``.parquet`` (a single table file).
+    All files present form one micro-batch, so their order comes from the rows and not
+    from file times; ``files_per_batch`` takes fewer at a time, oldest first.
     """
-    folder, _, last = source.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if "*" in last or last.endswith(".parquet"):
-        return reader.option("pathGlobFilter", last).parquet(folder)
-    return reader.parquet(source)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(source)
+    folder, _, name = source.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def check_order(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Fail when a micro-batch holds readings that arrived before ones already processed.
+
+    Keeping the first reading of a key and judging lateness both rest on arrival order.
+    """
+    version = latest_version(spark, state_dir, before=batch_id)
+    done = None if version is None else read_version(spark, state_dir, version).first()["last_seq"]
+    first, last = batch.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    if done is not None and first is not None and first <= done:
+        raise ValueError(f"reading {first} comes after reading {done} was processed; take all files in one batch")
+    state = spark.createDataFrame([(last if last is not None else done,)], "last_seq long")
+    write_version(state, state_dir, batch_id)
 
 
 def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -139,7 +160,7 @@ def _with_row_watermark(spark: SparkSession, batch: DataFrame, state_dir: str, b
 # Sensor silver ----------------------------------------------------------------------------------
 
 
-def stream_sensor_silver(spark: SparkSession, source: str, out_dir: str, *, files_per_batch: int = 1) -> DataFrame:
+def stream_sensor_silver(spark: SparkSession, source: str, out_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Stream raw readings into a silver table holding each (timestamp, line_id) once.
 
     Within a micro-batch the smallest ``ingest_seq`` per key wins; a key already
@@ -149,6 +170,7 @@ def stream_sensor_silver(spark: SparkSession, source: str, out_dir: str, *, file
     sink = f"{out_dir}/sensor"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        check_order(spark, batch, f"{out_dir}/_order", batch_id)
         first = first_per_key(batch, SENSOR_KEY, "ingest_seq")
         fresh = _unseen(first, read_batches(spark, sink, before=batch_id))
         fresh = fresh.withColumns({m: without_nan(m) for m in config.MEASURES})
@@ -169,12 +191,13 @@ def sensor_stream_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_rows(
-    spark: SparkSession, source: str, out_dir: str, *, delay_s: int = WATERMARK_DELAY_S, files_per_batch: int = 1
+    spark: SparkSession, source: str, out_dir: str, *, delay_s: int = WATERMARK_DELAY_S, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream readings and write those behind the event-time watermark to a side table."""
     sink, state = f"{out_dir}/late", f"{out_dir}/_high_water"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        check_order(spark, batch, f"{out_dir}/_order", batch_id)
         marked = _with_row_watermark(spark, batch, state, batch_id, delay_s)
         late = marked.where(F.col("timestamp") < F.col("watermark")).select(
             "ingest_seq",
@@ -187,7 +210,8 @@ def stream_late_rows(
         write_batch(late, sink, batch_id)
 
     run_to_end(file_stream(spark, source, SENSOR, files_per_batch=files_per_batch), process, f"{out_dir}/_checkpoint")
-    return read_batches(spark, sink).drop(BATCH)
+    late = read_batches(spark, sink)
+    return spark.createDataFrame([], LATE_SCHEMA) if late is None else late.drop(BATCH)
 
 
 def late_sensor_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +229,7 @@ def stream_daily_performance(
     *,
     delay_s: int = WATERMARK_DELAY_S,
     ideal: float = config.IDEAL_THROUGHPUT,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily performance per line over first-arriving, on-time running readings.
 
@@ -226,6 +250,7 @@ def stream_daily_performance(
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        check_order(spark, batch, f"{out_dir}/_order", batch_id)
         marked = _with_row_watermark(spark, batch, state, batch_id, delay_s)
         first = first_per_key(batch, SENSOR_KEY, "ingest_seq")
         new_keys = _unseen(first, read_batches(spark, keys_dir, before=batch_id))
@@ -275,7 +300,7 @@ def daily_performance_stream(spark: SparkSession, root: str) -> DataFrame:
 # Inspection KPIs --------------------------------------------------------------------------------
 
 
-def stream_inspection_kpis(spark: SparkSession, source: str, out_dir: str, *, files_per_batch: int = 1) -> DataFrame:
+def stream_inspection_kpis(spark: SparkSession, source: str, out_dir: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Daily inspection KPIs per line, upserted as inspections arrive.
 
     A streaming aggregation keeps the running sums per (line, day) in Spark's
