@@ -204,11 +204,10 @@ def remove_benchmark(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text_at):
-            texts = [_without(t, model.value, max_coverage) for t in batch.column(text_at).to_pylist()]
-            keep = pa.array([t is not _DROPPED for t in texts])
+            left = [_without(t, model.value, max_coverage) for t in batch.column(text_at).to_pylist()]
             columns = batch.columns
-            columns[text_at] = pa.array([None if t is _DROPPED else t for t in texts], pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(keep)
+            columns[text_at] = pa.array([text for _, text in left], pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(pa.array([keep for keep, _ in left]))
 
     kept = map_batches(docs, run, docs.schema)
     if "n_chars" in names:
@@ -216,16 +215,14 @@ def remove_benchmark(
     return kept
 
 
-_DROPPED = object()
-
-
-def _without(text: str | None, items: ItemAutomaton, max_coverage: float) -> object:
+def _without(text: str | None, items: ItemAutomaton, max_coverage: float) -> tuple[bool, str | None]:
+    """Whether to keep the document, and its text without the hit stretches."""
     words = words_of(text)
     found, _ = items.spans(words)
     if not found:
-        return text
+        return True, text
     if sum(b - a for a, b in found) > max_coverage * len(words):
-        return _DROPPED
+        return False, None
     data = text.encode()
     inside = np.frombuffer(data.translate(_TO_WORDS), np.uint8) != 0x20
     edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
@@ -234,4 +231,4 @@ def _without(text: str | None, items: ItemAutomaton, max_coverage: float) -> obj
     for first, last in found:
         pieces.append(data[at : starts[first]])
         at = int(ends[last - 1])
-    return b"".join([*pieces, data[at:]]).decode()
+    return True, b"".join([*pieces, data[at:]]).decode()

@@ -10,7 +10,7 @@ patterns and finds; texts are only read to list them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.llm.tables import save
@@ -32,20 +32,24 @@ MIN_TRUST = 0.5
 ROUNDS = 3
 
 
-def locate(text: Column, form: str) -> Column:
-    """All matches of ``form`` with ``value``, ``start`` and ``end`` in code points."""
+def _matches(text: Column, form: str, kind: int | None) -> Column:
+    """All matches of ``form``: ``kind``, ``number``, ``value``, and the ``gap`` and ``context`` before.
+
+    The gap is the number of code points since the match before; the context is a hash of
+    the last two words in it, null where there are fewer.
+    """
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     before = F.split(text, form, -1)
-    sizes = F.zip_with(found, F.slice(before, 1, F.size(found)), lambda m, b: F.struct(m.alias("value"), F.length(b).alias("gap")))
-    none = F.lit(None).cast("array<struct<value:string,start:int,end:int>>")
+    kind_ = F.lit(kind).cast("int").alias("kind")
 
-    def place(done: Column, m: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + m["gap"]
-        own = F.struct(m["value"].alias("value"), start.alias("start"), (start + F.length(m["value"])).alias("end"))
-        return F.concat(done, F.array(own))
+    def match(pair: Column, number: Column) -> Column:
+        words = F.regexp_extract(F.lower(F.right(pair["before"], F.lit(80))), r"(\S+)\s+(\S+)\s+$", 0)
+        context = F.when(words != "", F.xxhash64(F.regexp_replace(words, r"\s+", " ")))
+        return F.struct(kind_, number.alias("number"), pair["value"].alias("value"), F.length(pair["before"]).alias("gap"), context.alias("context"))
 
-    empty = F.array().cast("array<struct<value:string,start:int,end:int>>")
-    return F.when(text.isNull(), none).when(F.rlike(text, F.lit(form)), F.aggregate(sizes, empty, place)).otherwise(empty)
+    pairs = F.zip_with(found, F.slice(before, 1, F.size(found)), lambda v, b: F.struct(v.alias("value"), b.alias("before")))
+    none = F.array().cast("array<struct<kind:int,number:int,value:string,gap:int,context:bigint>>")
+    return F.when(F.rlike(text, F.lit(form)), F.transform(pairs, match)).otherwise(none)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -66,41 +70,33 @@ def _valid(kind: str, value: Column) -> Column:
     return F.when(F.length(digits).between(13, 19), luhn % 10 == 0).otherwise(F.lit(False))
 
 
-def base_spans(text: Column) -> Column:
-    """Finds by form: ``kind``, ``start``, ``end`` and ``value``, by kind and then position."""
-    none = F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>")
-
-    def spans(number: int, kind: str) -> Column:
-        hinted = F.when(F.contains(text, F.lit(HINTS[kind])), text) if kind in HINTS else text
-        valid = F.filter(locate(hinted, FORMS[kind]), lambda m: _valid(kind, m["value"]))
-        return F.coalesce(
-            F.transform(valid, lambda m: F.struct(F.lit(number).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"))),
-            none,
-        )
-
-    return F.concat(*(spans(number, kind) for number, kind in enumerate(FORMS)))
-
-
-def _context(text: Column, start: Column) -> Column:
-    """Hash of the two words before a position; null where there are fewer."""
-    left = F.substring(text, F.greatest(start - 79, F.lit(1)), F.least(start, F.lit(80)))
-    words = F.regexp_extract(F.lower(left), r"(\S+)\s+(\S+)\s+$", 0)
-    return F.when(words != "", F.xxhash64(F.regexp_replace(words, r"\s+", " ")))
-
-
 def _finds(docs: DataFrame) -> DataFrame:
-    """Every base find and every other identifier of ``docs``, one per row, with its context.
+    """Every find by form and every other identifier of ``docs``, one per row, with its context.
 
-    ``kind`` is null for the latter.
+    Columns are ``doc_id``, ``kind`` (null for the latter), ``start``, ``end``, ``value`` and
+    ``context``. Positions are running sums over a document's matches, so they take time in
+    proportion to their number.
     """
-    base = docs.select("doc_id", "text", base_spans(F.col("text")).alias("base"))
-    loose = F.filter(
-        F.coalesce(locate(F.col("text"), IDENTIFIER), F.array().cast("array<struct<value:string,start:int,end:int>>")),
-        lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
-    )
-    other = F.transform(loose, lambda m: F.struct(F.lit(None).cast("int").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value")))
-    rows = base.select("doc_id", "text", F.explode(F.concat("base", other)).alias("f"))
-    return rows.select("doc_id", "f.*", _context(F.col("text"), F.col("f.start")).alias("context"))
+    text = F.col("text")
+    forms = []
+    for number, (kind, form) in enumerate(FORMS.items()):
+        forms.append(_matches(F.when(F.contains(text, F.lit(HINTS[kind])), text) if kind in HINTS else text, form, number))
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    rows = docs.select("doc_id", "row", F.explode(F.concat(*forms, _matches(text, IDENTIFIER, None))).alias("m"))
+    rows = rows.select("doc_id", "row", "m.*")
+    so_far = Window.partitionBy("row", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
+    rows = rows.withColumn("start", F.col("end") - F.length("value"))
+    valid = F.col("kind").isNull()
+    for number, kind in enumerate(FORMS):
+        valid = valid | ((F.col("kind") == number) & _valid(kind, F.col("value")))
+    # Identifiers that a form has found, in whole or in part, are no news.
+    by_start = Window.partitionBy("row").orderBy("start")
+    ended = F.max(F.when(F.col("kind").isNotNull(), F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
+    begins = F.min(F.when(F.col("kind").isNotNull(), F.col("start"))).over(by_start.rangeBetween(0, Window.unboundedFollowing))
+    rows = rows.where(valid).withColumns({"ended": ended, "begins": begins})
+    free = (F.coalesce("ended", F.lit(0)) <= F.col("start")) & F.coalesce(F.col("begins") >= F.col("end"), F.lit(True))
+    return rows.where(F.col("kind").isNotNull() | free).select("doc_id", "kind", "start", "end", "value", "context")
 
 
 def _occurrences(docs: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -167,18 +163,16 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Texts without finds and all other columns stay as they are; ``n_chars``, if there
     is one, follows the text.
     """
-    found = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans"))
     names = F.array(*(F.lit(f"[{kind.upper()}]") for kind in FORMS))
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def merge(done: Column, s: Column) -> Column:
-        # Overlapping finds are cut once, under the first one's name.
-        last = F.try_element_at(done, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind"))
-        return F.when(last["end"] > s["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(s)))
-
-    cuts = F.aggregate(ordered, F.array().cast("array<struct<start:int,end:int,kind:int>>"), merge)
-    rows = docs.join(found, "doc_id", "left").withColumn("_cuts", cuts)
+    spans = find_personal_data(docs).select("doc_id", F.explode("spans").alias("s")).select("doc_id", "s.*")
+    # Overlapping finds are cut once, under the first one's name.
+    order = Window.partitionBy("doc_id").orderBy("start", "end", "kind")
+    earlier = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("new", F.coalesce(earlier <= F.col("start"), F.lit(True)).cast("int"))
+    spans = spans.withColumn("cut", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    cuts = spans.groupBy("doc_id", "cut").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", F.struct("start", "end", "kind")).alias("kind"))
+    cuts = cuts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("_cuts"))
+    rows = docs.join(cuts, "doc_id", "left")
 
     def piece(s: Column, i: Column) -> Column:
         start = F.when(i == 0, 0).otherwise(F.try_element_at("_cuts", F.greatest(i, F.lit(1)))["end"])

@@ -104,7 +104,7 @@ def fit(rows: Iterable[tuple[str | None, int]]) -> CompressionScorer:
     held, seen, n = (Counter(), Counter()), set(), [0, 0]
     for text, toxic in rows:
         words = set(_words(text))
-        sketch = toxic, min((zlib.crc32(w) for w in words if len(w) > 5), default=0)
+        sketch = toxic, *sorted(zlib.crc32(w) for w in words if len(w) > 5)[:3]
         if sketch not in seen:
             seen.add(sketch)
             n[toxic] += 1
