@@ -26,7 +26,7 @@ def approx_iqr_fences(
     df: DataFrame, measures: Sequence[str] = config.MEASURES, k: float = config.IQR_MULTIPLIER, accuracy: int = ACCURACY
 ) -> DataFrame:
     """Per measure: approximate q1 and q3, their fences and the exact count outside those fences."""
-    df = materialize(df)
+    df = materialize(df.select(*measures))
     agg = df.agg(
         *[F.percentile_approx(F.when(present(m), F.col(m)), [0.25, 0.75], accuracy).alias(m) for m in measures]
     )

@@ -223,8 +223,7 @@ def iqr_fences(df: DataFrame, measures: Sequence[str] = config.MEASURES, k: floa
     from linewise.operators.quantiles import exact_quantiles
 
     long = df.select(*measures).unpivot([], list(measures), "measure", "value")
-    # One group per measure: a fixed, tiny number of groups.
-    quartiles = exact_quantiles(long, ["measure"], "value", {"q1": 0.25, "q3": 0.75}, few_groups=True)
+    quartiles = exact_quantiles(long, ["measure"], "value", {"q1": 0.25, "q3": 0.75})
     names = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     rows = names.join(quartiles, "measure", "left")
     iqr = F.col("q3") - F.col("q1")
@@ -249,10 +248,10 @@ def count_outside(df: DataFrame, fences: DataFrame, measures: Sequence[str] = co
 def iqr_anomaly_counts(df: DataFrame, measures: Sequence[str] = config.MEASURES, k: float = config.IQR_MULTIPLIER) -> DataFrame:
     """Per measure: q1, q3, fences and the number of values strictly outside them.
 
-    The input feeds the quartile selection and the counting pass, so it is
-    checkpointed once instead of being recomputed for each.
+    The measures feed the quartile selection and the counting pass, so they are
+    written once instead of being recomputed for each.
     """
-    df = materialize(df)
+    df = materialize(df.select(*measures))
     fences = iqr_fences(df, measures, k)
     return count_outside(df, fences, measures).select(
         "measure", "q1", "q3", "lower_fence", "upper_fence", "outlier_count"

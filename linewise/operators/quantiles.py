@@ -1,142 +1,96 @@
-"""Exact quantiles without holding a group's values in one task.
+"""Exact quantiles without holding a group's rows in one task.
 
-Spark's exact ``percentile`` keeps one counter per distinct value of a group
-and merges them in one task, so a group with many distinct values needs memory
-in proportion. Here the answer is found by selection instead:
+Spark's exact ``percentile`` merges one counter per distinct value of a group in
+one task. Here the answer is found by selection instead:
 
-1. a fixed-size ``percentile_approx`` sketch per group brackets the target
-   ranks (its rank error is at most ``n / accuracy``);
-2. one counting pass verifies the bracket (values below it, values inside it);
-3. only the values inside the bracket are ranked, in a window per group.
+1. a fixed-size ``percentile_approx`` sketch per group brackets the target ranks
+   (its rank error is at most ``n / accuracy``);
+2. one pass counts the values below and inside each bracket, which verifies it;
+3. rows inside a bracket are counted per distinct value (combined map-side), and
+   only these values are ranked. A value repeated in most rows is one row here.
 
-The bracket holds about ``4 n / accuracy`` values. Groups whose bracket fails
-verification (never expected, but checked) fall back to the exact aggregate.
-Interpolation follows Spark's ``percentile``: position ``(n - 1) p`` between
-the values at its floor and ceiling ranks.
+A bracket that misses its rank is opened to all values of its group. Interpolation
+follows Spark's ``percentile``: position ``(n - 1) p`` between the values at its
+floor and ceiling ranks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions import present
-from linewise.session import fits_broadcast, materialize
+from linewise.session import materialize
 
 ACCURACY = 100_000
 
 
+def _inside(name: str) -> Column:
+    """Whether the value lies in the bracket of quantile ``name``; an open bracket holds all."""
+    return F.col(f"_lo_{name}").isNull() | F.col("_v").between(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"))
+
+
+def _brackets(vals: DataFrame, groups: list[str], probs: dict[str, float], accuracy: int) -> DataFrame:
+    """One row per group: bracket, target ranks and number of values below, for each quantile."""
+    margin = 2.0 / accuracy
+    bounds = [b for p in probs.values() for b in (max(p - margin, 0.0), min(p + margin, 1.0))]
+    sketch = vals.groupBy(*groups).agg(F.count("*").alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b"))
+    ends = {f"_{end}_{name}": F.col("_b")[2 * i + j] for i, name in enumerate(probs) for j, end in enumerate(("lo", "hi"))}
+    ends = materialize(sketch.select(*groups, "_n", *[column.alias(name) for name, column in ends.items()]))
+    counts = vals.join(ends, groups).groupBy(*groups).agg(
+        *[F.count_if(F.col("_v") < F.col(f"_lo_{name}")).alias(f"_below_{name}") for name in probs],
+        *[F.count_if(_inside(name)).alias(f"_held_{name}") for name in probs],
+    )
+    columns = []
+    for name, p in probs.items():
+        position, below = (F.col("_n") - 1) * F.lit(p), F.col(f"_below_{name}")
+        holds = (below <= F.floor(position)) & (below + F.col(f"_held_{name}") > F.ceil(position))
+        columns += [
+            position.alias(f"_pos_{name}"),
+            F.when(holds, F.col(f"_lo_{name}")).alias(f"_lo_{name}"),
+            F.when(holds, F.col(f"_hi_{name}")).alias(f"_hi_{name}"),
+            F.when(holds, below).otherwise(0).alias(f"_below_{name}"),
+        ]
+    return materialize(ends.join(counts, groups).select(*groups, *columns))
+
+
 def exact_quantiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    probs: dict[str, float],
-    *,
-    accuracy: int = ACCURACY,
-    few_groups: bool | str = False,
+    df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float], *, accuracy: int = ACCURACY
 ) -> DataFrame:
     """Several exact quantiles per group, one column per entry of ``probs`` (name -> p).
 
-    All quantiles share one sketch pass, one counting pass and one window: the
-    rank of a value inside each bracket is a running count of that bracket's
-    rows in value order. Pass ``few_groups=True`` when the number of groups is
-    fixed by construction (e.g. one per measure): the one-row-per-group bracket
-    table is then broadcast, so the values are never shuffled by group. With
-    ``"auto"`` the bracket table is checkpointed and broadcast only if its row
-    count is within :data:`linewise.session.BROADCAST_ROW_LIMIT`.
+    ``df`` is read three times; hand in a stored table. Groups without a present
+    value, or with a NULL key, are absent from the result.
     """
     groups = list(groups)
-    names = list(probs)
     vals = df.where(present(value)).select(*groups, F.col(value).alias("_v"))
-    margin = 2.0 / accuracy
-    bounds = []
-    for n in names:
-        bounds += [max(probs[n] - margin, 0.0), min(probs[n] + margin, 1.0)]
-    stats = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b")
+    brackets = _brackets(vals, groups, probs, accuracy)
+    near = F.lit(False)
+    for name in probs:
+        near = near | _inside(name)
+    distinct = vals.join(brackets, groups).where(near).groupBy(*groups, "_v").agg(F.count("*").alias("_c"))
+    upward = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = distinct.join(brackets, groups).withColumns(
+        {f"_upto_{name}": F.col(f"_below_{name}") + F.sum(F.when(_inside(name), F.col("_c")).otherwise(0)).over(upward) for name in probs}
     )
-    cols = []
-    for i, n in enumerate(names):
-        pos = (F.col("_n") - 1) * F.lit(probs[n])
-        cols += [
-            F.col("_b")[2 * i].alias(f"_lo_{n}"),
-            F.col("_b")[2 * i + 1].alias(f"_hi_{n}"),
-            pos.alias(f"_pos_{n}"),
-            F.floor(pos).alias(f"_k0_{n}"),
-            F.ceil(pos).alias(f"_k1_{n}"),
-        ]
-    stats = stats.select(*groups, *cols)
-    if few_groups == "auto":
-        stats = materialize(stats)
-        few_groups = fits_broadcast(stats)
-    if few_groups:
-        stats = F.broadcast(stats)
-    tagged = vals.join(stats, groups)
-
-    def inside(n):
-        return F.col("_v").between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))
-
-    counts = tagged.groupBy(*groups).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo_{n}")).alias(f"_below_{n}") for n in names],
-        *[F.count_if(inside(n)).alias(f"_inside_{n}") for n in names],
-    )
-    ok = F.lit(True)
-    for n in names:
-        ok = ok & (F.col(f"_below_{n}") <= F.col(f"_k0_{n}")) & (
-            F.col(f"_below_{n}") + F.col(f"_inside_{n}") >= F.col(f"_k1_{n}") + 1
-        )
-    checked = stats.join(counts, groups).withColumn("_ok", ok)
-    good = checked.where("_ok").select(*groups, *[f"_below_{n}" for n in names])
-    good = F.broadcast(good) if few_groups else good
-    any_band = F.lit(False)
-    for n in names:
-        any_band = any_band | inside(n)
-    band = tagged.where(any_band).join(good, groups)
-    w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    band = band.withColumns(
-        {f"_r_{n}": F.col(f"_below_{n}") + F.count(F.when(inside(n), 1)).over(w) - 1 for n in names}
-    )
-    aggs = []
-    for n in names:
-        hit0 = inside(n) & (F.col(f"_r_{n}") == F.col(f"_k0_{n}"))
-        hit1 = inside(n) & (F.col(f"_r_{n}") == F.col(f"_k1_{n}"))
-        aggs += [
-            F.min(F.when(hit0, F.col("_v"))).alias(f"_v0_{n}"),
-            F.min(F.when(hit1, F.col("_v"))).alias(f"_v1_{n}"),
-            F.first(f"_pos_{n}").alias(f"_pos_{n}"),
-            F.first(f"_k0_{n}").alias(f"_k0_{n}"),
-            F.first(f"_k1_{n}").alias(f"_k1_{n}"),
-        ]
-    picked = band.groupBy(*groups).agg(*aggs)
-
-    def interpolate(n):
-        v0, v1 = F.col(f"_v0_{n}"), F.col(f"_v1_{n}")
-        k0, k1, pos = F.col(f"_k0_{n}"), F.col(f"_k1_{n}"), F.col(f"_pos_{n}")
-        return F.when(k0 == k1, v0).otherwise((k1 - pos) * v0 + (pos - k0) * v1)
-
-    selected = picked.select(*groups, *[interpolate(n).alias(n) for n in names])
-    failed = checked.where(~F.col("_ok")).select(*groups)
-    failed = F.broadcast(failed) if few_groups else failed
-    fallback = vals.join(failed, groups, "left_semi").groupBy(*groups).agg(
-        *[F.percentile("_v", probs[n]).alias(n) for n in names]
-    )
-    return selected.unionByName(fallback)
+
+    def at(name: str, rank: Column) -> Column:
+        upto = F.col(f"_upto_{name}")
+        return F.max(F.when(_inside(name) & (rank < upto) & (rank >= upto - F.col("_c")), F.col("_v")))
+
+    quantiles = []
+    for name in probs:
+        position = F.col(f"_pos_{name}")
+        share = F.max(position - F.floor(position))
+        low, high = at(name, F.floor(position)), at(name, F.ceil(position))
+        quantiles.append(F.when(share == 0, low).otherwise((1 - share) * low + share * high).alias(name))
+    return ranked.groupBy(*groups).agg(*quantiles)
 
 
 def exact_quantile(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    p: float,
-    *,
-    out: str = "quantile",
-    accuracy: int = ACCURACY,
-    few_groups: bool | str = False,
+    df: DataFrame, groups: Sequence[str], value: str, p: float, *, out: str = "quantile", accuracy: int = ACCURACY
 ) -> DataFrame:
-    """Per group of ``groups``: the exact ``p`` quantile (linear interpolation) of present ``value`` s.
-
-    Groups without a present value are absent from the result.
-    """
-    return exact_quantiles(df, groups, value, {out: p}, accuracy=accuracy, few_groups=few_groups)
+    """Per group of ``groups``: the exact ``p`` quantile of present ``value`` s, in column ``out``."""
+    return exact_quantiles(df, groups, value, {out: p}, accuracy=accuracy)

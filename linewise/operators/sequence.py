@@ -2,11 +2,10 @@
 
 A plain ``Window.partitionBy("line_id")`` puts every reading of a line into one
 task, so a busy line becomes a straggler (or an out-of-memory error) at scale.
-These operators split each entity's sequence into buckets (by default calendar
-days), run the window inside each ``(entity, bucket)`` partition, and carry the
-state across bucket boundaries through a small per-bucket summary table that has
-one row per entity and bucket. The per-bucket work is bounded by how fast a line
-produces data, not by how much history the table holds.
+These operators split each entity's sequence into buckets (blocks of about equal
+row count, see :func:`split_by_rows`), run the window inside each ``(entity, bucket)``
+partition, and carry the state across bucket boundaries through a small summary table
+that has one row per entity and bucket.
 """
 
 from __future__ import annotations
@@ -16,26 +15,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewise.functions import epoch_micros
+from linewise.session import materialize
+
 BUCKET = "_bucket"
+# Rows of one entity that a task orders at once.
+BLOCK_ROWS = 1 << 20
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str, *, count_col: str | None = None) -> DataFrame:
     """Keep, per ``keys`` (NULL equal to NULL), the row with the smallest ``order``.
 
-    ``order`` must be unique (an arrival sequence). The smallest ``order`` per key
-    is found with a hash aggregate, which combines map-side, so a key repeated
-    millions of times never lands whole in one task; the winners are then picked
-    out with a semi join on the unique ``order`` column.
-    If ``count_col`` is given, the table-wide number of removed rows is added.
+    ``order`` must be unique (an arrival sequence). One aggregation finds the first row
+    and the number of rows of each key; it combines map-side, so a key repeated millions
+    of times never lands whole in one task. If ``count_col`` is given, the result is
+    written to the shared folder and the table-wide number of removed rows is added.
     """
-    winners = df.groupBy(*keys).agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    kept = df.join(winners.select(F.col("_first").alias(order)), on=order, how="left_semi")
+    firsts = df.groupBy(*keys).agg(F.min_by(F.struct(*df.columns), order).alias("_row"), F.count("*").alias("_n"))
     if count_col is None:
-        return kept
-    # Removed rows = all rows minus one per key, from the per-key counts (no second scan).
-    removed = winners.agg((F.sum("_n") - F.count(F.lit(1))).alias(count_col))
-    removed = removed.select(F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col))
-    return kept.crossJoin(F.broadcast(removed))
+        return firsts.select("_row.*")
+    kept = materialize(firsts.select("_row.*", "_n"))
+    removed = kept.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias(count_col))
+    return kept.drop("_n").crossJoin(F.broadcast(removed))
+
+
+def split_by_rows(df: DataFrame, keys: Sequence[str], time: str, out: str, *, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``out``: the number of the row's block, counted along ``time`` within ``keys``.
+
+    Blocks are runs of whole minutes that begin at a multiple of ``block_rows`` rows, so
+    a busy entity has more of them, and none holds more than ``block_rows`` rows and one
+    minute's. Rows with a NULL key or time get NULL. ``df`` is read twice.
+    """
+    def unit(seconds: int) -> Column:
+        return F.floor(epoch_micros(time) / F.lit(seconds * 1_000_000))
+
+    minutes = df.where(_keys_present([*keys, time])).groupBy(*keys, unit(60).alias("_minute"), unit(3600).alias("_hour"))
+    earlier = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    minutes = minutes.agg(F.count("*").alias("_rows")).withColumn("_block", F.floor(before / F.lit(block_rows)))
+    starts = minutes.groupBy(*keys, "_hour", "_block").agg(F.min("_minute").alias("_start"))
+    # At most sixty blocks begin in an hour, mostly there is one.
+    hours = starts.groupBy(*keys, "_hour").agg(F.sort_array(F.collect_list(F.struct("_start", "_block"))).alias("_starts"))
+    joined = df.withColumn("_hour", unit(3600)).join(materialize(hours), [*keys, "_hour"], "left")
+    begun = F.filter("_starts", lambda s: s["_start"] <= unit(60))
+    block = F.when(F.size("_starts") == 1, F.col("_starts")[0]["_block"]).otherwise(F.element_at(begun, -1)["_block"])
+    return joined.select(*df.columns, block.alias(out))
 
 
 def _keys_present(keys: Sequence[str]) -> Column:
@@ -60,7 +84,7 @@ def forward_fill(
     Rows are windowed inside ``(keys, bucket)``; the value carried into a bucket
     is the last non-null value of all earlier buckets of the entity, taken from
     a per-bucket summary. ``bucket`` must be non-decreasing along ``order``.
-    Rows with a NULL key get NULL fills. ``fallback`` (``keys`` plus
+    Rows with a NULL key get NULL fills, and rows with a NULL bucket hand nothing on. ``fallback`` (``keys`` plus
     ``_fallback_<col>`` columns, one row per entity) supplies a value where
     nothing precedes; it is attached to the small per-bucket table, so the big
     side is joined once, on the partitioning its window already has.
@@ -69,7 +93,7 @@ def forward_fill(
     data = df.withColumn(BUCKET, bucket)
     # Per bucket: the last non-null value of each column (ordered by ``order``).
     ordering = F.struct(*[F.col(o) for o in order])
-    summary = data.where(_keys_present(keys)).groupBy(*keys, BUCKET).agg(
+    summary = data.where(_keys_present([*keys, BUCKET])).groupBy(*keys, BUCKET).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"_last_{c}") for c in cols]
     )
     carry_w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

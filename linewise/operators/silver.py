@@ -1,8 +1,7 @@
 """Silver cleaners: parse, deduplicate, flag and impute each raw feed.
 
 Silver keeps invalid rows and marks them with ``_``-prefixed boolean flags; only
-the sensor feed loses rows (repeated readings). Every cleaner is a lazy
-``DataFrame -> DataFrame`` transform.
+the sensor feed loses rows (repeated readings).
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 
 from linewise import config
 from linewise.functions import add_calendar, flag, in_labels, in_range, positive, shift_of, without_nan
-from linewise.operators.sequence import first_per_key, forward_fill
-from linewise.session import BROADCAST_ROW_LIMIT, fits_broadcast, materialize
+from linewise.operators.quantiles import exact_quantile
+from linewise.operators.sequence import BLOCK_ROWS, first_per_key, forward_fill, split_by_rows
+from linewise.session import materialize
 
 SENSOR_KEY = ["timestamp", "line_id"]
 
@@ -45,39 +45,30 @@ def sensor_flags(df: DataFrame, ranges: Mapping[str, tuple[float, float]] = conf
     return df.withColumn("_is_valid", valid)
 
 
-def line_medians(df: DataFrame, measures=config.MEASURES, *, few_lines: bool | str = "auto") -> DataFrame:
+def line_medians(df: DataFrame, measures=config.MEASURES) -> DataFrame:
     """Exact median of each measure's present values per line (NULL when none).
 
     Only lines that start with a gap need it; callers semi-join first. The
     median is found by distributed selection (:mod:`linewise.operators.quantiles`),
-    so a line's values are never gathered in one task. ``few_lines`` says
-    whether the per-line tables may be broadcast (``"auto"`` counts them).
+    so a line's values are never gathered in one task.
     """
-    from linewise.operators.quantiles import exact_quantile
-
     keyed = df.where(F.col("line_id").isNotNull())
     long = keyed.select("line_id", *measures).unpivot(["line_id"], list(measures), "measure", "value")
-    med = exact_quantile(long, ["line_id", "measure"], "value", 0.5, out="median", few_groups=few_lines)
+    med = exact_quantile(long, ["line_id", "measure"], "value", 0.5, out="median")
     return med.groupBy("line_id").agg(
         *[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"_median_{m}") for m in measures]
     )
 
 
-def impute_measures(
-    df: DataFrame,
-    measures=config.MEASURES,
-    *,
-    bucket=None,
-) -> DataFrame:
+def impute_measures(df: DataFrame, measures=config.MEASURES, *, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Fill missing measures per line in timestamp order.
 
     A missing value (NULL; NaN must already be NULL) takes the line's last earlier
     present value, with no gap limit and regardless of range; values missing before
     a line's first present value take the exact median of that line's present
     values; an all-missing line stays NULL. Rows with a NULL timestamp or line are
-    left as they are.
+    left as they are. ``df`` is read several times; hand in a stored table.
     """
-    bucket = F.to_date("timestamp") if bucket is None else bucket
     # A line needs a median when some measure has no present value at its first reading.
     keyed_rows = df.where(F.col("line_id").isNotNull() & F.col("timestamp").isNotNull())
     stats = keyed_rows.groupBy("line_id").agg(
@@ -87,20 +78,16 @@ def impute_measures(
     leading_gap = F.lit(False)
     for m in measures:
         leading_gap = leading_gap | F.col(f"_p_{m}").isNull() | (F.col(f"_p_{m}") > F.col("_t0"))
-    # One row per line that starts with a gap: broadcast after a size check. The
-    # median brackets have one row per such line and measure, so the same count
-    # decides whether they are broadcast too.
     needy = materialize(stats.where(leading_gap).select("line_id"))
-    small = fits_broadcast(needy, BROADCAST_ROW_LIMIT // max(len(measures), 1))
-    needy = F.broadcast(needy) if small else needy
-    medians = line_medians(df.join(needy, "line_id", "left_semi"), measures, few_lines=small).select(
+    medians = line_medians(df.join(needy, "line_id", "left_semi"), measures).select(
         "line_id", *[F.col(f"_median_{m}").alias(f"_fallback_{m}") for m in measures]
     )
-    filled = forward_fill(df, ["line_id"], ["timestamp"], bucket, measures, fallback=medians)
+    blocks = split_by_rows(df, ["line_id"], "timestamp", "_block", block_rows=block_rows)
+    filled = forward_fill(blocks, ["line_id"], ["timestamp"], F.col("_block"), measures, fallback=medians)
     keyed = F.col("line_id").isNotNull() & F.col("timestamp").isNotNull()
     return filled.withColumns(
         {m: F.when(keyed, F.coalesce(F.col(m), F.col(f"{m}_ffill"))).otherwise(F.col(m)) for m in measures}
-    ).drop(*[f"{m}_ffill" for m in measures])
+    ).drop("_block", *[f"{m}_ffill" for m in measures])
 
 
 SENSOR_SILVER_COLUMNS = [
@@ -114,9 +101,7 @@ def clean_sensor(raw: DataFrame) -> DataFrame:
     """Silver sensor table: dedup, flag (before filling), impute per line, add calendar columns."""
     kept = dedup_keep_first(raw, count_col="_duplicate_dropped")
     kept = kept.withColumns({m: without_nan(m) for m in config.MEASURES})
-    # The flagged rows feed the fill window, its carry summary and the median check.
-    flagged = materialize(sensor_flags(kept))
-    filled = impute_measures(flagged)
+    filled = impute_measures(sensor_flags(kept))
     out = filled.withColumns(
         {
             "date": F.to_date("timestamp"),

@@ -3,8 +3,8 @@
 As-of joins are computed without an inequality join: the event rows (state
 periods, work orders) are tagged and unioned with the readings, and the latest
 event at or before each reading is carried forward in time order with
-:func:`linewise.operators.sequence.forward_fill`, bucketed by (line, day) so a
-busy line is spread over many tasks.
+:func:`linewise.operators.sequence.forward_fill`, in blocks of about
+equal row count, so a busy line is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from linewise import config
 from linewise.functions import epoch_micros, minute_floor, present, r, seconds_between
-from linewise.operators.sequence import first_per_key, forward_fill, previous_row, running_max_before
+from linewise.operators.sequence import first_per_key, forward_fill, previous_row, running_max_before, split_by_rows
+from linewise.session import materialize
 
 DEFAULT_STATE = "Idle"
 
@@ -66,11 +67,23 @@ def _as_of(
     union = reads
     for p in parts:
         union = union.unionByName(p)
-    filled = forward_fill(union, ["line_id"], ["_t", "_kind", "_seq"], F.to_date("_t"), kinds, suffix="_asof")
+    blocks = split_by_rows(materialize(union), ["line_id"], "_t", "_block")
+    filled = forward_fill(blocks, ["line_id"], ["_t", "_kind", "_seq"], F.col("_block"), kinds, suffix="_asof")
     out = filled.where(F.col("_kind") == len(kinds))
     return out.select(*reading_cols, *[F.col(f"{k}_asof").alias(k) for k in kinds])
 
 
+def _with_logged_state(readings: DataFrame, states: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the readings and ``_state``, the line's latest state period starting at or before."""
+    periods = states.select(
+        "line_id",
+        F.col("event_timestamp").alias("_t"),
+        F.col("ingest_seq").alias("_seq"),
+        F.struct("event_id", "machine_state").alias("_payload"),
+    )
+    return _as_of(readings, {"_state": periods}, reading_cols=columns)
+
+
 def asof_state_join(readings: DataFrame, states: DataFrame, default_state: str = DEFAULT_STATE) -> DataFrame:
     """Attach to each reading the line's latest state period starting at or before it.
 
@@ -78,13 +91,7 @@ def asof_state_join(readings: DataFrame, states: DataFrame, default_state: str =
     there is no tolerance. Without a match (or with a NULL matched state) the state
     is ``default_state``.
     """
-    ev = states.select(
-        "line_id",
-        F.col("event_timestamp").alias("_t"),
-        F.col("ingest_seq").alias("_seq"),
-        F.struct("event_id", "machine_state").alias("_payload"),
-    )
-    matched = _as_of(readings, {"_state": ev}, reading_cols=["ingest_seq", "line_id", "timestamp"])
+    matched = _with_logged_state(readings, states, ["ingest_seq", "line_id", "timestamp"])
     return matched.select(
         "ingest_seq",
         "line_id",
@@ -96,11 +103,10 @@ def asof_state_join(readings: DataFrame, states: DataFrame, default_state: str =
 
 def sensor_state_mismatch(readings: DataFrame, states: DataFrame) -> DataFrame:
     """Per line: how often the state reported with a reading differs from the state log."""
-    first = first_arriving(readings)
-    logged = asof_state_join(first, states).select("ingest_seq", "asof_state")
-    joined = first.select("ingest_seq", "line_id", "machine_state").join(logged, "ingest_seq")
-    differs = ~F.coalesce(F.col("machine_state") == F.col("asof_state"), F.lit(False))
-    agg = joined.groupBy("line_id").agg(
+    matched = _with_logged_state(first_arriving(readings), states, ["line_id", "machine_state"])
+    logged = F.coalesce(F.col("_state.machine_state"), F.lit(DEFAULT_STATE))
+    differs = ~F.coalesce(F.col("machine_state") == logged, F.lit(False))
+    agg = matched.groupBy("line_id").agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(differs).cast("long").alias("mismatches")
     )
     return agg.withColumn("mismatch_pct", r(F.col("mismatches") / F.col("readings") * 100.0, 2))
@@ -164,15 +170,16 @@ def state_intervals(readings: DataFrame) -> DataFrame:
     where the next starts, the last at the line's last reading.
     """
     first = first_arriving(readings).where(F.col("machine_state").isNotNull())
-    base = first.select("line_id", "timestamp", "machine_state")
-    prev = previous_row(base, ["line_id"], ["timestamp"], F.to_date("timestamp"), ["machine_state"])
+    base = materialize(first.select("line_id", "timestamp", "machine_state"))
+    blocks = split_by_rows(base, ["line_id"], "timestamp", "_block")
+    prev = previous_row(blocks, ["line_id"], ["timestamp"], F.col("_block"), ["machine_state"])
     starts = prev.withColumn(
         "_start", F.when(
             F.col("_prev_machine_state").isNull() | (F.col("_prev_machine_state") != F.col("machine_state")),
             F.col("timestamp"),
         )
     )
-    tagged = forward_fill(starts, ["line_id"], ["timestamp"], F.to_date("timestamp"), ["_start"], suffix="_at")
+    tagged = forward_fill(starts, ["line_id"], ["timestamp"], F.col("_block"), ["_start"], suffix="_at")
     periods = tagged.groupBy("line_id", F.col("_start_at").alias("start_time")).agg(
         F.first("machine_state").alias("machine_state"),
         F.count(F.lit(1)).alias("readings"),

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linewise import config
 from linewise.operators import quality, reports, silver
 from linewise.plans import inputs
 from linewise.plans.publish import publish
@@ -42,7 +43,7 @@ def scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The quality_scores gold table, published (replacing nothing: each run has its own folder)."""
+    """The quality_scores gold table, published in place of the one before."""
     return publish(spark, scores(spark, root), "gold", "quality_scores")
 
 
@@ -79,7 +80,8 @@ def iqr_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def outlier_alerts(spark: SparkSession, root: str) -> DataFrame:
     # The silver rows feed both the fences and the alert scan.
-    sensor = materialize(inputs.silver_of(spark, root, "sensor"))
+    silver_rows = inputs.silver_of(spark, root, "sensor")
+    sensor = materialize(silver_rows.select("ingest_seq", "line_id", "timestamp", *config.MEASURES))
     return quality.outlier_alerts(sensor, quality.iqr_fences(sensor))
 
 

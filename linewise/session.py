@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,26 +38,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/linewise/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return the written copy.
 
-    Use where one intermediate feeds several branches of a plan (a window, its
-    carry summary, per-line statistics): they then read the checkpoint instead
-    of recomputing the shuffles that produced it, and a lost executor does not
-    force recomputation from the raw scan.
+    Use where one intermediate feeds several branches of a plan: each then reads the
+    columns it needs, a lost executor does not force recomputation from the raw scan,
+    and joins know the table's size. Select the needed columns before.
     """
-    context = df.sparkSession.sparkContext
-    folder = shared_dir(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
-# Largest table broadcast after a row count; above it, joins shuffle both sides.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def fits_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (the count stops at ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
+    path = f"{new_run_dir(df.sparkSession, 'intermediate')}/part"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
