@@ -2,7 +2,8 @@
 
 Layers hand over through files: silver reads the written bronze tables and gold
 reads the written silver tables, so each layer's windows and shuffles run once.
-Every run writes into its own folder under the shared folder.
+Every run writes into its own folder under the shared folder and then takes the place of
+the run before: :func:`linewise.plans.publish.current_table` reads the newest tables.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from linewise import config
 from linewise.operators import bronze as bronze_ops
 from linewise.operators import gold, silver
 from linewise.plans import inputs
+from linewise.plans.publish import announce
 from linewise.session import new_run_dir
 from linewise.sources.layers import count_rows, read_csv, read_table, write_csv, write_table
 from linewise.sources.raw import read_feeds
@@ -40,6 +42,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _announce(layer: str, tables: Mapping[str, DataFrame], paths: Mapping[str, str]) -> None:
+    for df in list(tables.values())[:1]:
+        announce(df.sparkSession, {f"{layer}/{name}": path for name, path in paths.items()})
+
+
 def write_bronze(feeds: Mapping[str, DataFrame], out_dir: str, loaded_at) -> dict[str, str]:
     """Write one bronze table per feed; returns the table paths by domain."""
     paths = {}
@@ -47,6 +54,7 @@ def write_bronze(feeds: Mapping[str, DataFrame], out_dir: str, loaded_at) -> dic
         path = f"{out_dir}/bronze/{domain}"
         write_table(bronze_ops.to_bronze(raw, config.FEEDS[domain], loaded_at), path)
         paths[domain] = path
+    _announce("bronze", feeds, paths)
     return paths
 
 
@@ -57,6 +65,7 @@ def write_silver(silver_tables: Mapping[str, DataFrame], out_dir: str) -> dict[s
         path = f"{out_dir}/silver/{domain}"
         write_table(df, path, partition_by=PARTITIONS.get(domain, ()))
         paths[domain] = path
+    _announce("silver", silver_tables, paths)
     return paths
 
 
@@ -66,6 +75,7 @@ def write_gold(gold_tables: Mapping[str, DataFrame], out_dir: str) -> dict[str,
         path = f"{out_dir}/gold/{name}"
         write_table(df, path)
         paths[name] = path
+    _announce("gold", gold_tables, paths)
     return paths
 
 
@@ -155,14 +165,18 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_gold_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Export each gold table as a header CSV folder; returns the data rows read back per table."""
+    """Export each gold table as a header CSV folder; returns the data rows read back per table.
+
+    The log of published tables names each export's folder as ``csv/<table>``.
+    """
     out_dir = new_run_dir(spark, "export")
     paths = _gold_from_root(spark, root, out_dir)
-    frames = []
+    frames, exports = [], {}
     for name, path in paths.items():
         table = read_table(spark, path)
-        csv_path = f"{out_dir}/csv/{name}"
+        csv_path = exports[f"csv/{name}"] = f"{out_dir}/csv/{name}"
         write_csv(table, csv_path)
         back = read_csv(spark, csv_path, table.schema)
         frames.append(back.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    announce(spark, exports)
     return _union(frames)

@@ -48,7 +48,6 @@ def impute_ffill_median(spark: SparkSession, root: str) -> DataFrame:
 
     from linewise import config
     from linewise.functions import without_nan
-    from linewise.session import materialize
 
     kept = silver.dedup_keep_first(inputs.raw(spark, root, "sensor"))
     kept = kept.withColumns({m: without_nan(m) for m in config.MEASURES})
@@ -86,7 +85,7 @@ def reliability_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_kpis_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily inspection KPIs per line, published as gold ``quality_kpis``."""
-    return publish(spark, inputs.quality_daily(spark, root), "gold", "quality_kpis")
+    return publish(spark, inputs.quality_daily(spark, root), "gold", "quality_kpis_daily")
 
 
 def maintenance_summary(spark: SparkSession, root: str) -> DataFrame:

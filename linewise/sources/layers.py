@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# Strict reading of header CSV: quotes are doubled, text may hold line breaks, a wrong
+# header, a row of the wrong length or a value that does not fit fails the job. Values are
+# checked in the columns that a query uses.
+CSV_READ = {
+    "header": True, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False,
+    "nullValue": "", "escape": '"', "multiLine": True, "lineSep": "\n",
+}
+
 
 def write_table(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write ``df`` as a Parquet table, replacing what is at ``path`` by default."""
@@ -56,6 +64,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )
@@ -65,10 +74,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV folder written by :func:`write_csv` with the table's schema."""
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .options(**CSV_READ)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from linewise import config
+from linewise.sources.layers import CSV_READ
 from linewise.sources.schemas import RAW_SCHEMAS
 
 
@@ -68,12 +69,24 @@ def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def read_feed_csv(spark: SparkSession, path: str, domain: str) -> DataFrame:
-    """Read a header CSV export of a feed; a wrong header or unparsable value fails the job."""
-    return (
-        spark.read.schema(RAW_SCHEMAS[domain])
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("nanValue", "NaN")
-        .csv(path)
-    )
+    """Read a header CSV export of a feed; a wrong header or unparsable value fails the job.
+
+    Names and their order must be the declared ones. Empty text reads as NULL.
+    """
+    declared = RAW_SCHEMAS[domain]
+    header = spark.read.options(**CSV_READ).csv(path).columns
+    if header != declared.names:
+        raise SchemaMismatch(f"{path}: the header is {header}, expected {declared.names}")
+    return spark.read.schema(declared).options(**CSV_READ).csv(path)
+
+
+def read_feeds_csv(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All feeds with a CSV export ``<table>.csv`` under ``root``, keyed by domain."""
+    feeds = {}
+    for domain, table in config.FEEDS.items():
+        try:
+            feeds[domain] = read_feed_csv(spark, f"{root.rstrip('/')}/{table}.csv", domain)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+    return feeds
