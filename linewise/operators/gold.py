@@ -98,6 +98,60 @@ def oee_daily(
     ).withColumn("oee", r(F.col("availability") * F.col("performance") * F.col("quality"), 4))
 
 
+# Shifts cut each day at these hours; the night has a piece at either end of the day.
+SHIFT_HOURS = [("Night", 0, 6), ("Day", 6, 14), ("Evening", 14, 22), ("Night", 22, 24)]
+
+
+def shift_minutes(states: DataFrame) -> DataFrame:
+    """Running and unplanned minutes per line, date and shift, from closed valid periods cut at shift boundaries.
+
+    Lengths come from the two times, not from the stored duration. A period is first cut
+    into days, then each day into shifts, so pieces add up to the whole period.
+    """
+    start, end = F.col("event_timestamp"), F.col("end_timestamp")
+    closed = states.where(F.col("_is_valid") & F.col("line_id").isNotNull() & (end > start))
+    days = closed.select(
+        "line_id", "machine_state", start, end, F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("date")
+    )
+    shifts = F.array(*[
+        F.struct(F.lit(name).alias("shift"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for name, lo, hi in SHIFT_HOURS
+    ])
+    cut = days.select("*", F.inline(shifts))
+    midnight = F.col("date").cast("timestamp_ntz")
+    piece_start = F.greatest(start, midnight + F.make_dt_interval(hours=F.col("lo")))
+    piece_end = F.least(end, midnight + F.make_dt_interval(hours=F.col("hi")))
+    pieces = cut.withColumn("_us", F.timestamp_diff("MICROSECOND", piece_start, piece_end)).where("_us > 0")
+
+    def minutes(state: str):
+        return F.coalesce(F.sum(F.when(F.col("machine_state") == state, F.col("_us"))), F.lit(0)) / F.lit(60e6)
+
+    return pieces.groupBy("line_id", "date", "shift").agg(
+        minutes(config.RUNNING).alias("run_min"), minutes(config.UNPLANNED).alias("unplanned_min")
+    )
+
+
+def oee_by_shift(
+    states: DataFrame,
+    sensor: DataFrame,
+    ideal: float = config.IDEAL_THROUGHPUT,
+    quality_factor: float = config.OEE_QUALITY_FACTOR,
+) -> DataFrame:
+    """OEE per line, date and shift with any part of a state period; nothing is rounded.
+
+    Availability is 1 without running or unplanned time, performance 0 without readings.
+    """
+    speed = sensor.where(F.col("machine_state") == config.RUNNING).groupBy("line_id", "date", "shift").agg(
+        F.least(F.avg("throughput_units_hr") / F.lit(ideal), F.lit(1.0)).alias("performance")
+    )
+    total = F.col("run_min") + F.col("unplanned_min")
+    return shift_minutes(states).join(speed, ["line_id", "date", "shift"], "left").select(
+        "line_id", "date", "shift", "run_min", "unplanned_min",
+        F.when(total > 0, F.col("run_min") / total).otherwise(F.lit(1.0)).alias("availability"),
+        F.coalesce("performance", F.lit(0.0)).alias("performance"),
+        F.lit(quality_factor).alias("quality"),
+    ).withColumn("oee", F.col("availability") * F.col("performance") * F.col("quality"))
+
+
 def reliability_kpis(states: DataFrame, *, valid_only: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """Per line: failures, running and repair hours, MTBF, MTTR and availability.
 

@@ -28,7 +28,7 @@ def first_arriving(raw: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["timestamp", "line_id"], "ingest_seq")
 
 
-def _as_of(
+def as_of(
     readings: DataFrame,
     events: dict[str, DataFrame],
     *,
@@ -81,7 +81,7 @@ def _with_logged_state(readings: DataFrame, states: DataFrame, columns: Sequence
         F.col("ingest_seq").alias("_seq"),
         F.struct("event_id", "machine_state").alias("_payload"),
     )
-    return _as_of(readings, {"_state": periods}, reading_cols=columns)
+    return as_of(readings, {"_state": periods}, reading_cols=columns)
 
 
 def asof_state_join(readings: DataFrame, states: DataFrame, default_state: str = DEFAULT_STATE) -> DataFrame:
@@ -128,7 +128,7 @@ def time_since_failure(readings: DataFrame, states: DataFrame, maintenance: Data
         F.col("ingest_seq").alias("_seq"),
         F.struct(F.col("start_timestamp").alias("t")).alias("_payload"),
     )
-    matched = _as_of(first, {"_stop": stops, "_order": orders}, reading_cols=["line_id", "timestamp"])
+    matched = as_of(first, {"_stop": stops, "_order": orders}, reading_cols=["line_id", "timestamp"])
     return matched.select(
         "line_id",
         "timestamp",

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from linewise.functions import ntz_literal
 from linewise.operators.changes import changed_rows, merge_latest
 from linewise.plans import inputs
+from linewise.plans.publish import publish
 from linewise.session import new_run_dir
 from linewise.sources import snapshots
 from linewise.sources.layers import read_table
 
-# The sensor load boundary used by the change-detection query.
+# Readings received before this time are the first load, the others the second.
 LOAD_BOUNDARY = dt.datetime(2026, 1, 1)
 
 
@@ -88,3 +89,20 @@ def load_change_detection(spark: SparkSession, root: str) -> DataFrame:
     raw = inputs.raw(spark, root, "sensor")
     boundary = ntz_literal(LOAD_BOUNDARY)
     return changed_rows(raw.where(F.col("received_at") < boundary), raw.where(F.col("received_at") >= boundary))
+
+
+def gold_late_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish daily OEE of the first load, refresh it with all readings, and show what changed.
+
+    A late reading can restate any later day of its line through filled values, so the
+    refresh builds the table anew and takes the place of the published one as a whole.
+    Refreshing again gives the same rows.
+    """
+    readings, states = inputs.raw(spark, root, "sensor"), inputs.raw(spark, root, "machine_state")
+    early = readings.where(F.col("received_at") < ntz_literal(LOAD_BOUNDARY))
+    first = publish(spark, inputs.oee_of(early, states), "gold", "oee_daily")
+    refreshed = publish(spark, inputs.oee_of(readings, states), "gold", "oee_daily")
+    before = first.select("line_id", "date", F.col("performance").alias("first_performance"), F.col("oee").alias("first_oee"))
+    return before.join(refreshed, ["line_id", "date"]).select(
+        "line_id", "date", "first_performance", "first_oee", "performance", "oee"
+    )

@@ -33,9 +33,14 @@ def throughput(spark: SparkSession, root: str) -> DataFrame:
 
 
 def oee(spark: SparkSession, root: str) -> DataFrame:
+    return oee_of(raw(spark, root, "sensor"), raw(spark, root, "machine_state"))
+
+
+def oee_of(readings: DataFrame, states: DataFrame) -> DataFrame:
+    """Daily OEE from raw readings and raw state periods."""
     return gold.oee_daily(
-        gold.daily_availability(silver_of(spark, root, "machine_state")),
-        gold.daily_performance(throughput(spark, root)),
+        gold.daily_availability(silver.clean_machine_states(states)),
+        gold.daily_performance(silver.clean_throughput(readings)),
     )
 
 

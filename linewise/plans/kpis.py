@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewise.operators import gold, reports, silver
+from linewise.operators import failures, gold, reports, silver
 from linewise.plans import inputs
 from linewise.plans.publish import publish
 
@@ -78,6 +78,27 @@ def oee_daily(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, inputs.oee(spark, root), "gold", "oee_daily")
 
 
+def oee_by_shift(spark: SparkSession, root: str) -> DataFrame:
+    """OEE per line, day and shift, with state periods cut where shifts change."""
+    return gold.oee_by_shift(inputs.silver_of(spark, root, "machine_state"), inputs.throughput(spark, root))
+
+
+def failure_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Repair and response hours per corrective or emergency work order."""
+    return failures.failure_repairs(
+        inputs.silver_of(spark, root, "maintenance"), inputs.silver_of(spark, root, "machine_state")
+    )
+
+
+def failure_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Features per line and day for predicting failures, published as gold ``failure_features``."""
+    features = failures.failure_features(
+        inputs.raw(spark, root, "sensor"),
+        *[inputs.silver_of(spark, root, domain) for domain in ("machine_state", "maintenance", "quality")],
+    )
+    return publish(spark, features, "gold", "failure_features")
+
+
 def reliability_kpis(spark: SparkSession, root: str) -> DataFrame:
     """MTBF, MTTR and availability per line, published as gold ``reliability_kpis``."""
     return publish(spark, inputs.reliability(spark, root), "gold", "reliability_kpis")

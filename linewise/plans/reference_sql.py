@@ -683,6 +683,71 @@ SELECT line_id, "timestamp", epoch_us("timestamp" - stop_t) / 1e6 / 3600 AS hour
     epoch_us("timestamp" - order_t) / 1e6 / 86400 AS days_since_corrective
 FROM b"""
 
+FAILURE_REPAIRS = _with(STATES_SILVER_CTES, MAINT_SILVER_CTES) + """
+, orders AS (
+    SELECT * FROM maint_silver WHERE work_order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY ingest_seq DESC) = 1
+),
+stops AS (
+    SELECT line_id, event_timestamp, min(event_id) AS event_id FROM states_silver
+    WHERE _is_valid AND machine_state = 'Unplanned Downtime' AND event_timestamp IS NOT NULL GROUP BY ALL
+)
+SELECT o.work_order_id, o.line_id, o.failure_category, s.event_id AS stop_event_id, s.event_timestamp AS stop_start,
+    epoch_us(o.start_timestamp - s.event_timestamp) / 3.6e9 AS response_hr,
+    CASE WHEN o._duration_valid THEN o.duration_hr END AS repair_hr
+FROM orders o ASOF LEFT JOIN stops s ON o.line_id = s.line_id AND o.start_timestamp >= s.event_timestamp
+WHERE o.maintenance_type IN ('Corrective', 'Emergency')"""
+
+
+def _before_midnight(value: str, table: str, where: str) -> str:
+    return f"(SELECT {value} FROM {table} x WHERE x.line_id = d.line_id AND {where})"
+
+
+_VIBRATION = "x.vibration_mm_s IS NOT NULL AND NOT isnan(x.vibration_mm_s) AND x.timestamp < d.t"
+FAILURE_FEATURE_TABLE = _with(FIRST_ARRIVING_CTES, STATES_SILVER_CTES, QUALITY_SILVER_CTES, MAINT_SILVER_CTES) + f"""
+, d AS (SELECT DISTINCT line_id, CAST("timestamp" AS DATE) AS date,
+               CAST(CAST("timestamp" AS DATE) + 1 AS TIMESTAMP) AS t FROM first_arriving)
+SELECT line_id, date, {", ".join(
+    _before_midnight(f"{fn}(x.vibration_mm_s)", "first_arriving", f"{_VIBRATION} AND x.timestamp >= d.t - INTERVAL {h} HOUR")
+    + f" AS vib_{kind}_{h}h" for h in (1, 4, 24) for kind, fn in (("mean", "avg"), ("std", "stddev_samp")))},
+    epoch_us(t - {_before_midnight("max(x.event_timestamp)", "machine_states",
+        "x.machine_state = 'Unplanned Downtime' AND x.event_timestamp < d.t")}) / 3.6e9 AS hours_since_failure,
+    epoch_us(t - {_before_midnight("max(x.start_timestamp)", "maint_silver",
+        "x.maintenance_type = 'Corrective' AND x.start_timestamp < d.t")}) / 8.64e10 AS days_since_corrective,
+    coalesce({_before_midnight("sum(x.duration_min)", "states_silver",
+        "x._is_valid AND x.machine_state = 'Running' AND x.end_timestamp <= d.t")}, 0) / 60 AS running_hours,
+    {_before_midnight("sum(x.passed) / nullif(sum(x.total_inspected), 0)", "quality_silver",
+        "x._is_valid AND x.date BETWEEN d.date - 6 AND d.date")} AS fpy_7d
+FROM d"""
+
+OEE_BY_SHIFT = _with(SENSOR_SILVER_CTES, STATES_SILVER_CTES) + """
+, hours AS (
+    SELECT line_id, machine_state, event_timestamp, end_timestamp,
+        unnest(generate_series(date_trunc('hour', event_timestamp), end_timestamp, INTERVAL 1 HOUR)) AS h
+    FROM states_silver WHERE _is_valid AND line_id IS NOT NULL AND end_timestamp > event_timestamp
+),
+pieces AS (
+    SELECT line_id, machine_state, CAST(h AS DATE) AS date,
+        CASE WHEN hour(h) BETWEEN 6 AND 13 THEN 'Day' WHEN hour(h) BETWEEN 14 AND 21 THEN 'Evening' ELSE 'Night' END AS shift,
+        epoch_us(least(end_timestamp, h + INTERVAL 1 HOUR) - greatest(event_timestamp, h)) / 6e7 AS minutes
+    FROM hours WHERE h < end_timestamp
+),
+shifts AS (
+    SELECT line_id, date, shift, coalesce(sum(minutes) FILTER (machine_state = 'Running'), 0) AS run_min,
+        coalesce(sum(minutes) FILTER (machine_state = 'Unplanned Downtime'), 0) AS unplanned_min
+    FROM pieces GROUP BY ALL
+),
+speed AS (
+    SELECT line_id, date, shift, least(avg(throughput_units_hr) / 95, 1) AS performance
+    FROM sensor_silver WHERE machine_state = 'Running' GROUP BY ALL
+),
+rated AS (
+    SELECT s.*, CASE WHEN run_min + unplanned_min > 0 THEN run_min / (run_min + unplanned_min) ELSE 1 END AS availability,
+        coalesce(performance, 0) AS performance, 0.948 AS quality
+    FROM shifts s LEFT JOIN speed USING (line_id, date, shift)
+)
+SELECT *, availability * performance * quality AS oee FROM rated"""
+
 READING_GAPS = """
 WITH g AS (
     SELECT line_id,
@@ -780,3 +845,9 @@ MEDALLION_REFRESH = _with(*_GOLD_ALL) + " " + " UNION ALL ".join(
     + [f"SELECT 'gold', '{name}', count(*), count(*) FROM {t}" for name, t in _GOLD_TABLES]
 )
 LAYER_MANIFEST = MEDALLION_REFRESH
+
+# The same statement over the first load and over all readings.
+_FIRST_LOAD = "(SELECT * FROM sensor_readings WHERE received_at < TIMESTAMP '2026-01-01')"
+GOLD_LATE_REFRESH = f"""
+SELECT line_id, date, f.performance AS first_performance, f.oee AS first_oee, a.performance, a.oee
+FROM ({OEE_DAILY.replace("FROM sensor_readings", f"FROM {_FIRST_LOAD}")}) f JOIN ({OEE_DAILY}) a USING (line_id, date)"""
