@@ -13,7 +13,7 @@ from linewise.plans import inputs
 from linewise.plans.publish import publish
 from linewise.session import new_run_dir
 from linewise.sources import snapshots
-from linewise.sources.layers import read_table
+from linewise.sources.layers import read_table_or_empty
 
 # Readings received before this time are the first load, the others the second.
 LOAD_BOUNDARY = dt.datetime(2026, 1, 1)
@@ -49,7 +49,7 @@ def bronze_append_batches(spark: SparkSession, root: str) -> DataFrame:
     first_day = tagged.agg(F.min("batch_date")).first()[0]
     append_batches(tagged.where(F.col("batch_date") == F.lit(first_day)), table_dir)
     append_batches(tagged, table_dir)
-    out = read_table(spark, table_dir)
+    out = read_table_or_empty(spark, table_dir, tagged.schema)
     return out.select("ingest_seq", "batch_date", *[c for c in raw.columns if c != "ingest_seq"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linewise.operators import anomaly, approx
 from linewise.operators.sequence import first_per_key
 from linewise.plans import inputs
-from linewise.session import new_run_dir
+from linewise.session import materialize, new_run_dir
 from linewise.sources.raw import read_feeds
 
 UNIQUE_KEYS = {
@@ -39,10 +39,15 @@ def approx_throughput_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def sensor_anomaly_model(spark: SparkSession, root: str, *, holdout_every: int = 5) -> DataFrame:
     """Train on first-arriving readings with ``ingest_seq % holdout_every != 0``, score the rest.
 
-    The fitted pipeline is saved under the shared folder before scoring.
+    The fitted pipeline is saved under the shared folder before scoring. Without rows to
+    learn from, scores are NULL.
     """
-    first = first_per_key(inputs.raw(spark, root, "sensor"), ["timestamp", "line_id"], "ingest_seq")
+    readings = inputs.raw(spark, root, "sensor").drop("received_at")
+    # Training reads its rows several times.
+    first = materialize(first_per_key(readings, ["timestamp", "line_id"], "ingest_seq"))
     held_out = (F.col("ingest_seq") % holdout_every) == 0
+    if first.where(~held_out).isEmpty():
+        return first.where(held_out).select("ingest_seq", F.lit(None).cast("double").alias("anomaly_score"))
     model = anomaly.fit_anomaly_model(first.where(~held_out))
     model.write().overwrite().save(f"{new_run_dir(spark, 'models')}/sensor_anomaly")
     return anomaly.score_anomalies(model, first.where(held_out))

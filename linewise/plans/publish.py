@@ -8,6 +8,7 @@ shared folder's retention rule removes them.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +25,21 @@ def _log_path(spark: SparkSession) -> str:
 
 
 def announce(spark: SparkSession, paths: Mapping[str, str]) -> None:
-    """Make the written tables the current ones of their names, all at once."""
+    """Make the written tables the current ones of their names, all at once.
+
+    Every entry has a folder of its own: jobs that append to one folder at the same time
+    remove each other's unfinished files.
+    """
     if paths:
         now = time.time_ns()
         rows = spark.createDataFrame([(name, path, now) for name, path in paths.items()], LOG_SCHEMA)
-        rows.coalesce(1).write.mode("append").parquet(_log_path(spark))
+        rows.coalesce(1).write.parquet(f"{_log_path(spark)}/{now}-{uuid.uuid4().hex}")
 
 
 def current_table(spark: SparkSession, name: str) -> DataFrame:
     """The newest published table called ``name``; :class:`LookupError` if there is none."""
     schema = spark.createDataFrame([], LOG_SCHEMA).schema
-    log = read_table_or_empty(spark, _log_path(spark), schema).where(F.col("name") == name)
+    log = read_table_or_empty(spark, _log_path(spark), schema, nested=True).where(F.col("name") == name)
     path = log.agg(F.max_by("path", "published_at")).first()[0]
     if path is None:
         raise LookupError(f"no table {name} has been published")

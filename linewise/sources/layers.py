@@ -40,10 +40,13 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table, or an empty frame of ``schema`` when nothing was written there."""
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType, *, nested: bool = False) -> DataFrame:
+    """Read a table, or an empty frame of ``schema`` when nothing was written there.
+
+    With ``nested``, files in all folders below ``path`` belong to the table.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("recursiveFileLookup", nested).parquet(path)
     except Exception as exc:  # absent path
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)

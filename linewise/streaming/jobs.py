@@ -269,6 +269,8 @@ def stream_daily_performance(
         # Days whose end the watermark has passed are final; emit those not emitted yet.
         high = read_version(spark, state, batch_id).first()["max_ts"]
         all_parts = read_batches(spark, parts_dir, before=batch_id + 1)
+        if all_parts is None:
+            return
         done = read_batches(spark, emitted_dir, before=batch_id)
         totals = day_totals(all_parts)
         if high is not None:
