@@ -3,8 +3,9 @@
 The automaton holds every run of words of every benchmark item. A document's
 words are streamed through it once; at each word it knows the longest run ending
 there that also stands in some item. A run as long as a window is a hit, so the
-cost per document does not depend on the number of items. The automaton is built
-from the benchmark alone, whose size is checked before it is sent to executors.
+cost per document does not depend on the number of items. A benchmark too large for
+one automaton is dealt into several; a task holds one at a time, takes a large block of
+documents through each and unites what they find.
 """
 
 from __future__ import annotations
@@ -13,13 +14,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.tables import chunks, map_batches
 
 WINDOW = 10
-MAX_ITEM_WORDS = 2_000_000
+# Words of items in one automaton, which takes about 900 bytes of memory for each.
+MAX_ITEM_WORDS = 300_000
+# Text taken through several automata at once, so that loading them costs little beside it.
+BLOCK_BYTES = 32 << 20
+
+Span = tuple[int, int]
 
 _KEEP = set(range(0x30, 0x3A)) | set(range(0x61, 0x7B)) | set(range(0x80, 0x100))
 _TO_WORDS = bytes(b if b in _KEEP else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
@@ -145,12 +152,74 @@ class ItemAutomaton:
                 found.append((first, at + 1))
 
 
-def automaton(benchmark: DataFrame, window: int = WINDOW, max_words: int = MAX_ITEM_WORDS) -> ItemAutomaton:
-    """Build the automaton of ``benchmark`` (``item_id``, ``text``) after checking its size."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > 8 * max_words:
-        raise ValueError(f"{size} bytes of benchmark text exceed one automaton; check it in parts")
-    return ItemAutomaton(sorted(benchmark.select("item_id", "text").collect(), key=str), window)
+def automata(benchmark: DataFrame, window: int = WINDOW) -> list[Broadcast[ItemAutomaton]]:
+    """Automata that together hold all of ``benchmark`` (``item_id``, ``text``), sent to executors."""
+    context = benchmark.sparkSession.sparkContext
+    models: list[Broadcast[ItemAutomaton]] = []
+    group: list[tuple[object, str | None]] = []
+    held = 0
+    for item, text in benchmark.select("item_id", "text").toLocalIterator():
+        for size, piece in _pieces(text, window, max(MAX_ITEM_WORDS, window)):
+            if group and held + size > MAX_ITEM_WORDS:
+                models.append(context.broadcast(ItemAutomaton(group, window)))
+                group, held = [], 0
+            group.append((item, piece))
+            held += size
+    if group:
+        models.append(context.broadcast(ItemAutomaton(group, window)))
+    return models
+
+
+def _pieces(text: str | None, window: int, most: int) -> Iterator[tuple[int, str | None]]:
+    """The text, or stretches of ``most`` words that overlap so that each window is whole in one."""
+    words = words_of(text)
+    if len(words) <= most:
+        yield len(words), text
+        return
+    for start in range(0, len(words) - window + 1, most - window + 1):
+        piece = words[start : start + most]
+        yield len(piece), b" ".join(piece).decode()
+
+
+def _search(models: list[Broadcast[ItemAutomaton]], texts: list[str | None]) -> list[tuple[list[Span], set[str]]]:
+    """Hit stretches of words and ids of the items found, for each text."""
+    found: list[tuple[list[Span], set[str]]] = [([], set()) for _ in texts]
+    for model in models:
+        items = model.value
+        for at, text in enumerate(texts):
+            spans, which = items.spans(words_of(text))
+            if spans:
+                before, names = found[at]
+                found[at] = _united(before, spans), names | {items.items[i] for i in which}
+        del items
+        if len(models) > 1 and hasattr(model, "_path"):
+            vars(model).pop("_value", None)  # free the memory; the value is read from its file when next used
+    return found
+
+
+def _united(a: list[Span], b: list[Span]) -> list[Span]:
+    """Stretches covered by either list, in order and apart."""
+    if not a:
+        return b
+    out: list[Span] = []
+    for start, end in sorted(a + b):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], end)
+        else:
+            out.append((start, end))
+    return out
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], text: int, models: int) -> Iterator[pa.RecordBatch]:
+    """Bounded batches; larger ones if they go through several automata."""
+    held: list[pa.RecordBatch] = []
+    for batch in chunks(batches, text):
+        held.append(batch)
+        if models < 2 or sum(b.nbytes for b in held) >= BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW) -> DataFrame:
@@ -162,22 +231,20 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDO
     end word, end exclusive) and ``items`` (ids as strings, sorted). A null or empty
     text has no words; repeated rows are judged each; other columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast(automaton(benchmark, window))
+    models = automata(benchmark, window)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = model.value
         span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        for batch in chunks(batches):
+        for batch in _blocks(batches, 1, len(models)):
             words, hits, longest, spans, names = [], [], [], [], []
-            for text in batch.column(1).to_pylist():
-                own = words_of(text)
-                found, which = items.spans(own)
-                words.append(len(own))
+            texts = batch.column(1).to_pylist()
+            for text, (found, which) in zip(texts, _search(models, texts)):
+                words.append(len(words_of(text)))
                 hits.append(sum(b - a for a, b in found))
                 longest.append(max((b - a for a, b in found), default=0))
                 spans.append([{"start": a, "end": b} for a, b in found])
-                names.append(sorted({items.items[i] for i in which}))
+                names.append(sorted(which))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words, pa.int64()), pa.array(hits, pa.int64()), pa.array(longest, pa.int64()), pa.array(spans, span), pa.array(names, pa.list_(pa.string()))],
                 names=["doc_id", "n_words", "n_hit", "longest", "spans", "items"],
@@ -198,13 +265,14 @@ def remove_benchmark(
     other texts and all columns stay as they are; ``n_chars``, if there is one,
     follows the text.
     """
-    model = docs.sparkSession.sparkContext.broadcast(automaton(benchmark, window))
+    models = automata(benchmark, window)
     names = docs.columns
     text_at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, text_at):
-            left = [_without(t, model.value, max_coverage) for t in batch.column(text_at).to_pylist()]
+        for batch in _blocks(batches, text_at, len(models)):
+            texts = batch.column(text_at).to_pylist()
+            left = [_without(t, found, max_coverage) for t, (found, _) in zip(texts, _search(models, texts))]
             columns = batch.columns
             columns[text_at] = pa.array([text for _, text in left], pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(pa.array([keep for keep, _ in left]))
@@ -215,13 +283,11 @@ def remove_benchmark(
     return kept
 
 
-def _without(text: str | None, items: ItemAutomaton, max_coverage: float) -> tuple[bool, str | None]:
+def _without(text: str | None, found: list[Span], max_coverage: float) -> tuple[bool, str | None]:
     """Whether to keep the document, and its text without the hit stretches."""
-    words = words_of(text)
-    found, _ = items.spans(words)
     if not found:
         return True, text
-    if sum(b - a for a, b in found) > max_coverage * len(words):
+    if sum(b - a for a, b in found) > max_coverage * len(words_of(text)):
         return False, None
     data = text.encode()
     inside = np.frombuffer(data.translate(_TO_WORDS), np.uint8) != 0x20

@@ -102,6 +102,23 @@ def test_benchmark_passages_are_cut_out(spark, odd_docs, no_docs):
     assert decontamination.find_benchmark(no_docs, bench).count() == 0
 
 
+def test_a_benchmark_in_several_automata_gives_the_same_results(spark, monkeypatch):
+    rng = random.Random(7)
+    items = [(i, " ".join(rng.choices("abcd", k=rng.choice([2, 5, 9, 40])))) for i in range(30)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdxyz", k=60))) for i in range(60)] + [(60, None)], DOC)
+
+    def results():
+        found = decontamination.find_benchmark(docs, bench, window=4)
+        return rows_by_id(found), rows_by_id(decontamination.remove_benchmark(docs, bench, window=4))
+
+    whole = results()
+    assert len(decontamination.automata(bench, 4)) == 1 and any(r.n_hit for r in whole[0].values())
+    monkeypatch.setattr(decontamination, "MAX_ITEM_WORDS", 15)  # less than the longest items
+    assert len(decontamination.automata(bench, 4)) > 10
+    assert results() == whole
+
+
 # Toxicity and language --------------------------------------------------------------------------
 
 
