@@ -1,11 +1,16 @@
-"""Score texts with a word-pair language model that is larger than any one machine.
-
-Documents are dealt into batches. Each batch counts its distinct words and word pairs
-once and sends them, sorted and packed, to shards by a hash of the whole pair, so a
-frequent context is spread over all shards. A shard adds up the counts of the training
-documents, builds an Elias-Fano trie of its pairs in a memory-mapped file and answers
-every batch with a byte per pair. The batch then scores its documents from the answers.
-What is sent grows with the distinct pairs of the input; no task holds the whole model.
+"""Score texts with a three-word language model that is larger than any one machine.
+
+Documents are dealt into batches. Each batch counts its distinct words and runs of two
+and three words once and sends them, sorted and packed, to shards by a hash of the whole
+run, so a frequent context is spread over all shards. A shard adds up the counts of the
+training documents, builds an Elias-Fano trie of its runs in a memory-mapped file and
+answers every batch with a byte per run. The batch then scores its documents from the
+answers. What is sent grows with the distinct runs of the input; no task holds the whole
+model.
+
+Each level is smoothed towards the one below with a Dirichlet prior: the more often a
+context stands in training, the more its own successors count. That needs no numbers of
+distinct successors, which no shard could tell for a context spread over all of them.
 """
 
 from __future__ import annotations
@@ -21,16 +26,21 @@ from linewise.llm.words import HASHES, mix
 
 BATCH_BYTES = 16 << 20
 SLICE_ROWS = 500
-# Weight of the word-pair estimate beside that of single words.
-PAIR_WEIGHT = 0.1
-# A count is kept as a number of steps of a ninth of an octave, up to 2**28.
-STEPS = 9
+# How many occurrences of a context weigh as much as the estimate from one word less.
+PRIOR = {2: 1000.0, 3: 10.0}
+# Counts that a byte can stand for, from code 1: small ones exactly, others in tenths of an octave.
+COUNTS = np.unique(np.rint(2.0 ** (np.arange(280) / 10)))[:255]
 
-_START, _END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_END = np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def _run(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Key of a context followed by a word: the context in the upper half, both in the lower."""
+    return (mix(context) & ~np.uint64(0xFFFFFFFF)) | (mix(word ^ (context * np.uint64(0x9FB21C651E98DF25))) >> np.uint64(32))
 
 
 class _Batch:
-    """Distinct words and pairs of a batch of documents, and where each document has them."""
+    """Distinct runs of one to three words of a batch of documents, and where each document has them."""
 
     def __init__(self, table: pa.Table):
         order = np.argsort(table.column("doc_id").to_numpy(zero_copy_only=False), kind="stable")
@@ -43,13 +53,13 @@ class _Batch:
             words.append(np.insert(hashes, np.cumsum(counts), _END))
             sizes.append(counts + 1)
         flat, self.sizes = np.concatenate(words), np.concatenate(sizes)
-        first = np.cumsum(self.sizes) - self.sizes
+        self.first = np.cumsum(self.sizes) - self.sizes
         before = np.roll(flat, 1)
-        before[first] = _START
-        pairs = (mix(before) & ~np.uint64(0xFFFFFFFF)) | (mix(flat ^ (before * np.uint64(0x9FB21C651E98DF25))) >> np.uint64(32))
-        self.words, self.word_at = np.unique(flat, return_inverse=True)
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
-        self.first = first
+        before[self.first] = _END  # a text begins where another has ended
+        pairs = _run(before, flat)
+        before = np.roll(pairs, 1)
+        before[self.first] = 0  # only one word of context there
+        self.levels = {n: np.unique(keys, return_inverse=True) for n, keys in ((1, flat), (2, pairs), (3, _run(before, flat)))}
 
     def counted(self, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
         """How often the training documents have each key."""
@@ -58,7 +68,7 @@ class _Batch:
 
 def _shards(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys by shard, rising in each, and where each shard ends."""
-    shard = (mix(keys) % np.uint64(count)).astype(np.int64)
+    shard = (mix(keys) % np.uint64(count)).astype(np.min_scalar_type(count))  # short numbers sort faster
     return np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=count))
 
 
@@ -72,9 +82,9 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _ask(table: pa.Table, shards: int) -> pa.Table:
-    """The batch's words (level 1) and pairs (level 2) with their counts, a row for each shard."""
+    """The batch's runs of words with their counts, a row for each length (level) and shard."""
     batch, rows = _Batch(table), []
-    for level, keys, at in ((1, batch.words, batch.word_at), (2, batch.pairs, batch.pair_at)):
+    for level, (keys, at) in batch.levels.items():
         counts = batch.counted(keys, at)
         order, ends = _shards(keys, shards)
         for shard, own in enumerate(np.split(order, ends[:-1])):
@@ -99,7 +109,7 @@ def _answer(table: pa.Table) -> pa.Table:
         answers = [_pack(counts[own]) for own in np.split(at, ends[:-1])]
     else:
         known = counts > 0
-        codes = np.minimum(np.rint(np.log2(counts[known]) * STEPS) + 1, 255).astype(np.uint8)
+        codes = (np.searchsorted((COUNTS[1:] + COUNTS[:-1]) / 2, counts[known]) + 1).astype(np.uint8)
         trie = PairTrie(keys[known], codes)
         answers = [trie.find(own).tobytes() for own in asked]
         trie.close()
@@ -111,29 +121,33 @@ def _answer(table: pa.Table) -> pa.Table:
 def _score(docs: pa.Table, answers: pa.Table, shards: int, tokens: int, distinct: int) -> pa.Table:
     """Score a batch's documents from the shards' answers."""
     batch = _Batch(docs)
+    decoded = np.append(0, COUNTS).astype(np.int64)
     got = {(r["level"], r["shard"]): r["answers"] for r in answers.to_pylist()}
 
-    def values(level: int, keys: np.ndarray) -> np.ndarray:
+    def counts_of(level: int) -> np.ndarray:
+        keys, at = batch.levels[level]
         order, ends = _shards(keys, shards)
         out = np.zeros(len(keys), np.int64)
         for shard, own in enumerate(np.split(order, ends[:-1])):
             if len(own):
                 data = got[level, shard]
-                out[own] = _unpack(data) if level == 1 else np.frombuffer(data, np.uint8)
-        return out
+                out[own] = _unpack(data) if level == 1 else decoded[np.frombuffer(data, np.uint8)]
+        return out[at]
 
-    counts = values(1, batch.words)[batch.word_at]
+    counts = counts_of(1)
     single = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
-    codes = values(2, batch.pairs)[batch.pair_at]
-    pair = np.where(codes > 0, 2.0 ** ((codes - 1) / STEPS), 0)
-    last = batch.first + batch.sizes - 1
     context = np.roll(counts, 1)
-    context[batch.first] = counts[last]  # as many starts as ends
-    both = np.where(context > 0, (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * np.minimum(pair / np.maximum(context, 1), 1), single)
+    context[batch.first] = counts[batch.first + batch.sizes - 1]  # as many starts as ends
+    smoothed = single
+    for level, prior in PRIOR.items():
+        runs = counts_of(level)
+        smoothed = (np.minimum(runs, context) + prior * smoothed) / (context + prior)
+        context = np.roll(runs, 1)
+        context[batch.first] = 0
     add = lambda x: np.add.reduceat(x, batch.first)
     return pa.table({
         "doc_id": batch.ids, "n_tokens": pa.array(batch.sizes), "n_known": pa.array(add((counts > 0).astype(np.int64))),
-        "train_tokens": pa.array(np.full(len(batch.sizes), tokens, np.int64)), "base_score": pa.array(add(np.log10(single))), "score": pa.array(add(np.log10(both))),
+        "train_tokens": pa.array(np.full(len(batch.sizes), tokens, np.int64)), "base_score": pa.array(add(np.log10(single))), "score": pa.array(add(np.log10(smoothed))),
     })
 
 
@@ -142,7 +156,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
     Tokens are the text's words, A-Z in lower case, and one end. Returns ``doc_id``,
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
-    (single words only) and ``score``. Null and empty texts are an end only; repeated rows
+    (single words only) and ``score`` (with up to two words of context). Null and empty texts are an end only; repeated rows
     are scored each; without training texts all tokens are equally unlikely.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

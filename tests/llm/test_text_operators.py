@@ -239,6 +239,33 @@ def test_single_word_scores_are_exact_and_pairs_help_on_known_text(spark, odd_do
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_scores_use_two_words_of_context_by_how_often_it_was_seen(spark):
+    texts = ["a b c d"] * 12 + ["x b e"] * 12 + ["a b", "b c", ""]
+    docs = spark.createDataFrame([*enumerate(texts), (100, "x b c d"), (101, "a b c new b"), (102, "x b e")], DOC)
+    got = rows_by_id(language_model.score_texts(docs, F.col("doc_id") < 100))
+    seen = [[None, *t.split(), None] for t in texts]
+    one = Counter(w for t in seen for w in t[1:])
+    two = Counter(p for t in seen for p in zip(t, t[1:]))
+    three = Counter(p for t in seen for p in zip(t, t[1:], t[2:]))
+    low, high = language_model.PRIOR[2], language_model.PRIOR[3]
+    for doc, text in [(100, "x b c d"), (101, "a b c new b"), (102, "x b e")]:
+        words, want = [None, *text.split(), None], 0
+        for i in range(1, len(words)):
+            p = (one[words[i]] + 0.5) / (one.total() + 0.5 * (len(one) + 1))
+            p = (two[words[i - 1], words[i]] + low * p) / (one[words[i - 1]] + low)
+            if i > 1:
+                p = (three[tuple(words[i - 2 : i + 1])] + high * p) / (two[words[i - 2], words[i - 1]] + high)
+            want += np.log10(p)
+        assert got[doc].score == pytest.approx(want)
+
+
+def test_text_seen_many_times_is_nearly_certain(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(i, text) for i in range(1000)] + [(1000, text)], DOC)
+    last = rows_by_id(language_model.score_texts(docs, F.col("doc_id") < 1000))[1000]
+    assert last.score / last.n_tokens > -0.05 and last.base_score / last.n_tokens < -2
+
+
 # Personal data ----------------------------------------------------------------------------------
 
 
