@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import decontamination, fingerprints, language, language_model, near_duplicates, packing, page_text, personal_data, toxicity
+from linewise.llm import alignment, centroids, decontamination, fingerprints, language, language_model, near_duplicates, packing, page_text, personal_data, toxicity
 from linewise.llm.tables import documents, save
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def fold(folds: int = 5) -> Column:
@@ -24,6 +26,12 @@ def tokenizer_json(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER).read_text()
 
 
+def tokenizer_pair(folder: str | None = None) -> alignment.TokenizerPair:
+    """The byte-level and the sentencepiece tokenizer from ``folder`` or the one TOKENIZER_DIR names."""
+    files = Path(folder or os.environ["TOKENIZER_DIR"])
+    return alignment.TokenizerPair((files / BYTE_TOKENIZER).read_text(), (files / PIECE_TOKENIZER).read_bytes())
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, by a network that never saw fold 0."""
     docs = documents(spark, root)
@@ -115,3 +123,26 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     found = page_text.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every usable embedding, with the cluster's inertia and a checksum of its centroid."""
+    vectors, found = centroids.cluster_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    text = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    # One row per centroid, whatever the number of vectors.
+    found = found.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sha2(text, 256).alias("centroid_sha256"))
+    total = found.agg(F.sum("cluster_inertia").alias("inertia"))
+    return vectors.join(F.broadcast(found), "cluster").crossJoin(F.broadcast(total)).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    pair = tokenizer_pair()
+    aligned = alignment.align_tokens(documents(spark, root), pair)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.replace("groups", F.lit(";"), F.lit(""))) + 1)
+    aligned = save(aligned.select("doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), groups.alias("groups_sha256"), "links"), "alignment")
+    rated = alignment.rate_links(aligned, pair, alignment.count_links(aligned, pair))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
