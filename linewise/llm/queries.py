@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import alignment, centroids, decontamination, fingerprints, language, language_model, near_duplicates, packing, page_text, personal_data, toxicity
+from linewise.llm import alignment, centroids, decontamination, fingerprints, language, language_model, near_duplicates, packing, page_text, passages, personal_data, toxicity
 from linewise.llm.tables import documents, save
 
 TOKENIZER = "word_bpe_49k.json"
@@ -146,3 +146,9 @@ def document_alignment(spark: SparkSession, root: str) -> DataFrame:
     aligned = save(aligned.select("doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), groups.alias("groups_sha256"), "links"), "alignment")
     rated = alignment.rate_links(aligned, pair, alignment.count_links(aligned, pair))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without its passages of 35 words and more that stand elsewhere too."""
+    kept = passages.remove_repeated_passages(documents(spark, root))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
