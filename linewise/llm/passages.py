@@ -11,8 +11,9 @@ of its shard gives, at every word, the longest run ending there that also stands
 windows inside such runs are repeated. A segment meets one shard only, however large the
 corpus, and copies of a segment are sent once.
 
-An anchor inside a very common passage can have any number of different surroundings. Beyond
-``MAX_SEGMENTS`` of them, their windows are counted one by one instead of in one automaton.
+An anchor inside a very common passage can have any number of different surroundings. Segments
+of an anchor with more than ``MAX_SEGMENTS`` of them are cut again by longer anchors, which few
+surroundings share, and at last into single windows, of which there is one for each anchor.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ ANCHOR_WORDS = 8
 MAX_SEGMENTS = 1000
 SHARD_WORDS = 100_000
 
-_FACTORS = np.random.default_rng(11).integers(1, 2**63, ANCHOR_WORDS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_INVERSE = np.uint64(pow(int(_FACTORS[-1]), -1, 2**64))
+# Base of the hashes of runs of words, and its inverse modulo 2^64.
+_BASE = 0xD6E8FEB86659FD93
+_INVERSE = pow(_BASE, -1, 2**64)
 ROW = ["row", "row_check"]
 
 
@@ -99,49 +101,44 @@ class RunAutomaton:
         return length[at]
 
 
-def _segments(words: np.ndarray, min_words: int) -> list[np.ndarray]:
+def _segments(words: np.ndarray, min_words: int, anchor_words: int) -> list[np.ndarray]:
     """Anchor, content hash, first window, number of windows and repeats of a text's segments.
 
     Neighbours with the same content, as in a text that repeats a line, are one segment.
     """
-    n = len(words) - ANCHOR_WORDS + 1
-    runs = np.zeros(n, np.uint64)
-    for k in range(ANCHOR_WORDS):
-        runs += words[k : k + n] * _FACTORS[k]
-    runs = mix(runs)
-    windows = len(words) - min_words + 1
-    at = np.lib.stride_tricks.sliding_window_view(runs, min_words - ANCHOR_WORDS + 1).argmin(axis=1) + np.arange(windows)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(np.full(len(words), _BASE, np.uint64)))])
+    back = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(words), _INVERSE, np.uint64)]))
+    windows, n = len(words) - min_words + 1, len(words) - anchor_words + 1
+    runs = mix((sums[anchor_words:] - sums[:n]) * back[:n])
+    at = np.lib.stride_tricks.sliding_window_view(runs, min_words - anchor_words + 1).argmin(axis=1) + np.arange(windows)
     start = np.flatnonzero(np.diff(at, prepend=-1))
     size = np.diff(start, append=windows)
-    powers = np.cumprod(np.full(len(words), _FACTORS[-1]))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
-    back = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(int(start[-1]), _INVERSE)]))
     content = mix((sums[start + size + min_words - 1] - sums[start]) * back[start] + size.astype(np.uint64))
     anchor = runs[at[start]]
     new = np.flatnonzero(np.concatenate([[True], (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1])]))
     return [anchor[new].view(np.int64), content[new].view(np.int64), start[new], size[new], np.diff(new, append=len(start))]
 
 
-def _find_segments(docs: DataFrame, min_words: int) -> DataFrame:
+def _find_segments(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes: dict[bytes, int] = {}
-        for batch in chunks(batches, 2):
+        for batch in chunks(batches, 3):
             rows, found = [], []
-            for i, text in enumerate(batch.column(2).to_pylist()):
+            for i, text in enumerate(batch.column(3).to_pylist()):
                 words = (text or "").encode().split()
                 if len(words) < min_words:
                     continue
                 if len(hashes) > 200_000:
                     hashes = {}
                 hashes.update((w, xxhash.xxh3_64_intdigest(w)) for w in set(words) if w not in hashes)
-                found.append(_segments(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), min_words))
+                found.append(_segments(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), min_words, anchor_words))
                 rows.append(np.full(len(found[-1][0]), i))
             if found:
                 own = pa.array(np.concatenate(rows))
-                columns = [batch.column(0).take(own), batch.column(1).take(own), *(pa.array(np.concatenate(c)) for c in zip(*found))]
-                yield pa.RecordBatch.from_arrays(columns, names=[*ROW, "anchor", "content", "start", "size", "times"])
+                columns = [c.take(own) for c in batch.columns[:3]] + [pa.array(np.concatenate(c)) for c in zip(*found)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*ROW, "n", "anchor", "content", "start", "size", "times"])
 
-    return map_batches(docs.select(*ROW, "text"), run, "row long, row_check long, anchor long, content long, start long, size long, times long")
+    return map_batches(docs.select(*ROW, "n", "text"), run, "row long, row_check long, n long, anchor long, content long, start long, size long, times long")
 
 
 def _fetch_words(docs: DataFrame, segments: DataFrame, min_words: int) -> DataFrame:
@@ -189,31 +186,29 @@ def _search_shards(passages: DataFrame, min_words: int) -> DataFrame:
     return map_groups(dealt, ["shard"], run, "anchor long, content long, first long, last long")
 
 
-def _count_windows(passages: DataFrame, min_words: int) -> DataFrame:
-    """As :func:`_search_shards`, by counting every window on its own."""
-    words = F.split("words", " ")
-    window = F.transform(F.sequence(F.lit(1), F.size(words) - min_words + 1), lambda i: F.md5(F.array_join(F.slice(words, i, min_words), " ")))
-    windows = passages.select("anchor", "content", "n", F.posexplode(window).alias("first", "window"))
-    repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    found = windows.join(repeated, "window")
-    return found.select("anchor", "content", F.col("first").cast("long"), F.col("first").cast("long").alias("last"))
+def repeated_windows(docs: DataFrame, min_words: int, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+    """For each row of ``docs`` its stretches of windows that stand more than once.
 
-
-def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """For each row of ``docs`` (``row``, ``row_check``, ``text``) its stretches of repeated windows.
-
-    A stretch has the ``first`` and ``last`` window, and stands ``times`` times, ``step`` words apart.
+    ``docs`` has ``row``, ``row_check``, ``text`` and ``n``, the number of times it stands. A
+    stretch has the ``first`` and ``last`` window and occurs ``times`` times, ``step`` words apart.
     """
-    segments = save(_find_segments(docs, min_words), "passages")
-    anchors = segments.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
+    segments = save(_find_segments(docs, min_words, anchor_words), "passages")
+    n = F.sum(F.col("times") * F.col("n")).alias("n")
+    anchors = segments.groupBy("anchor").agg(n).where("n > 1").select("anchor")
     segments = save(segments.join(anchors, "anchor"), "passages")
     one = [F.first(c).alias(c) for c in (*ROW, "start", "size")]
-    different = save(segments.groupBy("anchor", "content").agg(F.sum("times").alias("n"), *one), "passages")
+    different = save(segments.groupBy("anchor", "content").agg(n, *one), "passages")
     passages = save(_fetch_words(docs, different, min_words), "passages")
     busy = save(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MAX_SEGMENTS).select("anchor"), "passages")
     found = _search_shards(passages.join(busy, "anchor", "left_anti"), min_words)
-    found = save(found.union(_count_windows(passages.join(busy, "anchor"), min_words)), "passages")
-    return segments.join(found, ["anchor", "content"]).select(
+    if anchor_words < min_words and not busy.isEmpty():
+        longer = min_words - (min_words - anchor_words) // 3 if anchor_words == ANCHOR_WORDS else min_words
+        again = passages.join(busy, "anchor").select(F.col("anchor").alias("row"), F.col("content").alias("row_check"), "n", F.col("words").alias("text"))
+        again = repeated_windows(save(again, "passages"), min_words, longer)
+        shift = F.explode(F.sequence(F.lit(0), F.col("times") - 1)) * F.col("step")
+        again = again.select(F.col("row").alias("anchor"), F.col("row_check").alias("content"), "first", "last", shift.alias("shift"))
+        found = found.union(again.select("anchor", "content", F.col("first") + F.col("shift"), F.col("last") + F.col("shift")))
+    return segments.join(save(found, "passages"), ["anchor", "content"]).select(
         *ROW, (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"), F.col("size").alias("step"), "times"
     )
 
@@ -231,7 +226,7 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS) ->
     if min_words <= ANCHOR_WORDS:
         raise ValueError(f"min_words must be above {ANCHOR_WORDS}")
     hashes = {"row": F.xxhash64("doc_id", "text"), "row_check": F.xxhash64("text", "doc_id", F.lit(1))}
-    own = docs.select("doc_id", "text").withColumns(hashes)
+    own = docs.select("doc_id", "text", F.lit(1).cast("long").alias("n")).withColumns(hashes)
     found = repeated_windows(own, min_words).distinct()
     spans = found.groupBy(*ROW).agg(F.collect_list(F.struct("first", "last", "step", "times")).alias("spans"))
     id_type = docs.schema["doc_id"].dataType.simpleString()

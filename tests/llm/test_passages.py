@@ -45,7 +45,7 @@ def test_automaton_finds_the_longest_repeated_suffix():
 
 @pytest.mark.parametrize("busy", [1000, 0])
 def test_removal_equals_brute_force(spark, monkeypatch, busy):
-    """Also where every anchor counts as busy, so that windows are counted one by one."""
+    """Also where every anchor counts as busy, so that segments are cut down to single windows."""
     monkeypatch.setattr(passages, "MAX_SEGMENTS", busy)
     monkeypatch.setattr(passages, "SHARD_WORDS", 300)
     rng = random.Random(8)
