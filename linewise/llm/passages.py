@@ -199,13 +199,15 @@ def repeated_windows(docs: DataFrame, min_words: int, anchor_words: int = ANCHOR
     one = [F.first(c).alias(c) for c in (*ROW, "start", "size")]
     different = save(segments.groupBy("anchor", "content").agg(n, *one), "passages")
     passages = save(_fetch_words(docs, different, min_words), "passages")
-    busy = save(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MAX_SEGMENTS).select("anchor"), "passages")
+    # An anchor as long as a window has one segment only.
+    most = MAX_SEGMENTS if anchor_words < min_words else 1
+    busy = save(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > most).select("anchor"), "passages")
     found = _search_shards(passages.join(busy, "anchor", "left_anti"), min_words)
-    if anchor_words < min_words and not busy.isEmpty():
+    if not busy.isEmpty():
         longer = min_words - (min_words - anchor_words) // 3 if anchor_words == ANCHOR_WORDS else min_words
         again = passages.join(busy, "anchor").select(F.col("anchor").alias("row"), F.col("content").alias("row_check"), "n", F.col("words").alias("text"))
         again = repeated_windows(save(again, "passages"), min_words, longer)
-        shift = F.explode(F.sequence(F.lit(0), F.col("times") - 1)) * F.col("step")
+        shift = F.explode(F.transform(F.sequence(F.lit(0), F.col("times") - 1), lambda i: i * F.col("step")))
         again = again.select(F.col("row").alias("anchor"), F.col("row_check").alias("content"), "first", "last", shift.alias("shift"))
         found = found.union(again.select("anchor", "content", F.col("first") + F.col("shift"), F.col("last") + F.col("shift")))
     return segments.join(save(found, "passages"), ["anchor", "content"]).select(
