@@ -200,7 +200,7 @@ def repeated_windows(docs: DataFrame, min_words: int, anchor_words: int = ANCHOR
     different = save(segments.groupBy("anchor", "content").agg(n, *one), "passages")
     passages = save(_fetch_words(docs, different, min_words), "passages")
     # An anchor as long as a window has one segment only.
-    most = MAX_SEGMENTS if anchor_words < min_words else 1
+    most = MAX_SEGMENTS if anchor_words < min_words else 2**62
     busy = save(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > most).select("anchor"), "passages")
     found = _search_shards(passages.join(busy, "anchor", "left_anti"), min_words)
     if not busy.isEmpty():
