@@ -1,9 +1,10 @@
 """Align the tokens that two tokenizers make of the same text.
 
-Both tokenize the whole text, and running sums of token sizes give the byte at which each
-token ends. Where tokens of both sides begin with a space at the same byte, the text can
-be cut: these anchors split it into windows of about a word. A window's alignment depends
-on its token ids alone, so it is worked out once and remembered under them.
+Running sums of token sizes give the byte at which each token ends. Where tokens of both
+sides begin with a space at the same byte, the text can be cut: these anchors split it into
+windows of about a word. A window's alignment depends on its token ids alone, so it is worked
+out once and remembered under them. Neither tokenizer joins characters across a space between
+two words, so words that a task has met before are not tokenized again.
 
 Two tokens are linked when they end at the same byte. One is then a suffix of the other,
 so the number of different pairs is bounded by the sizes of the vocabularies, not by the
@@ -12,6 +13,7 @@ corpus, and their counts can be handed to every task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +26,12 @@ from tokenizers import Tokenizer
 
 from linewise.llm.tables import chunks, map_batches
 
-# Alignments remembered by a task, of at most so many tokens each; forgetting changes no result.
-MAX_REMEMBERED = 100_000
-MAX_WINDOW = 64
+# Characters of the words remembered by a task; forgetting changes no result.
+MAX_REMEMBERED = 3_000_000
+# A space between two characters that are no white space, where the text can be cut.
+CUT = re.compile(r"(?<=\S) (?=\S)")
+
+Ids = tuple[int, ...]
 
 
 def byte_letters() -> dict[str, int]:
@@ -90,55 +95,78 @@ class Aligner:
         self.tokenizer.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=pair.piece_model)
         self.sizes = [np.array([len(t) for t in own], np.int64) for own in (pair.a, pair.b)]
+        self.lengths = [own.tolist() for own in self.sizes]
         self.spaced = [np.array([t[:1] == b" " for t in own]) for own in (pair.a, pair.b)]
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, bytes]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.words: dict[str, tuple[Ids, Ids] | None] = {}
+        self.windows: dict[tuple[Ids, Ids], tuple[int, int, str, bytes]] = {}
+        self.held = 0
 
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, bytes]:
-        """The groups of a window as text, and the number of the pair that ends each."""
-        sizes_a, sizes_b, width = self.pair.a, self.pair.b, len(self.pair.b)
+    def window(self, a: Ids, b: Ids) -> tuple[str, list[int]]:
+        """The groups as text, and the code of the pair that ends each."""
+        sizes_a, sizes_b, width = *self.lengths, len(self.pair.b)
         groups, links = [], []
         j = first_a = first_b = end_a = end_b = 0
         for i, token in enumerate(a, 1):
-            end_a += len(sizes_a[token])
+            end_a += sizes_a[token]
             while end_b < end_a:
-                end_b += len(sizes_b[b[j]])
+                end_b += sizes_b[b[j]]
                 j += 1
             if end_a == end_b:
                 groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
                 links.append(token * width + b[j - 1])
                 first_a, first_b = i, j
-        return ";".join(groups), np.searchsorted(self.pair.codes, links).astype("<i4").tobytes()
-
-    def align(self, text: str | None) -> tuple[int, int, str, bytes]:
+        return ";".join(groups), links
+
+    def remember(self, new: set[tuple[Ids, Ids]]) -> None:
+        """Align windows: tokens of either side, groups, and the numbers of the linked pairs."""
+        found = [(*ids, *self.window(*ids)) for ids in new]
+        codes = np.array([x for *_, links in found for x in links], np.int64)
+        data, at = np.searchsorted(self.pair.codes, codes).astype("<i4").tobytes(), 0
+        for a, b, groups, links in found:
+            self.windows[a, b] = len(a), len(b), groups, data[at : at + 4 * len(links)]
+            at += 4 * len(links)
+
+    def cut(self, words: list[str]) -> list[tuple[Ids, Ids] | None]:
+        """The ids of both sides for each word and the space before it.
+
+        All words are tokenized as one text, which is cut at the anchors before them. Where a
+        tokenizer changes a text, its words are taken one by one, and the changed ones are None.
+        """
+        text = " " + " ".join(words)
+        data = text.encode()
+        sides = self.tokenizer.encode(text, add_special_tokens=False).ids, self.pieces.encode(text[1:])
+        if any(b"".join(map(own.__getitem__, ids)) != data for own, ids in zip((self.pair.a, self.pair.b), sides)):
+            return [None] if len(words) == 1 else [self.cut([w])[0] for w in words]
+        sizes = np.array([len(w.encode()) + 1 for w in words])
+        starts, cuts = np.cumsum(sizes) - sizes, []
+        for ids, own, spaced in zip(sides, self.sizes, self.spaced):
+            ends = np.cumsum(own[ids])
+            at = np.searchsorted(ends, starts, side="right")
+            if not (np.array_equal(ends[at] - own[np.array(ids)[at]], starts) and spaced[np.array(ids)[at]].all()):
+                raise ValueError("a token crosses the space between two words")
+            cuts.append([tuple(ids[i:j]) for i, j in zip(at.tolist(), [*at[1:].tolist(), len(ids)])])
+        return list(zip(*cuts))
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
         """Tokens of either side, groups and links; nothing if a tokenizer changes the text."""
-        if not text:
-            return 0, 0, "", b""
-        a = self.tokenizer.encode(" " + text, add_special_tokens=False).ids
-        b = self.pieces.encode(text)
-        data = b" " + text.encode()
-        if b"".join(map(self.pair.a.__getitem__, a)) != data or b"".join(map(self.pair.b.__getitem__, b)) != data:
-            return 0, 0, "", b""
-        starts = []
-        for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced):
-            ids = np.array(ids, np.int64)
-            own = sizes[ids]
-            at = np.flatnonzero(spaced[ids])
-            starts.append((at, (np.cumsum(own) - own)[at]))
-        (at_a, bytes_a), (at_b, bytes_b) = starts
-        _, in_a, in_b = np.intersect1d(bytes_a, bytes_b, assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = at_a[in_a].tolist(), at_b[in_b].tolist()  # the first cut is the space before the text
-        found = []
-        for i, j, k, m in zip(cuts_a, [*cuts_a[1:], len(a)], cuts_b, [*cuts_b[1:], len(b)]):
-            key = tuple(a[i:j]), tuple(b[k:m])
-            own = self.known.get(key)
-            if own is None:
-                own = self.window(*key)
-                if j - i + m - k <= MAX_WINDOW:
-                    if len(self.known) >= MAX_REMEMBERED:
-                        self.known.clear()
-                    self.known[key] = own
-            found.append(own)
-        return len(a), len(b), ";".join([g for g, _ in found]), b"".join([x for _, x in found])
+        if self.held > MAX_REMEMBERED:
+            self.forget()
+        split = [CUT.split(t) if t else [] for t in texts]
+        new = [w for w in {w for words in split for w in words} if w not in self.words]
+        if new:
+            self.held += sum(map(len, new))
+            self.words.update(zip(new, self.cut(new)))
+            self.remember({ids for ids in map(self.words.__getitem__, new) if ids and ids not in self.windows})
+        for words in split:
+            ids = [*map(self.words.__getitem__, words)]
+            if not ids or None in ids:
+                yield 0, 0, "", b""
+                continue
+            n_a, n_b, groups, links = zip(*map(self.windows.__getitem__, ids))
+            yield sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
 
 
 def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -158,7 +186,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         aligner = None
         for batch in chunks(batches):
             aligner = aligner or Aligner(shared.value)
-            n_a, n_b, groups, links = zip(*map(aligner.align, batch.column(1).to_pylist()))
+            n_a, n_b, groups, links = zip(*aligner.align(batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), pa.array(links, pa.binary())],
                 names=["doc_id", "n_a", "n_b", "groups", "links"],

@@ -58,11 +58,11 @@ def test_alignment_equals_all_shared_ends(spark, pair):
 
 
 def test_forgetting_alignments_changes_nothing(pair, monkeypatch):
-    text = " ".join(f"word{i % 50}, x" for i in range(300))
-    whole = alignment.Aligner(pair).align(text)
+    texts = [" ".join(f"word{i % k}, x" for i in range(300)) for k in (40, 50, 60)]
+    aligner = alignment.Aligner(pair)
+    whole = [*aligner.align(texts), *aligner.align(texts)]
     monkeypatch.setattr(alignment, "MAX_REMEMBERED", 3)
-    monkeypatch.setattr(alignment, "MAX_WINDOW", 4)
-    assert alignment.Aligner(pair).align(text) == whole
+    assert [*aligner.align(texts), *aligner.align(texts)] == whole
 
 
 def test_byte_letters_cover_every_byte():
