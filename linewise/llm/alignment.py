@@ -14,6 +14,7 @@ corpus, and their counts can be handed to every task.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,9 @@ from tokenizers import Tokenizer
 from linewise.llm.tables import chunks, map_batches
 
 # Characters of the words remembered by a task; forgetting changes no result.
-MAX_REMEMBERED = 3_000_000
+MAX_REMEMBERED = 1_500_000
+# Bytes of text taken at once, since every word of it is an object.
+TEXT_BYTES = 1 << 20
 # A space between two characters that are no white space, where the text can be cut.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -96,6 +99,7 @@ class Aligner:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=pair.piece_model)
         self.sizes = [np.array([len(t) for t in own], np.int64) for own in (pair.a, pair.b)]
         self.lengths = [own.tolist() for own in self.sizes]
+        self.names = [[f",{i}" for i in range(len(own))] for own in self.sizes]
         self.spaced = [np.array([t[:1] == b" " for t in own]) for own in (pair.a, pair.b)]
         self.forget()
 
@@ -104,30 +108,25 @@ class Aligner:
         self.windows: dict[tuple[Ids, Ids], tuple[int, int, str, bytes]] = {}
         self.held = 0
 
-    def window(self, a: Ids, b: Ids) -> tuple[str, list[int]]:
-        """The groups as text, and the code of the pair that ends each."""
-        sizes_a, sizes_b, width = *self.lengths, len(self.pair.b)
-        groups, links = [], []
-        j = first_a = first_b = end_a = end_b = 0
-        for i, token in enumerate(a, 1):
+    def window(self, a: Ids, b: Ids) -> tuple[int, int, str, bytes]:
+        """Tokens of either side, the groups as text, and the codes of the pairs that end them."""
+        (sizes_a, sizes_b), (names_a, names_b), width = self.lengths, self.names, len(self.pair.b)
+        groups, links = [], array("q")
+        j = end_a = end_b = 0
+        left = right = ""
+        for token in a:
             end_a += sizes_a[token]
+            left += names_a[token]
             while end_b < end_a:
-                end_b += sizes_b[b[j]]
+                other = b[j]
+                end_b += sizes_b[other]
+                right += names_b[other]
                 j += 1
             if end_a == end_b:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                links.append(token * width + b[j - 1])
-                first_a, first_b = i, j
-        return ";".join(groups), links
-
-    def remember(self, new: set[tuple[Ids, Ids]]) -> None:
-        """Align windows: tokens of either side, groups, and the numbers of the linked pairs."""
-        found = [(*ids, *self.window(*ids)) for ids in new]
-        codes = np.array([x for *_, links in found for x in links], np.int64)
-        data, at = np.searchsorted(self.pair.codes, codes).astype("<i4").tobytes(), 0
-        for a, b, groups, links in found:
-            self.windows[a, b] = len(a), len(b), groups, data[at : at + 4 * len(links)]
-            at += 4 * len(links)
+                groups.append(f"{left[1:]}|{right[1:]}")
+                links.append(token * width + other)
+                left = right = ""
+        return len(a), len(b), ";".join(groups), links.tobytes()
 
     def cut(self, words: list[str]) -> list[tuple[Ids, Ids] | None]:
         """The ids of both sides for each word and the space before it.
@@ -159,14 +158,17 @@ class Aligner:
         if new:
             self.held += sum(map(len, new))
             self.words.update(zip(new, self.cut(new)))
-            self.remember({ids for ids in map(self.words.__getitem__, new) if ids and ids not in self.windows})
+            for ids in map(self.words.__getitem__, new):
+                if ids and ids not in self.windows:
+                    self.windows[ids] = self.window(*ids)
         for words in split:
             ids = [*map(self.words.__getitem__, words)]
             if not ids or None in ids:
                 yield 0, 0, "", b""
                 continue
             n_a, n_b, groups, links = zip(*map(self.windows.__getitem__, ids))
-            yield sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
+            links = np.searchsorted(self.pair.codes, np.frombuffer(b"".join(links), np.int64))
+            yield sum(n_a), sum(n_b), ";".join(groups), links.astype("<i4").tobytes()
 
 
 def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -184,7 +186,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None
-        for batch in chunks(batches):
+        for batch in chunks(batches, most=TEXT_BYTES):
             aligner = aligner or Aligner(shared.value)
             n_a, n_b, groups, links = zip(*aligner.align(batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
