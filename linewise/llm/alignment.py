@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,14 @@ from tokenizers import Tokenizer
 from linewise.llm.tables import chunks, map_batches
 
 # Characters of the words remembered by a task; forgetting changes no result.
-MAX_REMEMBERED = 1_500_000
+MAX_REMEMBERED = 1_000_000
 # Bytes of text taken at once, since every word of it is an object.
 TEXT_BYTES = 1 << 20
 # A space between two characters that are no white space, where the text can be cut.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
 Ids = tuple[int, ...]
+Window = tuple[int, int, str, bytes]
 
 
 def byte_letters() -> dict[str, int]:
@@ -101,14 +103,27 @@ class Aligner:
         self.lengths = [own.tolist() for own in self.sizes]
         self.names = [[f",{i}" for i in range(len(own))] for own in self.sizes]
         self.spaced = [np.array([t[:1] == b" " for t in own]) for own in (pair.a, pair.b)]
+        self.words: dict[str, Window | None] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.words: dict[str, tuple[Ids, Ids] | None] = {}
-        self.windows: dict[tuple[Ids, Ids], tuple[int, int, str, bytes]] = {}
-        self.held = 0
-
-    def window(self, a: Ids, b: Ids) -> tuple[int, int, str, bytes]:
+        """Set everything remembered aside; what is met again before the next time is kept."""
+        self.old, self.words, self.held = self.words, {}, 0
+        self.windows: dict[tuple[Ids, Ids], Window] = {}
+
+    def recall(self, words: set[str]) -> list[str]:
+        """Take words that were set aside back; returns those never met."""
+        new = []
+        for word in words:
+            if word not in self.words:
+                self.held += len(word)
+                if word in self.old:
+                    self.words[word] = self.old[word]
+                else:
+                    new.append(word)
+        return new
+
+    def window(self, a: Ids, b: Ids) -> Window:
         """Tokens of either side, the groups as text, and the codes of the pairs that end them."""
         (sizes_a, sizes_b), (names_a, names_b), width = self.lengths, self.names, len(self.pair.b)
         groups, links = [], array("q")
@@ -154,19 +169,18 @@ class Aligner:
         if self.held > MAX_REMEMBERED:
             self.forget()
         split = [CUT.split(t) if t else [] for t in texts]
-        new = [w for w in {w for words in split for w in words} if w not in self.words]
+        new = self.recall(set(chain.from_iterable(split)))
         if new:
-            self.held += sum(map(len, new))
-            self.words.update(zip(new, self.cut(new)))
-            for ids in map(self.words.__getitem__, new):
+            for word, ids in zip(new, self.cut(new)):
                 if ids and ids not in self.windows:
                     self.windows[ids] = self.window(*ids)
+                self.words[word] = ids and self.windows[ids]
         for words in split:
-            ids = [*map(self.words.__getitem__, words)]
-            if not ids or None in ids:
+            found = [*map(self.words.__getitem__, words)]
+            if not found or None in found:
                 yield 0, 0, "", b""
                 continue
-            n_a, n_b, groups, links = zip(*map(self.windows.__getitem__, ids))
+            n_a, n_b, groups, links = zip(*found)
             links = np.searchsorted(self.pair.codes, np.frombuffer(b"".join(links), np.int64))
             yield sum(n_a), sum(n_b), ";".join(groups), links.astype("<i4").tobytes()
 
