@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers are found by their form.
 sure finds are seeds: the two words before them are patterns, and a pattern is worth
 as much as the share of all its occurrences that known data follows. Trusted patterns
 mark further identifiers that no form describes, their values lead to more patterns,
-and so on for a few rounds. Every step is a join or an aggregation over tables of
-patterns and finds; texts are only read to list them.
+and so on until nothing new is learned. Every step is a join or an aggregation over tables
+of patterns and finds; texts are read to list them, and to count the few patterns that
+stand before known data and unknown identifiers alike.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ IDENTIFIER = r"(?<!\S)(?=\S*[0-9]\S*[0-9]\S*[0-9])\S*[^\s.,;:!?)]"
 
 MIN_VALUES = 3
 MIN_TRUST = 0.5
-ROUNDS = 3
+# Places in the table that tells most word pairs of a text from the patterns looked for.
+SLOTS = 1 << 20
 
 
 def _matches(text: Column, form: str, kind: int | None) -> Column:
@@ -43,7 +45,7 @@ def _matches(text: Column, form: str, kind: int | None) -> Column:
     kind_ = F.lit(kind).cast("int").alias("kind")
 
     def match(pair: Column, number: Column) -> Column:
-        words = F.regexp_extract(F.lower(F.right(pair["before"], F.lit(80))), r"(\S+)\s+(\S+)\s+$", 0)
+        words = F.lower(F.reverse(F.regexp_extract(F.reverse(pair["before"]), r"^\s+\S+\s+\S+", 0)))
         context = F.when(words != "", F.xxhash64(F.regexp_replace(words, r"\s+", " ")))
         return F.struct(kind_, number.alias("number"), pair["value"].alias("value"), F.length(pair["before"]).alias("gap"), context.alias("context"))
 
@@ -100,13 +102,23 @@ def _finds(docs: DataFrame) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """How often each of the contexts stands in the texts, whatever follows."""
+    """How often each of the contexts stands in the texts, whatever follows.
+
+    Pairs of words whose slot no context has are passed over inside the text.
+    """
+    slot = F.pmod("context", F.lit(SLOTS))
+    table = bytearray(SLOTS)
+    for row in contexts.select(slot.cast("int").alias("slot")).distinct().collect():  # SLOTS rows at most
+        table[row["slot"]] = 1
+    wanted = F.lit(bytes(table))
     words = docs.select(F.split(F.lower("text"), r"\s+").alias("w")).where(F.size("w") > 2)
     pairs = F.transform(F.sequence(F.lit(1), F.size("w") - 2), lambda i: F.xxhash64(F.concat(F.get("w", i - 1), F.lit(" "), F.get("w", i), F.lit(" "))))
-    return words.select(F.explode(pairs).alias("context")).join(contexts, "context").groupBy("context").agg(F.count("*").alias("seen"))
+    pairs = F.filter(pairs, lambda h: F.substring(wanted, F.pmod(h, F.lit(SLOTS)).cast("int") + 1, F.lit(1)) == F.lit(b"\1"))
+    counts = words.select(F.explode(pairs).alias("context")).groupBy("context").agg(F.count("*").alias("seen"))
+    return counts.join(contexts, "context")
 
 
-def discover(docs: DataFrame, *, rounds: int = ROUNDS) -> tuple[DataFrame, DataFrame]:
+def discover(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All finds and the values that trusted patterns point to.
 
     Returns the written table of finds and a table of ``value`` and ``kind``. A pattern
@@ -114,22 +126,28 @@ def discover(docs: DataFrame, *, rounds: int = ROUNDS) -> tuple[DataFrame, DataF
     of one kind follows at least ``MIN_TRUST`` of its occurrences.
     """
     finds = save(_finds(docs), "personal-data")
-    placed = finds.where("context is not null")
-    values = F.count_distinct("value")
-    # A pattern needs several values in all before it can be trusted in any round.
-    contexts = placed.groupBy("context").agg(values.alias("n")).where(F.col("n") >= MIN_VALUES).select("context")
-    seen = save(_occurrences(docs, contexts), "personal-data")
-    edges = save(placed.join(seen, "context").select("context", "value", "kind", "seen"), "personal-data")
+    placed = finds.where("context is not null").select("context", "value", "kind")
+    # Only a pattern that also stands before something unknown can teach anything.
+    open_ = placed.where("kind is null").select("context").distinct()
+    edges = save(placed.join(open_, "context"), "personal-data")
     learned = save(edges.where("false").select("value", "kind"), "personal-data")
-    for _ in range(rounds):
+    seen = save(edges.where("false").select("context", F.lit(0).cast("long").alias("seen")), "personal-data")
+    values, before = F.count_distinct("value").alias("values"), 0
+    while True:
         known = edges.join(learned.withColumnRenamed("kind", "learned"), "value", "left").withColumn("kind", F.coalesce("kind", "learned"))
-        patterns = known.where("kind is not null").groupBy("context", "kind").agg(
-            values.alias("values"), (F.count("*") / F.first("seen")).alias("trust")
-        )
-        trusted = patterns.where((F.col("values") >= MIN_VALUES) & (F.col("trust") >= MIN_TRUST)).select("context", "kind", "trust")
+        patterns = known.where("kind is not null").groupBy("context", "kind").agg(values, F.count("*").alias("n"))
+        patterns = save(patterns.where(F.col("values") >= MIN_VALUES), "personal-data")
+        new = save(patterns.select("context").distinct().join(seen, "context", "left_anti"), "personal-data")
+        if not new.isEmpty():
+            seen = save(seen.union(_occurrences(docs, new)), "personal-data")
+        trust = (F.col("n") / F.col("seen")).alias("trust")
+        trusted = patterns.join(seen, "context").select("context", "kind", trust).where(F.col("trust") >= MIN_TRUST)
         marked = edges.where("kind is null").drop("kind").join(trusted, "context")
         learned = save(marked.groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind")), "personal-data")
-    return finds, learned
+        found = learned.count()
+        if found <= before:
+            return finds, learned
+        before = found
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 import linewise
+from linewise.llm.words import HASHES
 from linewise.session import new_run_dir
 
 # Text handled at once inside a task; larger Arrow batches are sliced.
@@ -59,9 +60,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
-    """``df.mapInArrow`` with this package at hand in the workers."""
+    """``df.mapInArrow`` with this package at hand in the workers, which keep no memory between tasks."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        HASHES.clear()
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run_and_release, schema)
 
 
 def map_groups(df: DataFrame, keys: list[str], run: Callable[..., pa.Table], schema: str, other: DataFrame | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ MIN_RATIO = 10.0
 # Evidence for a segment relative to the strongest one.
 MIN_SHARE = 0.01
 LEVEL, MIN_MATCH = 9, 5
-MAX_WINDOWS = 1_000_000
+# Windows whose savings a task keeps, some 200 bytes each.
+MAX_WINDOWS = 300_000
 # Ends every window, so that the compressor also looks for matches in its last bytes.
 _TAIL = b" " + b"\n" * 12
 
@@ -180,5 +181,6 @@ def score_toxicity(docs: DataFrame, model: CompressionScorer) -> DataFrame:
         for batch in chunks(batches, text_at):
             scores = pa.array([shared.value.score(t) for t in batch.column(text_at).to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "toxicity"])
+        shared.value.savings.clear()
 
     return map_batches(docs, run, StructType(docs.schema.fields.copy()).add("toxicity", "double"))

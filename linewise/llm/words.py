@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_WORDS = 1_000_000
+# Words whose hashes a worker keeps, some 200 bytes each.
+MAX_WORDS = 300_000
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 

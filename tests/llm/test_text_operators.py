@@ -335,3 +335,19 @@ def test_revisits_take_the_latest_earlier_response(spark):
     }
     assert got["r1"].headers == {"etag": 'W/"1"', "server": "s", "expires": "soon"}
     assert revisits.resolve_revisits(records.where("false")).count() == 0
+
+
+def test_patterns_are_followed_until_nothing_new_is_learned(spark):
+    """Each kind of made-up code follows a pattern that only the code before it makes known."""
+    rng = random.Random(2)
+    chain = ["write to", "ask for", "look up", "file under", "sent by", "room of"]
+    rows = []
+    for step, pattern in enumerate(chain):
+        for i in range(4):
+            value = f"p{i}@x.org" if step == 0 else f"Q{step - 1}{step - 1}00{i}"
+            rows += [(len(rows), f"{pattern} {value} now"), (len(rows) + 1, f"{pattern} Q{step}{step}00{i} now")]
+    rows.append((len(rows), f"{'long' * 40} words stand {'x' * 200} to Q0000 here"))
+    rng.shuffle(rows)
+    got = rows_by_id(personal_data.find_personal_data(spark.createDataFrame(rows, DOC)))
+    missed = [t for i, t in rows if "Q" in t and len(t) < 100 and not got[i].spans]
+    assert not missed
