@@ -31,7 +31,9 @@ IDENTIFIER = r"(?<!\S)(?=\S*[0-9]\S*[0-9]\S*[0-9])\S*[^\s.,;:!?)]"
 MIN_VALUES = 3
 MIN_TRUST = 0.5
 # Places in the table that tells most word pairs of a text from the patterns looked for.
-SLOTS = 1 << 20
+SLOTS = 1 << 16
+# Shares of the texts (one in so many) in which patterns are counted, one after the other.
+SHARES = (64, 8, 1)
 
 
 def _matches(text: Column, form: str, kind: int | None) -> Column:
@@ -118,6 +120,22 @@ def _occurrences(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     return counts.join(contexts, "context")
 
 
+def _plausible(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Total occurrences ``seen`` of the contexts (``context``, ``finds``) that can ever be trusted.
+
+    A pattern stands at least as often in all texts as in some of them. If the finds behind it,
+    known or not, are too few for what a part of the texts shows, more texts can't change that;
+    so common pairs of words are settled early, and only rare ones are counted everywhere.
+    """
+    for share in SHARES:
+        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0) if share > 1 else docs
+        seen = contexts.join(_occurrences(part, contexts.select("context")), "context", "left").fillna(0, ["seen"])
+        contexts = save(seen.where(F.col("finds") >= MIN_TRUST * F.col("seen")), "personal-data")
+        if share > 1:
+            contexts = contexts.drop("seen")
+    return contexts.select("context", "seen")
+
+
 def discover(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All finds and the values that trusted patterns point to.
 
@@ -128,18 +146,20 @@ def discover(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     finds = save(_finds(docs), "personal-data")
     placed = finds.where("context is not null").select("context", "value", "kind")
     # Only a pattern that also stands before something unknown can teach anything.
-    open_ = placed.where("kind is null").select("context").distinct()
-    edges = save(placed.join(open_, "context"), "personal-data")
+    open_ = placed.groupBy("context").agg(F.count("*").alias("finds"), F.count_if(F.col("kind").isNull()).alias("open")).where("open > 0")
+    edges = save(placed.join(open_.select("context", "finds"), "context"), "personal-data")
     learned = save(edges.where("false").select("value", "kind"), "personal-data")
     seen = save(edges.where("false").select("context", F.lit(0).cast("long").alias("seen")), "personal-data")
     values, before = F.count_distinct("value").alias("values"), 0
+    judged = seen.select("context")
     while True:
         known = edges.join(learned.withColumnRenamed("kind", "learned"), "value", "left").withColumn("kind", F.coalesce("kind", "learned"))
-        patterns = known.where("kind is not null").groupBy("context", "kind").agg(values, F.count("*").alias("n"))
+        patterns = known.where("kind is not null").groupBy("context", "kind").agg(values, F.count("*").alias("n"), F.first("finds").alias("finds"))
         patterns = save(patterns.where(F.col("values") >= MIN_VALUES), "personal-data")
-        new = save(patterns.select("context").distinct().join(seen, "context", "left_anti"), "personal-data")
+        new = save(patterns.select("context", "finds").distinct().join(judged, "context", "left_anti"), "personal-data")
         if not new.isEmpty():
-            seen = save(seen.union(_occurrences(docs, new)), "personal-data")
+            seen = save(seen.union(_plausible(docs, new)), "personal-data")
+            judged = save(judged.union(new.select("context")), "personal-data")
         trust = (F.col("n") / F.col("seen")).alias("trust")
         trusted = patterns.join(seen, "context").select("context", "kind", trust).where(F.col("trust") >= MIN_TRUST)
         marked = edges.where("kind is null").drop("kind").join(trusted, "context")
