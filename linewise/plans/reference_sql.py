@@ -851,3 +851,39 @@ _FIRST_LOAD = "(SELECT * FROM sensor_readings WHERE received_at < TIMESTAMP '202
 GOLD_LATE_REFRESH = f"""
 SELECT line_id, date, f.performance AS first_performance, f.oee AS first_oee, a.performance, a.oee
 FROM ({OEE_DAILY.replace("FROM sensor_readings", f"FROM {_FIRST_LOAD}")}) f JOIN ({OEE_DAILY}) a USING (line_id, date)"""
+
+
+# Work orders, downtime subtotals and extremes ------------------------------------------------------
+
+WORK_ORDER_STATES = _with(STATES_SILVER_CTES, MAINT_SILVER_CTES) + """
+, orders AS (
+    SELECT * FROM maint_silver WHERE work_order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY ingest_seq DESC) = 1
+)
+SELECT work_order_id, s.ingest_seq AS state_seq, event_id, o.line_id, maintenance_type, machine_state,
+    greatest(start_timestamp, event_timestamp) AS overlap_start,
+    epoch_us(least(o.end_timestamp, s.end_timestamp)) / 6e7 - epoch_us(greatest(start_timestamp, event_timestamp)) / 6e7 AS overlap_min
+FROM orders o JOIN states_silver s ON o.line_id = s.line_id AND s._is_valid
+    AND o.end_timestamp > start_timestamp AND s.end_timestamp > event_timestamp
+    AND start_timestamp < s.end_timestamp AND event_timestamp < o.end_timestamp"""
+
+DOWNTIME_CUBE = """
+WITH periods AS (
+    SELECT line_id, machine_state,
+        CASE WHEN event_timestamp IS NULL THEN NULL WHEN hour(event_timestamp) BETWEEN 6 AND 13 THEN 'Day'
+             WHEN hour(event_timestamp) BETWEEN 14 AND 21 THEN 'Evening' ELSE 'Night' END AS shift,
+        CAST(date_trunc('week', event_timestamp) AS DATE) AS week_start,
+        CASE WHEN isnan(duration_min) THEN 0 ELSE coalesce(duration_min, 0) END AS minutes
+    FROM machine_states WHERE machine_state IN ('Idle', 'Planned Downtime', 'Unplanned Downtime', 'Maintenance Mode')
+)
+SELECT concat_ws(',', CASE WHEN grouping(line_id) = 0 THEN 'line_id' END, CASE WHEN grouping(machine_state) = 0 THEN 'machine_state' END,
+        CASE WHEN grouping(shift) = 0 THEN 'shift' END, CASE WHEN grouping(week_start) = 0 THEN 'week_start' END) AS grouped_by,
+    line_id, machine_state, shift, week_start, count(*) AS periods, sum(minutes) AS downtime_min
+FROM periods GROUP BY CUBE (line_id, machine_state, shift, week_start)"""
+
+WORST_VIBRATION = _with(SENSOR_SILVER_CTES) + """
+SELECT line_id, CAST(date_trunc('week', "timestamp") AS DATE) AS week_start,
+    CAST(row_number() OVER (PARTITION BY line_id, date_trunc('week', "timestamp") ORDER BY vibration_mm_s DESC, "timestamp") AS INTEGER) AS rank,
+    ingest_seq, "timestamp", machine_state, vibration_mm_s
+FROM sensor_silver WHERE _vibration_mm_s_valid AND line_id IS NOT NULL AND "timestamp" IS NOT NULL
+QUALIFY rank <= 10"""

@@ -1,9 +1,9 @@
 """Query name to library function, for tests that run queries by name."""
 
-from linewise.plans import batch, changes, estimates, kpis, quality, sequences
+from linewise.plans import batch, changes, estimates, insights, kpis, quality, sequences
 from linewise.streaming import jobs as streaming_jobs
 
-MODULES = [kpis, quality, sequences, batch, changes, estimates, streaming_jobs]
+MODULES = [kpis, quality, sequences, batch, changes, estimates, insights, streaming_jobs]
 
 
 def _collect():
