@@ -887,3 +887,39 @@ SELECT line_id, CAST(date_trunc('week', "timestamp") AS DATE) AS week_start,
     ingest_seq, "timestamp", machine_state, vibration_mm_s
 FROM sensor_silver WHERE _vibration_mm_s_valid AND line_id IS NOT NULL AND "timestamp" IS NOT NULL
 QUALIFY rank <= 10"""
+
+
+# Live tables after all input -------------------------------------------------------------------------
+
+FAULT_BURSTS = f"""
+WITH faults AS (
+    SELECT line_id, "timestamp" AS t, {", ".join(f"bool_or(coalesce(NOT isnan({m}) AND {m} NOT BETWEEN {lo} AND {hi}, false)) AS f_{m}" for m, (lo, hi) in MEASURE_RANGES.items())}
+    FROM sensor_readings WHERE line_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+),
+marked AS (
+    SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 4 HOURS, true) AS first FROM faults
+    WHERE {" OR ".join(f"f_{m}" for m in MEASURES)} WINDOW w AS (PARTITION BY line_id ORDER BY t)
+),
+numbered AS (SELECT *, count(*) FILTER (first) OVER (PARTITION BY line_id ORDER BY t) AS burst FROM marked)
+SELECT line_id, min(t) AS burst_start, max(t) AS burst_end, count(*) AS fault_times,
+    {" + ".join(f"CAST(bool_or(f_{m}) AS BIGINT)" for m in MEASURES)} AS measures
+FROM numbered GROUP BY line_id, burst"""
+
+RECENT_STOPS = """
+WITH stops AS (
+    SELECT DISTINCT event_id, line_id, event_timestamp FROM machine_states
+    WHERE machine_state = 'Unplanned Downtime' AND line_id IS NOT NULL AND event_timestamp IS NOT NULL
+),
+windows AS (
+    SELECT line_id, date_trunc('hour', event_timestamp) - h * INTERVAL 1 HOUR AS window_start FROM stops, range(4) r(h)
+)
+SELECT line_id, window_start, window_start + INTERVAL 4 HOURS AS window_end, count(*) AS stops FROM windows GROUP BY ALL"""
+
+INSPECTION_STATE_LIVE = """
+WITH pairs AS (
+    SELECT i.ingest_seq, inspection_id, i.line_id, "timestamp", event_id, machine_state, event_timestamp
+    FROM quality_inspections i LEFT JOIN machine_states s ON i.line_id = s.line_id AND event_timestamp <= "timestamp"
+    QUALIFY row_number() OVER (PARTITION BY i.ingest_seq ORDER BY event_timestamp DESC NULLS LAST, s.ingest_seq DESC) = 1
+)
+SELECT ingest_seq, inspection_id, line_id, "timestamp", event_id, machine_state,
+    (epoch_us("timestamp") - epoch_us(event_timestamp)) / 6e7 AS minutes_in_state FROM pairs"""

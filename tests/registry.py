@@ -2,8 +2,9 @@
 
 from linewise.plans import batch, changes, estimates, insights, kpis, quality, sequences
 from linewise.streaming import jobs as streaming_jobs
+from linewise.streaming import live
 
-MODULES = [kpis, quality, sequences, batch, changes, estimates, insights, streaming_jobs]
+MODULES = [kpis, quality, sequences, batch, changes, estimates, insights, streaming_jobs, live]
 
 
 def _collect():
