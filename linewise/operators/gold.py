@@ -140,8 +140,9 @@ def oee_by_shift(
 
     Availability is 1 without running or unplanned time, performance 0 without readings.
     """
+    mean = F.avg("throughput_units_hr") / F.lit(ideal)
     speed = sensor.where(F.col("machine_state") == config.RUNNING).groupBy("line_id", "date", "shift").agg(
-        F.least(F.avg("throughput_units_hr") / F.lit(ideal), F.lit(1.0)).alias("performance")
+        F.when(mean > 1, F.lit(1.0)).otherwise(mean).alias("performance")  # without values there is none
     )
     total = F.col("run_min") + F.col("unplanned_min")
     return shift_minutes(states).join(speed, ["line_id", "date", "shift"], "left").select(

@@ -26,17 +26,17 @@ BLOCK_ROWS = 1 << 20
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str, *, count_col: str | None = None) -> DataFrame:
     """Keep, per ``keys`` (NULL equal to NULL), the row with the smallest ``order``.
 
-    ``order`` must be unique (an arrival sequence). One aggregation finds the first row
-    and the number of rows of each key; it combines map-side, so a key repeated millions
-    of times never lands whole in one task. If ``count_col`` is given, the result is
-    written to the shared folder and the table-wide number of removed rows is added.
+    ``order`` must be unique (an arrival sequence). A hash aggregation over the keys alone
+    finds each key's first row; it combines map-side, so a key repeated millions of times
+    never lands whole in one task, and only the rows kept are moved with all their columns.
+    If ``count_col`` is given, the table-wide number of removed rows is added.
     """
-    firsts = df.groupBy(*keys).agg(F.min_by(F.struct(*df.columns), order).alias("_row"), F.count("*").alias("_n"))
+    firsts = df.groupBy(*keys).agg(F.min(order).alias("_first"), F.count("*").alias("_n"))
+    kept = df.join(firsts.select("_first"), F.col(order) == F.col("_first"), "left_semi")
     if count_col is None:
-        return firsts.select("_row.*")
-    kept = materialize(firsts.select("_row.*", "_n"))
-    removed = kept.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias(count_col))
-    return kept.drop("_n").crossJoin(F.broadcast(removed))
+        return kept
+    removed = firsts.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias(count_col))
+    return kept.crossJoin(F.broadcast(removed))
 
 
 def split_by_rows(df: DataFrame, keys: Sequence[str], time: str, out: str, *, block_rows: int = BLOCK_ROWS) -> DataFrame:

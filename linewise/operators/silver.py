@@ -101,7 +101,7 @@ def clean_sensor(raw: DataFrame) -> DataFrame:
     """Silver sensor table: dedup, flag (before filling), impute per line, add calendar columns."""
     kept = dedup_keep_first(raw, count_col="_duplicate_dropped")
     kept = kept.withColumns({m: without_nan(m) for m in config.MEASURES})
-    filled = impute_measures(sensor_flags(kept))
+    filled = impute_measures(materialize(sensor_flags(kept)))
     out = filled.withColumns(
         {
             "date": F.to_date("timestamp"),

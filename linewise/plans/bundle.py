@@ -61,14 +61,17 @@ def kpi_views(spark: SparkSession, root: str) -> DataFrame:
     """
     feeds = read_feeds(spark, root)
     tables = {d: silver.CLEANERS[d](feeds.get(d, spark.createDataFrame([], schema))) for d, schema in RAW_SCHEMAS.items()}
+    # OEE needs both of its feeds; without any feed no domain has a score.
+    oee = gold.oee_daily(gold.daily_availability(tables["machine_state"]), gold.daily_performance(tables["sensor"]))
+    scores = quality.quality_scores({d: tables[d] for d in feeds or tables}, inputs.clock(spark))
     views = {
         "reliability": gold.reliability_kpis(tables["machine_state"]),
-        "oee_daily": gold.oee_daily(gold.daily_availability(tables["machine_state"]), gold.daily_performance(tables["sensor"])),
+        "oee_daily": oee if {"sensor", "machine_state"} <= feeds.keys() else oee.where("false"),
         "quality_daily": gold.quality_kpis_daily(tables["quality"]),
         "maintenance": gold.maintenance_summary(tables["maintenance"]),
         "production": gold.production_attainment(tables["erp"]),
         "downtime": reports.downtime_breakdown(tables["machine_state"]),
-        "quality_scores": quality.quality_scores({d: tables[d] for d in feeds}, inputs.clock(spark)),
+        "quality_scores": scores if feeds else scores.where("false"),
     }
     run = new_run_dir(spark, "kpi_views")
     counts = None

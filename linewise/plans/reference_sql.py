@@ -738,7 +738,7 @@ shifts AS (
     FROM pieces GROUP BY ALL
 ),
 speed AS (
-    SELECT line_id, date, shift, least(avg(throughput_units_hr) / 95, 1) AS performance
+    SELECT line_id, date, shift, CASE WHEN avg(throughput_units_hr) > 95 THEN 1 ELSE avg(throughput_units_hr) / 95 END AS performance
     FROM sensor_silver WHERE machine_state = 'Running' GROUP BY ALL
 ),
 rated AS (
