@@ -20,6 +20,7 @@ from linewise.sources.layers import read_table_or_empty
 
 LOAD = "load_date"
 LOG_SCHEMA = f"line_id string, date date, previous_throughput double, mean_throughput double, {LOAD} date"
+READINGS_SCHEMA = f"ingest_seq long, timestamp timestamp_ntz, line_id string, machine_state string, throughput_units_hr double, {LOAD} date, day date"
 # Smaller relative differences come from the order of summation.
 TOLERANCE = 1e-9
 
@@ -40,14 +41,20 @@ def store_readings(readings: DataFrame, out_dir: str) -> list[dt.date]:
     return sorted(r[0] for r in stored.select(LOAD).distinct().collect())
 
 
-def apply_load(spark: SparkSession, out_dir: str, load: dt.date) -> None:
-    """Bring the published means up to date with the stored readings of ``load``.
+def stored_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The readings stored so far; open them once for all loads that are stored."""
+    return _read(spark, f"{out_dir}/readings", READINGS_SCHEMA)
+
+
+def apply_load(readings: DataFrame, out_dir: str, load: dt.date) -> None:
+    """Bring the published means up to date with the stored ``readings`` of ``load``.
 
     Only hours for which the load brought readings are summed up again, from the readings of
     their days. Means follow from the hourly summaries of the lines concerned, and only days
     with another mean than before are written.
     """
-    stored = spark.read.parquet(f"{out_dir}/readings").where(F.col(LOAD) <= F.lit(load))
+    spark = readings.sparkSession
+    stored = readings.where(F.col(LOAD) <= F.lit(load))
     new = stored.where(F.col(LOAD) == F.lit(load)).withColumn("hour", hour_of("timestamp"))
     days = [r[0] for r in new.select("day").distinct().collect()]
     concerned = new.select("line_id", "hour").distinct()
@@ -81,6 +88,8 @@ def restatements(spark: SparkSession, out_dir: str) -> DataFrame:
 def performance_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Daily performance kept up to date load by load as readings arrive, with every value restated."""
     out_dir = new_run_dir(spark, "restatements")
-    for load in store_readings(inputs.raw(spark, root, "sensor"), out_dir):
-        apply_load(spark, out_dir, load)
+    loads = store_readings(inputs.raw(spark, root, "sensor"), out_dir)
+    readings = stored_readings(spark, out_dir)
+    for load in loads:
+        apply_load(readings, out_dir, load)
     return restatements(spark, out_dir)

@@ -31,8 +31,9 @@ def test_each_load_publishes_what_a_full_build_gives(spark, data_dir, scratch):
     readings = inputs.raw(spark, f"{data_dir}/odd", "sensor")
     rows = readings.collect()
     loads = restatements.store_readings(readings, scratch)
+    stored = restatements.stored_readings(spark, scratch)
     for load in loads:
-        restatements.apply_load(spark, scratch, load)
+        restatements.apply_load(stored, scratch, load)
     got = {(r.line_id, r.date, r.load_date): r for r in restatements.restatements(spark, scratch).collect()}
     want, before = {}, {}
     for load in loads:
@@ -47,7 +48,7 @@ def test_each_load_publishes_what_a_full_build_gives(spark, data_dir, scratch):
         assert got[key].previous_throughput == pytest.approx(a) and got[key].mean_throughput == pytest.approx(b)
     files = set(spark.read.parquet(f"{scratch}/restatements").inputFiles())
     again = loads[len(loads) // 2]
-    restatements.apply_load(spark, scratch, again)
+    restatements.apply_load(stored, scratch, again)
     assert {tuple(r) for r in restatements.restatements(spark, scratch).collect()} == {tuple(r) for r in got.values()}
     changed = files ^ set(spark.read.parquet(f"{scratch}/restatements").inputFiles())
     assert all(f"load_date={again}" in f for f in changed)
