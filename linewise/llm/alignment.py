@@ -13,6 +13,7 @@ corpus, and their counts can be handed to every task.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 from linewise.llm.tables import chunks, map_batches
 
 # Characters of the words remembered by a task; forgetting changes no result.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 1_500_000
 # Bytes of text taken at once, since every word of it is an object.
 TEXT_BYTES = 1 << 20
 # A space between two characters that are no white space, where the text can be cut.
@@ -200,6 +201,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None
+        gc.disable()  # what is remembered holds no cycles, and looking for some takes a tenth of the time
         for batch in chunks(batches, most=TEXT_BYTES):
             aligner = aligner or Aligner(shared.value)
             n_a, n_b, groups, links = zip(*aligner.align(batch.column(1).to_pylist()))
@@ -207,6 +209,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
                 [batch.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), pa.array(links, pa.binary())],
                 names=["doc_id", "n_a", "n_b", "groups", "links"],
             )
+        gc.enable()
 
     return map_batches(docs.select("doc_id", "text"), run, f"doc_id {id_type}, n_a long, n_b long, groups string, links binary")
 
