@@ -1,150 +1,178 @@
 """Score texts with a three-word language model that is larger than any one machine.
 
-Documents are dealt into batches. Each batch counts its distinct words and runs of two
-and three words once and sends them, sorted and packed, to shards by a hash of the whole
-run, so a frequent context is spread over all shards. A shard adds up the counts of the
-training documents, builds an Elias-Fano trie of its runs in a memory-mapped file and
-answers every batch with a byte per run. The batch then scores its documents from the
-answers. What is sent grows with the distinct runs of the input; no task holds the whole
-model.
+Documents are dealt into batches. Each batch sends its distinct words and runs of three
+words to shards: a word by its hash, a run by the hash of its first two words, so a frequent
+word's successors are spread over all shards. A shard adds up the counts of the training
+documents and builds a trie in memory-mapped files: word pairs, joined by pointers to their
+successors. A pair's node holds the weight of the estimate from one word less, a
+successor's node its smoothed share in the pair's occurrences, each as a byte. Each batch's runs
+are searched in the trie, and the batch scores its documents from the answers. What is
+sent grows with the distinct runs of the input; no task holds the whole model.
 
 Each level is smoothed towards the one below with a Dirichlet prior: the more often a
-context stands in training, the more its own successors count. That needs no numbers of
-distinct successors, which no shard could tell for a context spread over all of them.
+context stands in training, the more its own successors count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.tables import map_groups, save
-from linewise.llm.trie import PairTrie
+from linewise.llm.trie import ContextTrie, quantised
 from linewise.llm.words import HASHES, mix
 
-BATCH_BYTES = 16 << 20
+# Text of a batch, and text whose runs a shard holds.
+BATCH_BYTES = 8 << 20
+SHARD_BYTES = 24 << 20
 SLICE_ROWS = 500
 # How many occurrences of a context weigh as much as the estimate from one word less.
 PRIOR = {2: 1000.0, 3: 10.0}
-# Counts that a byte can stand for, from code 1: small ones exactly, others in tenths of an octave.
-COUNTS = np.unique(np.rint(2.0 ** (np.arange(280) / 10)))[:255]
 
 _END = np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-def _run(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Key of a context followed by a word: the context in the upper half, both in the lower."""
-    return (mix(context) & ~np.uint64(0xFFFFFFFF)) | (mix(word ^ (context * np.uint64(0x9FB21C651E98DF25))) >> np.uint64(32))
+_HALF = np.uint64(32)
+_ASKED = "shard int, batch int, words binary, word_counts binary, pairs binary, sizes binary, successors binary, counts binary"
+_ANSWERS = "batch int, shard int, word_counts binary, weights binary, weight_values binary, shares binary, share_values binary, total long, distinct long"
 
 
 class _Batch:
-    """Distinct runs of one to three words of a batch of documents, and where each document has them."""
+    """Distinct words, word pairs and successors of pairs of a batch of documents, all rising."""
 
     def __init__(self, table: pa.Table):
-        order = np.argsort(table.column("doc_id").to_numpy(zero_copy_only=False), kind="stable")
-        table = table.take(pa.array(order))  # the same order whenever the batch is read
         self.ids = table.column("doc_id")
-        self.train = table.column("train").to_numpy(zero_copy_only=False).astype(bool)
         words, sizes = [], []
         for start in range(0, table.num_rows, SLICE_ROWS):
             hashes, counts = HASHES.of(table.column("text").slice(start, SLICE_ROWS).to_pylist())
             words.append(np.insert(hashes, np.cumsum(counts), _END))
             sizes.append(counts + 1)
+        HASHES.clear()
         flat, self.sizes = np.concatenate(words), np.concatenate(sizes)
         self.first = np.cumsum(self.sizes) - self.sizes
+        self.train = np.repeat(table.column("train").to_numpy(zero_copy_only=False).astype(bool), self.sizes)
+        self.words, self.word_at = np.unique(flat, return_inverse=True)
         before = np.roll(flat, 1)
         before[self.first] = _END  # a text begins where another has ended
-        pairs = _run(before, flat)
-        before = np.roll(pairs, 1)
-        before[self.first] = 0  # only one word of context there
-        self.levels = {n: np.unique(keys, return_inverse=True) for n, keys in ((1, flat), (2, pairs), (3, _run(before, flat)))}
-
-    def counted(self, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """How often the training documents have each key."""
-        return np.bincount(at[np.repeat(self.train, self.sizes)], minlength=len(keys))
+        self.pairs, self.pair_at = np.unique(mix(flat ^ mix(before)), return_inverse=True)
+        after = np.roll(flat, -1) >> _HALF
+        after[self.first + self.sizes - 1] = 0  # nothing follows an end
+        self.runs = (self.pair_at.astype(np.uint64) << _HALF) | after
 
 
-def _shards(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys by shard, rising in each, and where each shard ends."""
-    shard = (mix(keys) % np.uint64(count)).astype(np.min_scalar_type(count))  # short numbers sort faster
-    return np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard, minlength=count))
+def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard's part of the rising keys begins, and the end."""
+    bounds = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+    return np.append(np.searchsorted(keys, bounds), len(keys))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Byte planes of the numbers, which compress well where upper bytes are mostly zero."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Byte planes of the numbers, as many as the largest needs, after their number."""
+    width = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8")[:, 0]
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view("<u8")[:, 0]
+
+
+def _rising(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data), dtype=np.uint64)
 
 
 def _ask(table: pa.Table, shards: int) -> pa.Table:
-    """The batch's runs of words with their counts, a row for each length (level) and shard."""
-    batch, rows = _Batch(table), []
-    for level, (keys, at) in batch.levels.items():
-        counts = batch.counted(keys, at)
-        order, ends = _shards(keys, shards)
-        for shard, own in enumerate(np.split(order, ends[:-1])):
-            if len(own):
-                gaps = np.diff(keys[own], prepend=np.uint64(0))
-                rows.append((shard, level, table.column("batch")[0].as_py(), _pack(gaps), _pack(counts[own])))
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["shard", "level", "batch", "keys", "counts"])
+    """The batch's words and runs with their counts in training documents, a row for each shard."""
+    batch, number, rows = _Batch(table), table.column("batch")[0].as_py(), []
+    word_counts = np.bincount(batch.word_at[batch.train], minlength=len(batch.words))
+    runs = np.sort((batch.runs << np.uint64(1)) | batch.train)
+    starts = np.flatnonzero(np.diff(runs >> np.uint64(1), prepend=~np.uint64(0)))
+    counts = np.add.reduceat(runs & np.uint64(1), starts)
+    runs = runs[starts] >> np.uint64(1)
+    sizes = np.bincount((runs >> _HALF).astype(np.int64), minlength=len(batch.pairs))
+    word_cuts, pair_cuts = _cuts(batch.words, shards), _cuts(batch.pairs, shards)
+    run_cuts = np.append(0, np.cumsum(sizes))[pair_cuts]
+    for shard in range(shards):
+        word, pair, run = (slice(cuts[shard], cuts[shard + 1]) for cuts in (word_cuts, pair_cuts, run_cuts))
+        if word.start < word.stop or pair.start < pair.stop:
+            gaps = [_pack(np.diff(keys, prepend=np.uint64(0))) for keys in (batch.words[word], batch.pairs[pair])]
+            successors = runs[run].astype("<u4").tobytes()  # the lower half
+            rows.append((shard, number, gaps[0], _pack(word_counts[word]), gaps[1], _pack(sizes[pair]), successors, _pack(counts[run])))
+    types = [pa.int32()] * 2 + [pa.binary()] * 6
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[c.split()[0] for c in _ASKED.split(", ")])
+
+
+def _trie(pairs: list[np.ndarray], sizes: list[np.ndarray], successors: list[np.ndarray], counts: list[np.ndarray]) -> tuple[ContextTrie, np.ndarray, np.ndarray]:
+    """A trie of the runs seen in training, and what the bytes of its two levels stand for."""
+    contexts, at = np.unique(np.concatenate(pairs), return_inverse=True)
+    seen = np.concatenate(counts)
+    runs = ((np.repeat(at.astype(np.uint64), np.concatenate(sizes)) << _HALF) | np.concatenate(successors))[seen > 0]
+    order = np.argsort(runs)
+    runs, seen = runs[order], seen[seen > 0][order].astype(np.int64)
+    starts = np.flatnonzero(np.diff(runs, prepend=~np.uint64(0)))
+    runs, seen = runs[starts], np.add.reduceat(seen, starts) if len(starts) else seen
+    context = (runs >> _HALF).astype(np.int64)
+    total = np.bincount(context, seen, len(contexts))
+    shares, share_values = quantised(seen / (total[context] + PRIOR[3]), 0.0)
+    known = np.flatnonzero(total)
+    weights, weight_values = quantised(PRIOR[3] / (total[known] + PRIOR[3]), 1.0)
+    trie = ContextTrie(contexts[known], np.bincount(context, minlength=len(contexts))[known], runs & np.uint64(0xFFFFFFFF), weights, shares)
+    return trie, weight_values, share_values
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Add up a shard's counts and look up what each batch asked for.
+    """Add up a shard's counts, build its trie and search it for each batch's runs.
 
-    Also the shard's sum of counts and number of words seen in training, with one answer.
+    Also the shard's number of training tokens and of different ones, with one answer.
     """
-    level = table.column("level")[0].as_py()
-    asked = [np.cumsum(_unpack(k.as_py()), dtype=np.uint64) for k in table.column("keys")]
-    keys, at = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.zeros(len(keys), np.int64)
-    np.add.at(counts, at, np.concatenate([_unpack(c.as_py()).astype(np.int64) for c in table.column("counts")]))
-    if level == 1:
-        ends = np.cumsum([len(a) for a in asked])
-        answers = [_pack(counts[own]) for own in np.split(at, ends[:-1])]
-    else:
-        known = counts > 0
-        codes = (np.searchsorted((COUNTS[1:] + COUNTS[:-1]) / 2, counts[known]) + 1).astype(np.uint8)
-        trie = PairTrie(keys[known], codes)
-        answers = [trie.find(own).tobytes() for own in asked]
-        trie.close()
-    total, distinct = [0] * len(asked), [0] * len(asked)
-    total[0], distinct[0] = int(counts.sum()), int((counts > 0).sum())
-    return pa.table({"batch": table.column("batch"), "level": table.column("level"), "shard": table.column("shard"), "answers": pa.array(answers, pa.binary()), "total": pa.array(total, pa.int64()), "words": pa.array(distinct, pa.int64())})
-
-
-def _score(docs: pa.Table, answers: pa.Table, shards: int, tokens: int, distinct: int) -> pa.Table:
-    """Score a batch's documents from the shards' answers."""
-    batch = _Batch(docs)
-    decoded = np.append(0, COUNTS).astype(np.int64)
-    got = {(r["level"], r["shard"]): r["answers"] for r in answers.to_pylist()}
-
-    def counts_of(level: int) -> np.ndarray:
-        keys, at = batch.levels[level]
-        order, ends = _shards(keys, shards)
-        out = np.zeros(len(keys), np.int64)
-        for shard, own in enumerate(np.split(order, ends[:-1])):
-            if len(own):
-                data = got[level, shard]
-                out[own] = _unpack(data) if level == 1 else decoded[np.frombuffer(data, np.uint8)]
-        return out[at]
-
-    counts = counts_of(1)
+    def column(name: str, read: Callable[[bytes], np.ndarray]) -> list[np.ndarray]:
+        return [read(v.as_py()) for v in table.column(name)]
+
+    words = column("words", _rising)
+    keys, at = np.unique(np.concatenate(words), return_inverse=True)
+    counts = np.bincount(at, np.concatenate(column("word_counts", _unpack)), len(keys)).astype(np.int64)
+    word_counts = [_pack(counts[own]) for own in np.split(at, np.cumsum([len(w) for w in words])[:-1])]
+    pairs, sizes = column("pairs", _rising), [s.astype(np.int64) for s in column("sizes", _unpack)]
+    successors = column("successors", lambda data: np.frombuffer(data, "<u4"))
+    trie, weight_values, share_values = _trie(pairs, sizes, successors, column("counts", _unpack))
+    found = [[codes.tobytes() for codes in trie.find(*asked)] for asked in zip(pairs, sizes, successors)]
+    trie.close()
+    rows, rest = len(found), [0] * (len(found) - 1)
+    return pa.table({
+        "batch": table.column("batch"), "shard": table.column("shard"), "word_counts": pa.array(word_counts, pa.binary()),
+        "weights": pa.array([f[0] for f in found], pa.binary()), "weight_values": pa.array([weight_values.tobytes()] * rows, pa.binary()),
+        "shares": pa.array([f[1] for f in found], pa.binary()), "share_values": pa.array([share_values.tobytes()] * rows, pa.binary()),
+        "total": pa.array([int(counts.sum()), *rest], pa.int64()), "distinct": pa.array([int((counts > 0).sum()), *rest], pa.int64()),
+    })
+
+
+def _score(docs: pa.Table, answers: pa.Table, tokens: int, distinct: int) -> pa.Table:
+    """Score a batch's documents from the shards' answers, which follow each other as its keys do."""
+    batch, answers = _Batch(docs), answers.sort_by("shard").to_pylist()
+
+    def values(name: str) -> np.ndarray:
+        return np.concatenate([np.frombuffer(a[f"{name}_values"], np.float32)[np.frombuffer(a[f"{name}s"], np.uint8)] for a in answers]).astype(float)
+
+    counts = np.concatenate([_unpack(a["word_counts"]) for a in answers]).astype(np.int64)[batch.word_at]
     single = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
     context = np.roll(counts, 1)
     context[batch.first] = counts[batch.first + batch.sizes - 1]  # as many starts as ends
-    smoothed = single
-    for level, prior in PRIOR.items():
-        runs = counts_of(level)
-        smoothed = (np.minimum(runs, context) + prior * smoothed) / (context + prior)
-        context = np.roll(runs, 1)
-        context[batch.first] = 0
-    add = lambda x: np.add.reduceat(x, batch.first)
+    weight = values("weight")[batch.pair_at]
+    pairs = PRIOR[3] / weight - PRIOR[3]  # the pair's occurrences, from its weight
+    smoothed = (np.minimum(pairs, context) + PRIOR[2] * single) / (context + PRIOR[2])
+    # Nodes tell of the token after their pair; a first token has only one word of context.
+    share = np.roll(values("share")[np.unique(batch.runs, return_inverse=True)[1]], 1)
+    weight = np.roll(weight, 1)
+    share[batch.first], weight[batch.first] = 0, 1
+    smoothed = np.minimum(share + weight * smoothed, 1)
+
+    def add(x: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(x, batch.first)
+
     return pa.table({
         "doc_id": batch.ids, "n_tokens": pa.array(batch.sizes), "n_known": pa.array(add((counts > 0).astype(np.int64))),
         "train_tokens": pa.array(np.full(len(batch.sizes), tokens, np.int64)), "base_score": pa.array(add(np.log10(single))), "score": pa.array(add(np.log10(smoothed))),
@@ -160,16 +188,16 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     are scored each; without training texts all tokens are equally unlikely.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = size // BATCH_BYTES + 1
+    batches, shards = size // BATCH_BYTES + 1, size // SHARD_BYTES + 1
     rows = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
-    rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
-    asked = map_groups(rows, ["batch"], lambda t: _ask(t, count), "shard int, level int, batch int, keys binary, counts binary")
-    answers = save(map_groups(asked, ["shard", "level"], _answer, "batch int, level int, shard int, answers binary, total long, words long"), "language-model")
-    totals = answers.where("level = 1").agg(F.sum("total"), F.sum("words")).first()
+    rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int"))
+    asked = map_groups(rows, ["batch"], lambda t: _ask(t, shards), _ASKED)
+    answers = save(map_groups(asked, ["shard"], _answer, _ANSWERS), "language-model")
+    totals = answers.agg(F.sum("total"), F.sum("distinct")).first()
     tokens, distinct = totals[0] or 0, totals[1] or 0
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return map_groups(
-        rows, ["batch"], lambda t, a: _score(t, a, count, tokens, distinct),
+        rows, ["batch"], lambda t, a: _score(t, a, tokens, distinct),
         f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-        answers.select("batch", "level", "shard", "answers"),
+        answers.drop("total", "distinct"),
     )

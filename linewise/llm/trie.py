@@ -1,4 +1,4 @@
-"""A two-level trie of word pairs in Elias-Fano form, read from a memory-mapped file."""
+"""A trie of word pairs and their successors in Elias-Fano form, read from memory-mapped files."""
 
 from __future__ import annotations
 
@@ -31,9 +31,11 @@ class EliasFano:
         if len(bits) % 8:  # bits past the end are no zeros
             packed[-1] |= np.uint8(0xFF << len(bits) % 8 & 0xFF)
         self.high = _mapped(packed, folder / f"{name}.high")
-        # Zeros before each block of 8 bytes.
+        # Zeros and ones before each block of 8 bytes.
         blocks = np.add.reduceat(_ZEROS[packed], np.arange(0, len(packed), 8))
-        self.before = _mapped(np.cumsum(blocks) - blocks, folder / f"{name}.before")
+        zeros = np.cumsum(blocks) - blocks
+        self.zeros = _mapped(zeros, folder / f"{name}.zeros")
+        self.ones = _mapped(64 * np.arange(len(zeros)) - zeros, folder / f"{name}.ones")
         self.low = _mapped(self._pack(numbers), folder / f"{name}.low")
 
     def _pack(self, numbers: np.ndarray) -> np.ndarray:
@@ -51,17 +53,25 @@ class EliasFano:
         value = (self.low[word] >> bit) | ((self.low[word + 1] << np.uint64(1)) << (np.uint64(63) - bit))
         return value & np.uint64((1 << self.shift) - 1)
 
-    def _zero(self, k: np.ndarray) -> np.ndarray:
-        """Position of the ``k``-th zero."""
-        block = np.searchsorted(self.before, k, side="right") - 1
-        left, at = k - self.before[block], block * 8
+    def _position(self, k: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
+        """Position of the ``k``-th zero, or with all bits flipped of the ``k``-th one."""
+        block = np.searchsorted(before, k, side="right") - 1
+        left, at = k - before[block], block * 8
         for _ in range(7):
-            zeros = _ZEROS[self.high[np.minimum(at, len(self.high) - 1)]]
+            zeros = _ZEROS[self.high[np.minimum(at, len(self.high) - 1)] ^ flip]
             go = left >= zeros
             left, at = np.where(go, left - zeros, left), at + go
             if not go.any():
                 break
-        return at * 8 + _NTH_ZERO[self.high[at], left]
+        return at * 8 + _NTH_ZERO[self.high[at] ^ flip, left]
+
+    def _zero(self, k: np.ndarray) -> np.ndarray:
+        return self._position(k, self.zeros, 0)
+
+    def get(self, i: np.ndarray) -> np.ndarray:
+        """The numbers at positions ``i``."""
+        high = (self._position(i, self.ones, 0xFF) - i).astype(np.uint64)
+        return (high << np.uint64(self.shift)) | self._low(i)
 
     def find(self, x: np.ndarray) -> np.ndarray:
         """Position of each ``x``, or -1 where it is not among the numbers."""
@@ -86,32 +96,62 @@ def _mapped(array: np.ndarray, path: Path) -> np.ndarray:
     return np.memmap(path, array.dtype, "r") if len(array) else array
 
 
-class PairTrie:
-    """Contexts, their successors and a one-byte code for each pair.
+def quantised(values: np.ndarray, missing: float) -> tuple[np.ndarray, np.ndarray]:
+    """A byte for each positive value, and what each byte stands for; 0 stands for ``missing``.
 
-    A pair is a 64-bit key: its context in the upper half, its successor in the lower.
+    Up to 255 different values are kept as they are. More share bins of equal ratio, each
+    standing for the mean of its values.
     """
+    distinct, at = np.unique(values.astype(np.float32), return_inverse=True)
+    if len(distinct) > 255:
+        place = np.log(distinct / distinct[0]) / np.log(distinct[-1] / distinct[0])
+        codes = np.minimum(place * 255, 254).astype(np.int64)
+        held = np.bincount(codes, minlength=255)
+        distinct = np.bincount(codes, distinct, 255) / np.maximum(held, 1)
+        at = codes[at]
+    return (at + 1).astype(np.uint8), np.append(missing, distinct).astype(np.float32)
+
 
-    def __init__(self, keys: np.ndarray, codes: np.ndarray):
+class ContextTrie:
+    """Contexts and their successors, two levels joined by rising pointers, a byte for each node.
+
+    ``contexts`` rise; ``sizes`` are their numbers of successors, which rise within each context.
+    """
+
+    def __init__(self, contexts: np.ndarray, sizes: np.ndarray, successors: np.ndarray, context_codes: np.ndarray, codes: np.ndarray):
         self.folder = tempfile.TemporaryDirectory(prefix="trie-")
         folder = Path(self.folder.name)
-        contexts, starts = np.unique(keys >> np.uint64(32), return_index=True)
-        self.contexts = EliasFano(contexts, folder, "contexts")
-        sizes = np.diff(np.append(starts, len(keys)))
-        rank = np.repeat(np.arange(len(contexts), dtype=np.uint64), sizes)
-        # Counted on from context to context, successors rise over the whole level.
-        self.successors = EliasFano((rank << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF)), folder, "successors")
+        self.least = contexts[0] if len(contexts) else np.uint64(0)
+        self.contexts = EliasFano(contexts - self.least, folder, "contexts")
+        self.pointers = EliasFano(np.append(0, np.cumsum(sizes)).astype(np.uint64), folder, "pointers")
+        self.successors = _mapped(successors.astype(np.uint32), folder / "successors")
+        self.context_codes = _mapped(context_codes, folder / "context-codes")
         self.codes = _mapped(codes, folder / "codes")
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The code of each pair, 0 where it is unknown."""
-        rank = self.contexts.find(keys >> np.uint64(32))
+    def find(self, contexts: np.ndarray, sizes: np.ndarray, successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of the contexts and of the successors asked for in each, 0 where unknown."""
+        rank = np.full(len(contexts), -1, np.int64)
+        above = np.flatnonzero(contexts >= self.least)
+        rank[above] = self.contexts.find(contexts[above] - self.least)
         known = np.flatnonzero(rank >= 0)
-        at = self.successors.find((rank[known].astype(np.uint64) << np.uint64(32)) | (keys[known] & np.uint64(0xFFFFFFFF)))
-        out = np.zeros(len(keys), np.uint8)
-        out[known[at >= 0]] = self.codes[at[at >= 0]]
-        return out
+        of_contexts, start, end = np.zeros(len(contexts), np.uint8), np.zeros(len(contexts), np.int64), np.zeros(len(contexts), np.int64)
+        of_contexts[known] = self.context_codes[rank[known]]
+        start[known], end[known] = self.pointers.get(rank[known]), self.pointers.get(rank[known] + 1)
+        out = np.zeros(len(successors), np.uint8)
+        low, high = np.repeat(start, sizes), np.repeat(end, sizes)
+        open_ = np.flatnonzero(low < high)
+        low, high, asked = low[open_], high[open_], successors[open_]
+        while len(open_):  # halve each context's range until its successor is met
+            middle = (low + high) >> 1
+            here = self.successors[middle]
+            met = here == asked
+            out[open_[met]] = self.codes[middle[met]]
+            less = here < asked
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+            more = ~met & (low < high)
+            open_, low, high, asked = open_[more], low[more], high[more], asked[more]
+        return of_contexts, out
 
     def close(self) -> None:
-        del self.contexts, self.successors, self.codes
+        del self.contexts, self.pointers, self.successors, self.context_codes, self.codes
         self.folder.cleanup()

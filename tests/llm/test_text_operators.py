@@ -12,7 +12,7 @@ import pytest
 from linewise.llm import decontamination, fingerprints, language, language_model, near_duplicates, packing
 from linewise.llm import page_text, personal_data, revisits, toxicity
 from linewise.llm.components import connected_components
-from linewise.llm.trie import PairTrie
+from linewise.llm.trie import ContextTrie, quantised
 from linewise.llm.vocabulary import WordIds
 from pyspark.sql import functions as F
 
@@ -218,15 +218,29 @@ def test_fingerprints_of_equal_edited_and_other_texts(spark, odd_docs, no_docs):
 @pytest.mark.parametrize("size, top", [(0, 10), (5, 20), (1000, 5000), (1000, 2**63), (3, 2**64 - 1)])
 def test_trie_finds_all_pairs_and_no_others(size, top):
     rng = np.random.default_rng(size)
-    keys = np.unique(rng.integers(0, top, size, dtype=np.uint64))
-    codes = (np.arange(len(keys)) % 255 + 1).astype(np.uint8)
-    asked = np.concatenate([keys, keys + np.uint64(1), rng.integers(0, top, 500, dtype=np.uint64)])
-    trie = PairTrie(keys, codes)
-    known = dict(zip(keys.tolist(), codes.tolist()))
-    assert trie.find(asked).tolist() == [known.get(k, 0) for k in asked.tolist()]
+    contexts = np.unique(rng.integers(0, top, size, dtype=np.uint64))
+    successors = [np.unique(rng.integers(0, 300, rng.integers(1, 100))) for _ in contexts]
+    sizes = np.array([len(s) for s in successors], np.int64)
+    of_contexts, codes = ((np.arange(n) % 255 + 1).astype(np.uint8) for n in (len(contexts), sizes.sum()))
+    flat = np.concatenate([np.zeros(0, np.int64), *successors])
+    known = dict(zip(zip(np.repeat(contexts, sizes).tolist(), flat.tolist()), codes.tolist()))
+    asked = np.concatenate([contexts, contexts + np.uint64(1), rng.integers(0, top, 500, dtype=np.uint64)])
+    after = rng.integers(0, 300, 3 * len(asked)).astype(np.uint32)
+    trie = ContextTrie(contexts, sizes, flat, of_contexts, codes)
+    got = trie.find(asked, np.full(len(asked), 3), after)
+    upper = dict(zip(contexts.tolist(), of_contexts.tolist()))
+    assert got[0].tolist() == [upper.get(c, 0) for c in asked.tolist()]
+    assert got[1].tolist() == [known.get(run, 0) for run in zip(np.repeat(asked, 3).tolist(), after.tolist())]
     trie.close()
 
 
+def test_bytes_stand_for_few_values_exactly_and_for_many_closely():
+    for values in (np.repeat(np.arange(1, 256) / 7, 3), np.geomspace(1e-7, 1, 10_000), np.zeros(0)):
+        codes, stand_for = quantised(values, 0.5)
+        assert stand_for[0] == 0.5 and 0 not in codes
+        assert stand_for[codes] == pytest.approx(values, rel=1e-6 if len(values) < 1000 else 0.04)
+
+
 def test_single_word_scores_are_exact_and_pairs_help_on_known_text(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, "the cat sat on a mat" if i % 2 else "a dog ran") for i in range(20)] + [(20, "the cat ran far")], DOC)
     got = rows_by_id(language_model.score_texts(docs, F.col("doc_id") < 20))
