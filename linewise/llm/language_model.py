@@ -19,17 +19,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from linewise.llm.tables import map_groups, save
 from linewise.llm.trie import ContextTrie, quantised
-from linewise.llm.words import HASHES, mix
+from linewise.llm.words import mix
 
 # Text of a batch, and text whose runs a shard holds.
 BATCH_BYTES = 8 << 20
 SHARD_BYTES = 24 << 20
-SLICE_ROWS = 500
 # How many occurrences of a context weigh as much as the estimate from one word less.
 PRIOR = {2: 1000.0, 3: 10.0}
 
@@ -39,18 +40,26 @@ _ASKED = "shard int, batch int, words binary, word_counts binary, pairs binary,
 _ANSWERS = "batch int, shard int, word_counts binary, weights binary, weight_values binary, shares binary, share_values binary, total long, distinct long"
 
 
+def _word_hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each text's number of words; each different word is hashed once."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))).combine_chunks()
+    words = split.flatten().dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+    # White space at either end of a text leaves an empty word there.
+    real = np.array(pc.not_equal(pc.binary_length(words.dictionary), 0))
+    at = words.indices.to_numpy()
+    is_word = real[at]
+    counts = np.diff(np.append(0, np.cumsum(is_word))[split.offsets.to_numpy() - split.offsets[0].as_py()])
+    return hashes[at[is_word]], counts
+
+
 class _Batch:
     """Distinct words, word pairs and successors of pairs of a batch of documents, all rising."""
 
     def __init__(self, table: pa.Table):
         self.ids = table.column("doc_id")
-        words, sizes = [], []
-        for start in range(0, table.num_rows, SLICE_ROWS):
-            hashes, counts = HASHES.of(table.column("text").slice(start, SLICE_ROWS).to_pylist())
-            words.append(np.insert(hashes, np.cumsum(counts), _END))
-            sizes.append(counts + 1)
-        HASHES.clear()
-        flat, self.sizes = np.concatenate(words), np.concatenate(sizes)
+        hashes, counts = _word_hashes(table.column("text"))
+        flat, self.sizes = np.insert(hashes, np.cumsum(counts), _END), counts + 1
         self.first = np.cumsum(self.sizes) - self.sizes
         self.train = np.repeat(table.column("train").to_numpy(zero_copy_only=False).astype(bool), self.sizes)
         self.words, self.word_at = np.unique(flat, return_inverse=True)

@@ -241,6 +241,17 @@ def test_bytes_stand_for_few_values_exactly_and_for_many_closely():
         assert stand_for[codes] == pytest.approx(values, rel=1e-6 if len(values) < 1000 else 0.04)
 
 
+def test_texts_are_split_at_ascii_white_space_only(spark):
+    texts = [" \t one  TWO\x0b\x0cthree\r\n", "", None, "  ", "\x1cÀ B\u00a0c\x1f d\u2003e\x85", "x"]
+    got = rows_by_id(language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), DOC), F.lit(True)))
+    words = [(t or "").encode().lower().split() for t in texts]
+    assert [got[i].n_tokens for i in range(len(texts))] == [len(w) + 1 for w in words]
+    counts = Counter(w for own in words for w in [*own, None])
+    for i, own in enumerate(words):
+        want = sum(np.log10((counts[w] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for w in [*own, None])
+        assert got[i].base_score == pytest.approx(want)
+
+
 def test_single_word_scores_are_exact_and_pairs_help_on_known_text(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, "the cat sat on a mat" if i % 2 else "a dog ran") for i in range(20)] + [(20, "the cat ran far")], DOC)
     got = rows_by_id(language_model.score_texts(docs, F.col("doc_id") < 20))
