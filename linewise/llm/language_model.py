@@ -44,7 +44,7 @@ def _word_hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each text's number of words; each different word is hashed once."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))).combine_chunks()
     words = split.flatten().dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+    hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64, len(words.dictionary))
     # White space at either end of a text leaves an empty word there.
     real = np.array(pc.not_equal(pc.binary_length(words.dictionary), 0))
     at = words.indices.to_numpy()
