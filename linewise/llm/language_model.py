@@ -20,6 +20,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -36,6 +37,8 @@ PRIOR = {2: 1000.0, 3: 10.0}
 
 _END = np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
+# 56 bits tell pairs apart well enough; the empty byte costs nothing when sent.
+_PAIR_BITS = ~np.uint64(0xFF)
 _ASKED = "shard int, batch int, words binary, word_counts binary, pairs binary, sizes binary, successors binary, counts binary"
 _ANSWERS = "batch int, shard int, word_counts binary, weights binary, weight_values binary, shares binary, share_values binary, total long, distinct long"
 
@@ -65,7 +68,7 @@ class _Batch:
         self.words, self.word_at = np.unique(flat, return_inverse=True)
         before = np.roll(flat, 1)
         before[self.first] = _END  # a text begins where another has ended
-        self.pairs, self.pair_at = np.unique(mix(flat ^ mix(before)), return_inverse=True)
+        self.pairs, self.pair_at = np.unique(mix(flat ^ mix(before)) & _PAIR_BITS, return_inverse=True)
         after = np.roll(flat, -1) >> _HALF
         after[self.first + self.sizes - 1] = 0  # nothing follows an end
         self.runs = (self.pair_at.astype(np.uint64) << _HALF) | after
@@ -78,12 +81,13 @@ def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Byte planes of the numbers, as many as the largest needs, after their number."""
+    """Byte planes of the numbers, as many as the largest needs, after their number; compressed."""
     width = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
-    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return zstandard.compress(bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
+    data = zstandard.decompress(data)
     planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
     out = np.zeros((planes.shape[1], 8), np.uint8)
     out[:, : data[0]] = planes.T
@@ -148,7 +152,7 @@ def _answer(table: pa.Table) -> pa.Table:
     pairs, sizes = column("pairs", _rising), [s.astype(np.int64) for s in column("sizes", _unpack)]
     successors = column("successors", lambda data: np.frombuffer(data, "<u4"))
     trie, weight_values, share_values = _trie(pairs, sizes, successors, column("counts", _unpack))
-    found = [[codes.tobytes() for codes in trie.find(*asked)] for asked in zip(pairs, sizes, successors)]
+    found = [[_pack(codes) for codes in trie.find(*asked)] for asked in zip(pairs, sizes, successors)]
     trie.close()
     rows, rest = len(found), [0] * (len(found) - 1)
     return pa.table({
@@ -164,7 +168,7 @@ def _score(docs: pa.Table, answers: pa.Table, tokens: int, distinct: int) -> pa.
     batch, answers = _Batch(docs), answers.sort_by("shard").to_pylist()
 
     def values(name: str) -> np.ndarray:
-        return np.concatenate([np.frombuffer(a[f"{name}_values"], np.float32)[np.frombuffer(a[f"{name}s"], np.uint8)] for a in answers]).astype(float)
+        return np.concatenate([np.frombuffer(a[f"{name}_values"], np.float32)[_unpack(a[f"{name}s"])] for a in answers]).astype(float)
 
     counts = np.concatenate([_unpack(a["word_counts"]) for a in answers]).astype(np.int64)[batch.word_at]
     single = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
