@@ -75,11 +75,11 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, **texts: str) -> DataFrame:
 
     Null and empty texts share one fingerprint. Rows are not moved.
     """
-    joined = docs.crossJoin(F.broadcast(lexicon))  # one row of bounded size
+    joined = docs.crossJoin(F.broadcast(lexicon.select(F.col("lexicon").alias("_lexicon"))))  # one row of bounded size
     joined = joined.withColumns({f"_own_{name}": terms(F.col(text)) for name, text in texts.items()})
-    joined = joined.withColumns({f"_dealt_{name}": _dealt(F.col(f"_own_{name}"), F.col("lexicon")) for name in texts})
+    joined = joined.withColumns({f"_dealt_{name}": _dealt(F.col(f"_own_{name}"), F.col("_lexicon")) for name in texts})
     joined = joined.withColumns({name: _codes(F.col(f"_dealt_{name}"), F.col(f"_own_{name}")) for name in texts})
-    return joined.drop("lexicon", *[f"{step}_{name}" for step in ("_own", "_dealt") for name in texts])
+    return joined.drop("_lexicon", *[f"{step}_{name}" for step in ("_own", "_dealt") for name in texts])
 
 
 def next_documents(docs: DataFrame) -> DataFrame:

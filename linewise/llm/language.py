@@ -9,7 +9,6 @@ is trained with numpy on labelled text and applied to every window of every text
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,7 +26,10 @@ FILTERS = 8
 MAX_FIT_ROWS = 4000
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str | None) -> bool:
+    """Whether the text has a letter; digits in circles and fractions are none."""
+    return any(map(str.isalpha, text or ""))
 
 
 def windows_of(texts: Iterable[str], size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +96,7 @@ class ByteNetwork:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its probability, averaged over the windows; ``und`` without a letter."""
-        lettered = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        lettered = [i for i, t in enumerate(texts) if has_letter(t)]
         out = [(UNKNOWN, 0.0)] * len(texts)
         if lettered and self.languages:
             windows, owner = windows_of(texts[i] for i in lettered)
@@ -115,7 +117,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def fit(rows: Iterable[tuple[str | None, str]], *, steps: int = 1500) -> ByteNetwork:
     """Train a network on (text, language) rows; texts without a letter teach nothing."""
-    rows = [(t, lang) for t, lang in rows if lang is not None and t and _LETTER.search(t)]
+    rows = [(t, lang) for t, lang in rows if lang is not None and has_letter(t)]
     languages = sorted({lang for _, lang in rows})
     network = ByteNetwork(languages)
     if len(languages) > 1:

@@ -106,9 +106,12 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
         hits = row & places.get(line, 0)
         row = ((row + hits) | (row - hits)) & full
         rows.append(row)
+
+    def zeros(row: int, upto: int) -> int:
+        return upto - (row & ((1 << upto) - 1)).bit_count()
+
     common, at = set(), len(other)
     for i in range(len(own), 0, -1):
-        zeros = lambda r, j: j - (r & ((1 << j) - 1)).bit_count()
         while at and zeros(rows[i], at) == zeros(rows[i], at - 1):
             at -= 1
         if at and zeros(rows[i - 1], at) < zeros(rows[i], at):

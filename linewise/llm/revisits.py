@@ -43,6 +43,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     differ; or ``missing`` without an earlier response with status 200. Only resolved rows
     have content. Among responses of one instant the larger id counts; a response of the
     revisit's own instant counts as earlier. Null URLs and times are never matched.
+    A response that is stored twice counts once; a revisit that is stored twice gets two rows.
     """
     facts = F.struct("fetched_at", "record_id", "digest", _tag(F.col("headers")).alias("etag"),
                      F.try_element_at("headers", F.lit("last-modified")).alias("modified"))
@@ -70,6 +71,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.when(F.col("match").isNotNull() & agree, F.col("match.record_id")).alias("response_id"),
     )
     content = records.where("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "digest", "payload")
+    content = content.dropDuplicates(["response_id"])
     kept = F.map_filter("stored", lambda k, v: ~F.coalesce(F.map_contains_key("updates", k), F.lit(False)))
     merged = F.map_concat(kept, F.coalesce("updates", F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>"))))
     return found.join(content, "response_id", "left").select(

@@ -168,19 +168,19 @@ def fit_on(docs: DataFrame, labels: DataFrame, *, max_rows: int = MAX_FIT_ROWS)
     return fit((r.text, r.toxic) for r in sorted(rows, key=lambda r: (r.doc_id, r.toxic, r.text or "")))
 
 
-def score_toxicity(docs: DataFrame, model: CompressionScorer) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1 in place of any such column.
+def score_toxicity(docs: DataFrame, model: CompressionScorer, column: str = "toxicity") -> DataFrame:
+    """``docs`` with a score from 0 to 1 in ``column``, in place of any column of that name.
 
     Null and empty texts have no window and get the score of a text without savings.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("toxicity")
+    docs = docs.drop(column)
     text_at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text_at):
             scores = pa.array([shared.value.score(t) for t in batch.column(text_at).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, column])
         shared.value.savings.clear()
 
-    return map_batches(docs, run, StructType(docs.schema.fields.copy()).add("toxicity", "double"))
+    return map_batches(docs, run, StructType(docs.schema.fields.copy()).add(column, "double"))

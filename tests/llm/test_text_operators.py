@@ -140,6 +140,8 @@ def test_toxicity_on_held_out_rows(odd_docs, no_docs):
     assert scores.columns == [*odd_docs.columns, "toxicity"]
     assert scores.where("toxicity between 0 and 1").count() == odd_docs.count()
     assert toxicity.score_toxicity(no_docs, toxicity.fit([])).count() == 0
+    named = toxicity.score_toxicity(odd_docs.withColumn("toxicity", F.lit("kept")), model, "own_score")
+    assert named.where("toxicity = 'kept' and own_score between 0 and 1").count() == odd_docs.count()
 
 
 def test_language_on_held_out_rows(odd_docs, no_docs):
@@ -153,6 +155,7 @@ def test_language_on_held_out_rows(odd_docs, no_docs):
     got = rows_by_id(language.identify_language(odd_docs, model))
     assert [got[i].lang_pred for i in (0, 1, 2, 8)] == ["und"] * 4 and got[3].lang_pred != "und"
     assert language.identify_language(no_docs, language.fit([])).count() == 0
+    assert [p[0] for p in model.predict(["½ ② 7_", ""])] == ["und", "und"] and model.predict(["½ bala"])[0][0] != "und"
 
 
 # Near duplicates --------------------------------------------------------------------------------
@@ -207,6 +210,8 @@ def test_fingerprints_of_equal_edited_and_other_texts(spark, odd_docs, no_docs):
         half = len(text) // 2
         assert got[i].edited == text[: len(text) - half] + texts[i - 1][:half]
     assert got[0].next_id == 200
+    named = fingerprints.fingerprint(docs.withColumn("lexicon", F.lit("kept")), lexicon, own="text")
+    assert named.where("lexicon = 'kept'").count() == 201 and rows_by_id(named)[5].own == got[5].own
     empty = fingerprints.fingerprint(odd_docs, fingerprints.build_lexicon(odd_docs), own="text")
     assert len({tuple(r.own) for r in empty.where("doc_id < 3").collect()}) == 1
     assert fingerprints.with_half_replaced(no_docs).count() == 0
@@ -360,6 +365,9 @@ def test_revisits_take_the_latest_earlier_response(spark):
     }
     assert got["r1"].headers == {"etag": 'W/"1"', "server": "s", "expires": "soon"}
     assert revisits.resolve_revisits(records.where("false")).count() == 0
+    responses = records.where("kind = 'response'")
+    assert revisits.resolve_revisits(records.unionByName(responses)).count() == 5
+    assert revisits.resolve_revisits(records.unionByName(records)).count() == 10
 
 
 def test_patterns_are_followed_until_nothing_new_is_learned(spark):
