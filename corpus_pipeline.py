@@ -17,7 +17,7 @@ from linewise.llm.tables import documents, save
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.fit_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(fold() != 0))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return toxicity.score_toxicity(docs, model, "_toxicity_score").where("_toxicity_score < 0.5").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
