@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise import config
 from linewise.operators import anomaly, approx
 from linewise.operators.sequence import first_per_key
 from linewise.plans import inputs
@@ -42,9 +43,9 @@ def sensor_anomaly_model(spark: SparkSession, root: str, *, holdout_every: int =
     The fitted pipeline is saved under the shared folder before scoring. Without rows to
     learn from, scores are NULL.
     """
-    readings = inputs.raw(spark, root, "sensor").drop("received_at")
     # Training reads its rows several times.
-    first = materialize(first_per_key(readings, ["timestamp", "line_id"], "ingest_seq"))
+    first = first_per_key(inputs.raw(spark, root, "sensor"), ["timestamp", "line_id"], "ingest_seq")
+    first = materialize(first.select("ingest_seq", "machine_state", *config.MEASURES, "is_anomaly_flag"))
     held_out = (F.col("ingest_seq") % holdout_every) == 0
     if first.where(~held_out).isEmpty():
         return first.where(held_out).select("ingest_seq", F.lit(None).cast("double").alias("anomaly_score"))

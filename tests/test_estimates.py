@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from linewise import config
-from linewise.operators import approx, quality
+from linewise.operators import anomaly, approx, quality
 from linewise.operators.silver import clean_sensor
 from linewise.plans import estimates
 from linewise.sources.raw import read_feed
@@ -52,6 +52,18 @@ def test_anomaly_scores_rank_spikes(spark, data_dir):
     assert greater + 0.5 * ties >= 0.95
 
 
+def test_alike_readings_are_learned_as_one_weighted_row(spark):
+    # Made-up readings: 200 different ones, each a hundred times.
+    value = (F.col("id") % 200).cast("double")
+    missing = F.when(F.col("id") % 200 == 7, F.lit(None)).otherwise(value)
+    df = spark.range(20_000).select(*[missing.alias(m) for m in config.MEASURES], F.lit("Running").alias("machine_state"), (value > 195).alias("is_anomaly_flag"))
+    data = anomaly.anomaly_features(df).withColumn("label", F.col("is_anomaly_flag").cast("double"))
+    rows = anomaly.weighted_ranges(anomaly.measure_ranges(data).transform(data)).toPandas()
+    assert len(rows) <= 2 * anomaly.MAX_BINS and rows.weight.sum() == 20_000
+    last = rows[f"_range_{config.MEASURES[0]}"].max()
+    assert rows[rows[f"_range_{config.MEASURES[0]}"] == last].weight.tolist() == [100]  # the missing ones
+
+
 def _within_rank(values, q, p, tol):
     """``q`` is one of ``values`` and its rank is within ``tol * n`` (at least 1) of rank ``p (n - 1)``."""
     values = np.sort(values)
