@@ -35,6 +35,11 @@ def test_no_block_exceeds_its_bound(spark):
     assert all(a.last < b.first for a, b in zip(sizes, sizes[1:]) if a.line_id == b.line_id)
 
 
+def test_fill_reads_the_feed_only_once(spark, data_dir):
+    filled = kpis.impute_ffill_median(spark, f"{data_dir}/sf0.001")
+    assert filled.inputFiles() and not [f for f in filled.inputFiles() if "sensor_readings" in f]
+
+
 def test_fill_does_not_depend_on_blocks(spark):
     df = _busy(spark)
     small, whole = (impute_measures(df, ["power_kw"], block_rows=n).toPandas().sort_values(["line_id", "timestamp"]) for n in (50, 10**6))
