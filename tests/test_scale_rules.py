@@ -11,7 +11,7 @@ from linewise.operators.sequence import split_by_rows
 from linewise.operators.silver import impute_measures
 from linewise.plans import csv_feeds, kpis
 from linewise.plans.publish import current_table
-from linewise.sources.layers import write_csv
+from linewise.sources.layers import read_csv, write_csv
 from linewise.sources.raw import SchemaMismatch, read_feed, read_feed_csv
 from linewise.sources.schemas import MAINTENANCE
 from tests.conftest import ts
@@ -105,3 +105,11 @@ def test_csv_with_wrong_header_or_value_fails(spark, data_dir, scratch):
     write_csv(erp.withColumn("planned_units", F.lit("many")), f"{scratch}/value")
     with pytest.raises(Exception, match="MALFORMED|FAILFAST|planned|many"):
         read_feed_csv(spark, f"{scratch}/value", "erp").collect()
+
+
+def test_csv_exports_are_read_by_many_tasks(spark, scratch):
+    write_csv(spark.range(0, 250_000, numPartitions=1), f"{scratch}/export")
+    back = read_csv(spark, f"{scratch}/export", spark.range(1).schema)
+    files = back.groupBy(F.input_file_name()).agg(F.count("*").alias("n"), F.sum("id").alias("total")).collect()
+    assert max(f.n for f in files) <= 100_000
+    assert sum(f.n for f in files) == 250_000 and sum(f.total for f in files) == sum(range(250_000))
