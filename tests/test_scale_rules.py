@@ -35,6 +35,12 @@ def test_no_block_exceeds_its_bound(spark):
     assert all(a.last < b.first for a, b in zip(sizes, sizes[1:]) if a.line_id == b.line_id)
 
 
+def test_quiet_entities_are_one_block_without_a_join(spark):
+    blocks = split_by_rows(_busy(spark), ["line_id"], "timestamp", "block", block_rows=5000)
+    assert "Join" not in blocks._jdf.queryExecution().toString()
+    assert {(r.block, r.keyed) for r in blocks.selectExpr("block", "line_id is not null and timestamp is not null keyed").distinct().collect()} == {(0, True), (None, False)}
+
+
 def test_fill_reads_the_feed_only_once(spark, data_dir):
     filled = kpis.impute_ffill_median(spark, f"{data_dir}/sf0.001")
     assert filled.inputFiles() and not [f for f in filled.inputFiles() if "sensor_readings" in f]
