@@ -50,6 +50,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_assessment(spark: SparkSession, root: str) -> DataFrame:
     """Score every silver domain, compute issues and outliers, publish only the scores."""
     tables = silver_tables(spark, root)
+    if "sensor" in tables:
+        # Scores and fences both read the filled readings.
+        tables["sensor"] = materialize(tables["sensor"].select(*quality.RULES["sensor"].required))
     table = quality.quality_scores(tables, inputs.clock(spark))
     published = publish(spark, table, "gold", "quality_scores")
     # Issues (at most one per domain and dimension) and outlier counts (one per

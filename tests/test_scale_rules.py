@@ -9,11 +9,11 @@ from linewise import config
 from linewise.operators.quantiles import exact_quantiles
 from linewise.operators.sequence import split_by_rows
 from linewise.operators.silver import impute_measures
-from linewise.plans import csv_feeds, kpis
+from linewise.plans import csv_feeds, kpis, quality
 from linewise.plans.publish import current_table
 from linewise.sources.layers import read_csv, write_csv
 from linewise.sources.raw import SchemaMismatch, read_feed, read_feed_csv
-from linewise.sources.schemas import MAINTENANCE
+from linewise.sources.schemas import MAINTENANCE, SENSOR
 from tests.conftest import ts
 
 
@@ -41,8 +41,24 @@ def test_quiet_entities_are_one_block_without_a_join(spark):
     assert {(r.block, r.keyed) for r in blocks.selectExpr("block", "line_id is not null and timestamp is not null keyed").distinct().collect()} == {(0, True), (None, False)}
 
 
-def test_fill_reads_the_feed_only_once(spark, data_dir):
-    filled = kpis.impute_ffill_median(spark, f"{data_dir}/sf0.001")
+def _feed(spark, folder):
+    """A made-up sensor feed of one line in ``folder``."""
+    start = ts("2025-01-01T06:00:00")
+    rows = [(i, start + dt.timedelta(minutes=i), "P01-L01", "Running", *[None if i % 4 == 0 else float(i)] * 5, False, start) for i in range(40)]
+    spark.createDataFrame(rows, SENSOR).write.parquet(f"{folder}/sensor_readings.parquet")
+
+
+def test_assessment_fills_the_readings_once(spark, scratch, monkeypatch):
+    _feed(spark, scratch)
+    plans, count = [], quality.quality.iqr_anomaly_counts
+    monkeypatch.setattr(quality.quality, "iqr_anomaly_counts", lambda df: plans.append(df._jdf.queryExecution().toString()) or count(df))
+    assert quality.quality_assessment(spark, scratch).first().row_count == 40
+    assert len(plans) == 1 and "Window" not in plans[0]
+
+
+def test_fill_reads_the_feed_only_once(spark, scratch):
+    _feed(spark, scratch)
+    filled = kpis.impute_ffill_median(spark, scratch)
     assert filled.inputFiles() and not [f for f in filled.inputFiles() if "sensor_readings" in f]
 
 
