@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise import config
+from linewise.operators import silver
 from linewise.operators.quantiles import exact_quantiles
 from linewise.operators.sequence import split_by_rows
-from linewise.operators.silver import impute_measures
+from linewise.operators.silver import impute_first_arriving, impute_measures
 from linewise.plans import csv_feeds, kpis, quality
 from linewise.plans.publish import current_table
 from linewise.sources.layers import read_csv, write_csv
@@ -71,6 +72,32 @@ def test_fill_does_not_depend_on_blocks(spark):
     assert first == 3.0  # the median, not the value of the row without a time
 
 
+def test_repeats_are_dropped_and_gaps_filled_across_blocks(spark):
+    start = ts("2025-01-01T05:58:00")
+    # Made-up readings: every third one is sent again with another value, some first ones without any.
+    rows = [(2 * i, start + dt.timedelta(seconds=20 * i), "busy", None if i < 4 or i % 5 == 0 else float(i)) for i in range(900)]
+    rows += [(5000 - i, start + dt.timedelta(seconds=20 * i), "busy", 1e6 + i) for i in range(0, 900, 3)]
+    rows += [(6000 + i, None, "busy", 7.0) for i in range(50)] + [(7000 + i, start, None, None) for i in range(50)]
+    df = spark.createDataFrame(rows, "ingest_seq long, timestamp timestamp_ntz, line_id string, power_kw double")
+    got = {r.ingest_seq: r.power_kw for r in impute_first_arriving(df, ["power_kw"], block_rows=50).collect()}
+    present = sorted([float(i) for i in range(900) if i >= 4 and i % 5] + [7.0])
+    want, last = {6000: 7.0, 7000: None}, (present[(len(present) - 1) // 2] + present[len(present) // 2]) / 2
+    for seq, _, _, value in rows[:900]:
+        last = want[seq] = last if value is None else value
+    assert got == want
+
+
+def test_cleaning_moves_whole_readings_once(spark, scratch, monkeypatch):
+    _feed(spark, scratch)
+    plans, store = [], silver.materialize
+    monkeypatch.setattr(silver, "materialize", lambda df: plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())) or store(df))
+    silver.clean_sensor(read_feed(spark, scratch, "sensor")).count()
+    whole = [plan for columns, plan in plans if "received_at" in columns]
+    ordered = whole[0].split("Window")[-1].split("Union")[0]
+    assert len(whole) == 1 and whole[0].count("Window") == 2
+    assert "Exchange hashpartitioning(line_id" in ordered and "Join" not in ordered.split("Scan")[0]
+
+
 def test_quantiles_of_one_value_in_most_rows(spark):
     df = spark.range(10_000).select(F.lit("m").alias("g"), F.when(F.col("id") % 10 > 0, 4.0).otherwise(F.col("id").cast("double")).alias("v"))
     got = exact_quantiles(df, ["g"], "v", {"low": 0.05, "mid": 0.5, "high": 0.95}).first()
