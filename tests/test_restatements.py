@@ -57,3 +57,17 @@ def test_each_load_publishes_what_a_full_build_gives(spark, data_dir, scratch):
 def test_no_readings_publish_nothing(spark, data_dir, scratch):
     readings = inputs.raw(spark, f"{data_dir}/odd", "sensor").where("false")
     assert restatements.store_readings(readings, scratch) == [] and restatements.restatements(spark, scratch).count() == 0
+
+
+def test_loads_of_a_backlog_are_summed_up_together(spark, data_dir, scratch, monkeypatch):
+    readings = inputs.raw(spark, f"{data_dir}/odd", "sensor")
+    loads = restatements.store_readings(readings, f"{scratch}/together")[:3]
+    restatements.store_readings(readings, f"{scratch}/singly")
+    calls, hourly = [], restatements.hourly_throughput
+    monkeypatch.setattr(restatements, "hourly_throughput", lambda *args: calls.append(args) or hourly(*args))
+    restatements.apply_loads(restatements.stored_readings(spark, f"{scratch}/together"), f"{scratch}/together", loads)
+    assert len(calls) == 1 and len(loads) == 3
+    for load in loads:
+        restatements.apply_load(restatements.stored_readings(spark, f"{scratch}/singly"), f"{scratch}/singly", load)
+    together, singly = ({tuple(r) for r in restatements.restatements(spark, f"{scratch}/{name}").collect()} for name in ("together", "singly"))
+    assert together == singly and len({r[2] for r in together}) == 3
