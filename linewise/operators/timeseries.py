@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linewise import config
 from linewise.functions import epoch_micros, minute_floor, present, r, seconds_between
-from linewise.operators.sequence import first_per_key, forward_fill, previous_row, running_max_before, split_by_rows
+from linewise.operators.sequence import first_in_blocks, first_per_key, forward_fill, previous_row, running_max_before, split_by_rows
 from linewise.session import materialize
 
 DEFAULT_STATE = "Idle"
@@ -162,6 +162,13 @@ def minute_grid(readings: DataFrame) -> DataFrame:
     return out.select("line_id", "minute", F.coalesce(F.col("has_reading"), F.lit(False)).alias("has_reading"))
 
 
+def _with_start(df: DataFrame, window: WindowSpec, time: str) -> DataFrame:
+    """Add ``_start``: the ``time`` of the first row of the run of equal states that the row is in."""
+    before = F.lag("machine_state").over(window)
+    begins = df.withColumn("_start", F.when(before.isNull() | (before != F.col("machine_state")), F.col(time)))
+    return begins.withColumn("_start", F.last("_start", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def state_intervals(readings: DataFrame) -> DataFrame:
     """Rebuild state periods per line from the states reported with readings.
 
@@ -169,24 +176,20 @@ def state_intervals(readings: DataFrame) -> DataFrame:
     reading and wherever the state differs from the previous reading's; it ends
     where the next starts, the last at the line's last reading.
     """
-    first = first_arriving(readings).where(F.col("machine_state").isNotNull())
-    base = materialize(first.select("line_id", "timestamp", "machine_state"))
-    blocks = split_by_rows(base, ["line_id"], "timestamp", "_block")
-    prev = previous_row(blocks, ["line_id"], ["timestamp"], F.col("_block"), ["machine_state"])
-    starts = prev.withColumn(
-        "_start", F.when(
-            F.col("_prev_machine_state").isNull() | (F.col("_prev_machine_state") != F.col("machine_state")),
-            F.col("timestamp"),
-        )
+    keyed = readings.where("timestamp is not null and line_id is not null").select("ingest_seq", "line_id", "timestamp", "machine_state")
+    blocks = split_by_rows(keyed, ["line_id"], "timestamp", "_block")
+    kept = first_in_blocks(blocks, ["line_id"], "timestamp", "ingest_seq", "_block").where(F.col("machine_state").isNotNull())
+    # Runs of one state inside a block, all found in the order that dropping repeats needs.
+    in_block = Window.partitionBy("line_id", "_block").orderBy("timestamp", "ingest_seq")
+    runs = _with_start(kept, in_block, "timestamp").groupBy("line_id", "_block", "_start", "machine_state").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("_last_ts")
     )
-    tagged = forward_fill(starts, ["line_id"], ["timestamp"], F.col("_block"), ["_start"], suffix="_at")
-    periods = tagged.groupBy("line_id", F.col("_start_at").alias("start_time")).agg(
-        F.first("machine_state").alias("machine_state"),
-        F.count(F.lit(1)).alias("readings"),
-        F.max("timestamp").alias("_last_ts"),
-    )
-    # One row per period: the window runs over periods, far fewer than readings.
+    # A run that goes on in the next block is one period. Windows run over periods, far fewer than readings.
     w = Window.partitionBy("line_id").orderBy("start_time")
+    joined = _with_start(runs.withColumnRenamed("_start", "start_time"), w, "start_time")
+    periods = joined.groupBy("line_id", F.col("_start").alias("start_time"), "machine_state").agg(
+        F.sum("readings").alias("readings"), F.max("_last_ts").alias("_last_ts")
+    )
     end = F.coalesce(F.lead("start_time").over(w), F.col("_last_ts"))
     out = periods.withColumn("end_time", end)
     return out.select(
