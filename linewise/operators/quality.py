@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linewise import config
-from linewise.functions import in_labels, in_range, ntz_literal, positive, present, r
+from linewise.functions import flag, in_labels, in_range, ntz_literal, positive, present, r
+from linewise.operators.quantiles import column_quantiles
 from linewise.session import materialize
 
 SCORE_COLUMNS = [f"score_{d}" for d in config.DIMENSIONS]
@@ -208,41 +211,35 @@ def quality_scores(silver: Mapping[str, DataFrame], assessed_at) -> DataFrame:
     return out.withColumn("assessed_at", ntz_literal(assessed_at))
 
 
-def long_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Unpivot measures to ``(…keep, measure, value)`` rows, dropping missing values."""
-    long = df.select(*keep, *measures).unpivot(list(keep), list(measures), "measure", "value")
-    return long.where(present("value"))
-
-
 def iqr_fences(df: DataFrame, measures: Sequence[str] = config.MEASURES, k: float = config.IQR_MULTIPLIER) -> DataFrame:
     """Per measure: exact interpolated q1 and q3 of the whole column, and the ``k * IQR`` fences.
 
     Quartiles are found by distributed selection (:mod:`linewise.operators.quantiles`);
     a measure without values gives NULL quartiles.
     """
-    from linewise.operators.quantiles import exact_quantiles
-
-    long = df.select(*measures).unpivot([], list(measures), "measure", "value")
-    quartiles = exact_quantiles(long, ["measure"], "value", {"q1": 0.25, "q3": 0.75})
+    quartiles = column_quantiles(df, measures, {"q1": 0.25, "q3": 0.75})
     names = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
     rows = names.join(quartiles, "measure", "left")
     iqr = F.col("q3") - F.col("q1")
     return rows.withColumns({"lower_fence": F.col("q1") - iqr * k, "upper_fence": F.col("q3") + iqr * k})
 
 
+def _outside(fences: DataFrame, measures: Sequence[str]) -> dict[str, tuple[Column, float, float]]:
+    """Per measure with fences: whether a row's value is strictly outside, and the fences (one row per measure)."""
+    ends = {f["measure"]: (f["lower_fence"], f["upper_fence"]) for f in fences.select("measure", "lower_fence", "upper_fence").collect()}
+    return {
+        m: (flag(present(m) & ((F.col(m) < lo) | (F.col(m) > hi))), lo, hi)
+        for m, (lo, hi) in ends.items() if m in measures and lo is not None and hi is not None
+    }
+
+
 def count_outside(df: DataFrame, fences: DataFrame, measures: Sequence[str] = config.MEASURES) -> DataFrame:
     """Add ``outlier_count`` to ``fences``: values strictly outside them (one row per measure)."""
-    long = long_measures(df, measures)
-    # One fence row per measure: the broadcast side is bounded by the number of measures.
-    joined = long.join(F.broadcast(fences.select("measure", "lower_fence", "upper_fence")), "measure")
-    counts = joined.groupBy("measure").agg(
-        F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence")))
-        .cast("long")
-        .alias("outlier_count")
-    )
-    return fences.join(counts, "measure", "left").withColumn(
-        "outlier_count", F.coalesce(F.col("outlier_count"), F.lit(0).cast("long"))
-    )
+    fences = materialize(fences)
+    outside = _outside(fences, measures)
+    counts = df.agg(F.lit(0).alias("_"), *[F.count_if(is_out).alias(m) for m, (is_out, _, _) in outside.items()]).first()
+    table = df.sparkSession.createDataFrame([(m, counts[m]) for m in outside], "measure string, outlier_count long")
+    return fences.join(table, "measure", "left").withColumn("outlier_count", F.coalesce("outlier_count", F.lit(0).cast("long")))
 
 
 def iqr_anomaly_counts(df: DataFrame, measures: Sequence[str] = config.MEASURES, k: float = config.IQR_MULTIPLIER) -> DataFrame:
@@ -260,11 +257,14 @@ def iqr_anomaly_counts(df: DataFrame, measures: Sequence[str] = config.MEASURES,
 
 def outlier_alerts(df: DataFrame, fences: DataFrame, measures: Sequence[str] = config.MEASURES) -> DataFrame:
     """One row per value strictly outside its measure's fences."""
-    long = long_measures(df, measures, keep=["ingest_seq", "line_id", "timestamp"])
-    joined = long.join(F.broadcast(fences.select("measure", "lower_fence", "upper_fence")), "measure")
-    return joined.where((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).select(
-        "ingest_seq", "line_id", "timestamp", "measure", "value", "lower_fence", "upper_fence"
-    )
+    outside = _outside(fences, measures)
+    found = [
+        F.when(is_out, F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.lit(lo).alias("lower_fence"), F.lit(hi).alias("upper_fence")))
+        for m, (is_out, lo, hi) in outside.items()
+    ]
+    none = F.lit(None).cast("struct<measure:string,value:double,lower_fence:double,upper_fence:double>")
+    rows = df.where(reduce(or_, [is_out for is_out, _, _ in outside.values()], F.lit(False)))
+    return rows.select("ingest_seq", "line_id", "timestamp", F.inline(F.array_compact(F.array(none, *found))))
 
 
 def _dimension_long(scores: DataFrame) -> DataFrame:

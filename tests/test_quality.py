@@ -117,3 +117,31 @@ def test_exact_quantiles_together(spark):
     rows = [("a", float(v)) for v in [5, 1, 4, 2, 3, 3, 9]] + [("b", 7.0)]
     got = {r.g: (r.q1, r.q3) for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", {"q1": 0.25, "q3": 0.75}, accuracy=4).collect()}
     assert got == {"a": (2.5, 4.5), "b": (7.0, 7.0)}
+
+
+def test_column_quantiles_match_percentile(spark):
+    import random
+
+    from linewise.operators.quantiles import column_quantiles
+
+    rnd = random.Random(7)
+    rows = [(rnd.choice([None, float("nan"), rnd.random() * 10]), float(rnd.randint(0, 3)), None) for _ in range(20_000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    probs = {"low": 0.0, "q1": 0.25, "mid": 0.5, "q3": 0.75, "high": 1.0}
+    for size in (8, 200, 65_535):  # a small sketch gives wide brackets or misses; the answer must stay exact
+        got = {r.measure: r for r in column_quantiles(df, ["a", "b", "c"], probs, sketch_size=size).collect()}
+        assert set(got) == {"a", "b"}
+        for m in got:
+            want = df.where(~F.isnan(m)).select(*[F.percentile(m, p).alias(n) for n, p in probs.items()]).first()
+            assert all(abs(got[m][n] - want[n]) < 1e-9 for n in probs), (size, m)
+    assert column_quantiles(df.where("a is null"), ["c"], probs).count() == 0
+
+
+def test_outliers_are_found_without_a_row_per_value(spark):
+    df = spark.createDataFrame([(i, "L1", ts("2025-01-01T06:00:00"), float(i % 5), 900.0 if i == 7 else 1.0) for i in range(100)],
+                               "ingest_seq long, line_id string, timestamp timestamp_ntz, temperature_c double, power_kw double")
+    measures = ["temperature_c", "power_kw"]
+    alerts = quality.outlier_alerts(df, quality.iqr_fences(df, measures), measures)
+    assert [(r.ingest_seq, r.measure, r.value, r.lower_fence, r.upper_fence) for r in alerts.collect()] == [(7, "power_kw", 900.0, 1.0, 1.0)]
+    plan = alerts._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "Join" not in plan
