@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from linewise import config
@@ -12,6 +13,7 @@ from linewise.operators.sequence import split_by_rows
 from linewise.operators.silver import impute_first_arriving, impute_measures
 from linewise.plans import csv_feeds, kpis, quality
 from linewise.plans.publish import current_table
+from linewise.sources import layers
 from linewise.sources.layers import read_csv, write_csv
 from linewise.sources.raw import SchemaMismatch, read_feed, read_feed_csv
 from linewise.sources.schemas import MAINTENANCE, SENSOR
@@ -98,6 +100,18 @@ def test_cleaning_moves_whole_readings_once(spark, scratch, monkeypatch):
     assert "Exchange hashpartitioning(line_id" in ordered and "Join" not in ordered.split("Scan")[0]
 
 
+def test_partitioned_tables_are_written_without_sorting(spark, scratch, monkeypatch):
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append(int(spark.conf.get(layers.OPEN_PARTITIONS_CONF))) or write(self, path))
+    df = spark.range(0, 3000, numPartitions=2).withColumn("day", F.col("id") % 250)
+    before = spark.conf.get(layers.OPEN_PARTITIONS_CONF)
+    layers.write_table(df, f"{scratch}/days", partition_by=["day"])
+    assert seen == [layers.OPEN_PARTITIONS] and spark.conf.get(layers.OPEN_PARTITIONS_CONF) == before
+    # More partitions than are open at once: the rest is sorted, nothing is lost.
+    back = layers.read_table(spark, f"{scratch}/days", ["id", "day"])
+    assert sorted((r.id, r.day) for r in back.collect()) == [(i, i % 250) for i in range(3000)]
+
+
 def test_quantiles_of_one_value_in_most_rows(spark):
     df = spark.range(10_000).select(F.lit("m").alias("g"), F.when(F.col("id") % 10 > 0, 4.0).otherwise(F.col("id").cast("double")).alias("v"))
     got = exact_quantiles(df, ["g"], "v", {"low": 0.05, "mid": 0.5, "high": 0.95}).first()
