@@ -78,13 +78,12 @@ def platform_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iqr_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.iqr_anomaly_counts(inputs.silver_of(spark, root, "sensor"))
+    return quality.iqr_anomaly_counts(silver.clean_sensor(inputs.raw(spark, root, "sensor"), config.MEASURES))
 
 
 def outlier_alerts(spark: SparkSession, root: str) -> DataFrame:
     # The silver rows feed both the fences and the alert scan.
-    silver_rows = inputs.silver_of(spark, root, "sensor")
-    sensor = materialize(silver_rows.select("ingest_seq", "line_id", "timestamp", *config.MEASURES))
+    sensor = materialize(silver.clean_sensor(inputs.raw(spark, root, "sensor"), ["ingest_seq", "line_id", "timestamp", *config.MEASURES]))
     return quality.outlier_alerts(sensor, quality.iqr_fences(sensor))
 
 

@@ -100,6 +100,38 @@ def test_cleaning_moves_whole_readings_once(spark, scratch, monkeypatch):
     assert "Exchange hashpartitioning(line_id" in ordered and "Join" not in ordered.split("Scan")[0]
 
 
+def test_outlier_counts_move_and_store_only_the_measures(spark, scratch, monkeypatch):
+    _feed(spark, scratch)
+    stored, store = [], silver.materialize
+    monkeypatch.setattr(silver, "materialize", lambda df: stored.append(set(df.columns)) or store(df))
+    counts = {r.measure: r for r in quality.iqr_anomaly_counts(spark, scratch).collect()}
+    assert set(counts) == set(config.MEASURES) and counts["power_kw"].outlier_count == 0
+    assert any(set(config.MEASURES) <= columns for columns in stored)
+    assert not [c for columns in stored for c in columns if c in ("received_at", "machine_state", "is_anomaly_flag") or c.endswith("_valid")]
+
+
+def test_naming_columns_does_not_change_clean_readings(spark, scratch):
+    _feed(spark, scratch)
+    raw = read_feed(spark, scratch, "sensor")
+    raw = raw.unionByName(raw.where("ingest_seq < 9").withColumns({"ingest_seq": F.col("ingest_seq") + 100, "power_kw": F.lit(1.0)}))
+    whole = silver.clean_sensor(raw)
+    for columns in (["ingest_seq", "power_kw"], ["shift", "_duplicate_dropped", "ingest_seq"], ["_is_valid", "ingest_seq"], config.MEASURES):
+        got, want = silver.clean_sensor(raw, columns), whole.select(*columns)
+        assert got.columns == list(columns) and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_medians_are_sought_only_where_a_measure_begins_with_a_gap(spark, monkeypatch):
+    start = ts("2025-01-01T06:00:00")
+    # Made-up readings: line a begins without power, line b without pressure, line c with both.
+    rows = [(line, start + dt.timedelta(minutes=i), None if line == "a" and i < 2 else float(i), None if line == "b" and i < 1 else 10.0 * i) for line in "abc" for i in range(6)]
+    df = spark.createDataFrame(rows, "line_id string, timestamp timestamp_ntz, power_kw double, pressure_bar double")
+    seen, medians = [], silver.line_medians
+    monkeypatch.setattr(silver, "line_medians", lambda values, measures: seen.extend(values.collect()) or medians(values, measures))
+    filled = {(r.line_id, r.timestamp): r for r in impute_measures(df, ["power_kw", "pressure_bar"]).collect()}
+    assert (filled["a", start].power_kw, filled["b", start].pressure_bar, filled["c", start].power_kw) == (3.5, 30.0, 0.0)
+    assert sorted((r.line_id, r.power_kw, r.pressure_bar) for r in seen) == [("a", float(i), None) for i in range(2, 6)] + [("b", None, 10.0 * i) for i in range(1, 6)]
+
+
 def test_partitioned_tables_are_written_without_sorting(spark, scratch, monkeypatch):
     seen, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append(int(spark.conf.get(layers.OPEN_PARTITIONS_CONF))) or write(self, path))
